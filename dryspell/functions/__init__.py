@@ -1 +1,5 @@
-"""Column expressions. Arguments are column names or SQL expressions, and all work stays in the JVM."""
+"""Column expressions, all evaluated in the JVM.
+
+Arguments are column names or SQL expressions. Functions whose name ends in `_sql` return SQL text as well,
+so that they can be nested and used inside lambdas.
+"""

@@ -3,13 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted date forms and how each reads as an ISO date. Two-digit years from 69 mean 19xx.
-DATE_FORMS = (
-    (r"^((?!0000)\d{4})/(\d\d?)/(\d\d?)\z", "$1-$2-$3"),
-    (r"^(\d\d?)/(\d\d?)/(69|[7-9]\d)\z", "19$3-$2-$1"),
-    (r"^(\d\d?)/(\d\d?)/(\d\d)\z", "20$3-$2-$1"),
-    (r"^(\d\d?)/(\d\d?)/((?!0000)\d{4})\z", "$3-$2-$1"),
-)
+# The accepted date forms: yyyy/m/d, d/m/yyyy and d/m/yy. Two-digit years from 69 on mean 19xx.
+YEAR_FIRST = r"^(?!0000)\d{4}/\d\d?/\d\d?\z"
+DAY_FIRST = r"^\d\d?/\d\d?/(\d\d|(?!0000)\d{4})\z"
+CENTURY_PIVOT = "69"
 
 # Messages give the hour as HHMM. Batch deliveries may also use HH:MM and HH:MM:SS.
 MESSAGE_HOUR = r"^([01]\d|2[0-3])[0-5]\d\z"
@@ -20,23 +17,25 @@ HOUR_MICROS = 3_600_000_000
 
 def parse_date(text: str) -> Column:
     """The date that `text` spells in one of the accepted forms; null if it is not a real date."""
-    forms = " ".join(
-        f"WHEN {text} RLIKE r'{pattern}' THEN regexp_replace({text}, r'{pattern}', '{iso}')"
-        for pattern, iso in DATE_FORMS
+    day, year = f"substring_index({text}, '/', 1)", f"substring_index({text}, '/', -1)"
+    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    full_year = f"lpad({year}, 4, IF({year} >= '{CENTURY_PIVOT}', '19', '20'))"
+    return F.expr(
+        f"""try_cast(CASE WHEN {text} RLIKE r'{YEAR_FIRST}' THEN replace({text}, '/', '-')
+                          WHEN {text} RLIKE r'{DAY_FIRST}' THEN concat({full_year}, '-', {month}, '-', {day})
+                     END AS DATE)"""
     )
-    return F.expr(f"try_cast(CASE {forms} END AS DATE)")
 
 
 def parse_hour(text: str, form: str) -> Column:
-    """Seconds since midnight for an hour in the given form, with or without " UTC"; otherwise null."""
+    """An hour in the given form, with or without " UTC", as the number HHMMSS; otherwise null."""
     bare = f"trim(replace({text}, ' UTC', ''))"
-    hhmmss = f"CAST(rpad(replace({bare}, ':', ''), 6, '0') AS INT)"
-    seconds = f"{hhmmss} DIV 10000 * 3600 + {hhmmss} DIV 100 % 100 * 60 + {hhmmss} % 100"
-    return F.expr(f"CASE WHEN {bare} RLIKE r'{form}' THEN {seconds} END")
+    return F.expr(f"IF({bare} RLIKE r'{form}', CAST(rpad(replace({bare}, ':', ''), 6, '0') AS INT), NULL)")
 
 
-def instant(date: str, seconds: str) -> Column:
-    """The instant that lies `seconds` after UTC midnight on `date`."""
+def instant(date: str, hhmmss: str) -> Column:
+    """The instant of a UTC date and a parsed hour."""
+    seconds = f"{hhmmss} DIV 10000 * 3600 + {hhmmss} DIV 100 % 100 * 60 + {hhmmss} % 100"
     return F.expr(f"timestamp_seconds(unix_date({date}) * 86400L + {seconds})")
 
 

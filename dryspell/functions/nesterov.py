@@ -75,8 +75,10 @@ def step(previous: str, rules: IndexRules = CURRENT) -> Column:
 
 
 def rounded(index: str) -> Column:
-    """The index as it is published. It is always carried and classed unrounded."""
-    return F.expr(f"round({index}, {INDEX_DECIMALS})")
+    """The index as it is published, rounded half away from zero. It is carried and classed unrounded."""
+    # Several times faster than `round`, which takes each double through a decimal.
+    unit = f"{10**INDEX_DECIMALS}D"
+    return F.expr(f"CAST({index} * {unit} + 0.5D * signum({index}) AS BIGINT) / {unit}")
 
 
 def register_sql_function(spark: SparkSession, name: str = SQL_FUNCTION, rules: IndexRules = CURRENT) -> None:

@@ -1,40 +1,38 @@
 """Strict number parsing. Spark's casts alone also take padding, NaN, Infinity and non-ASCII digits."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 DECIMAL_LITERAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 INTEGER_LITERAL = r"^[+-]?+\d++\z"
 
 
-def _matches(text: str, sql_type: str) -> str:
-    return f"{text} RLIKE r'{INTEGER_LITERAL if sql_type == 'int' else DECIMAL_LITERAL}'"
+def is_literal_sql(text: str, pattern: str = DECIMAL_LITERAL) -> str:
+    return f"{text} RLIKE r'{pattern}'"
 
 
-def is_literal(text: str, sql_type: str) -> Column:
-    """Whether `text` is written like a number of that type, however large."""
-    return F.expr(_matches(text, sql_type))
+def castable_sql(text: str) -> str:
+    """`text` if it is a decimal literal, else null. A vanishing value such as 1e-999999999 becomes 0.0,
+    because rounding it digit by digit would stall the task.
+    """
+    vanishes = f"(contains({text}, 'e') OR contains({text}, 'E')) AND abs(CAST({text} AS DOUBLE)) < 1e-20"
+    return f"IF({is_literal_sql(text)}, IF({vanishes}, '0.0', {text}), NULL)"
 
 
-def parse_number(text: str, sql_type: str) -> Column:
-    """`text` as an int, a finite double or a decimal; null if it is malformed or does not fit.
+def decimal_sql(text: str, sql_type: str) -> str:
+    """`text` rounded as written, half away from zero; null if it is malformed or does not fit the type."""
+    return f"try_cast({castable_sql(text)} AS {sql_type})"
 
-    Decimals are rounded as written, half away from zero.
-    """
-    approximate = f"CAST({text} AS DOUBLE)"
-    if sql_type == "int":
-        value = f"try_cast({text} AS INT)"
-    elif sql_type == "double":
-        value = f"CASE WHEN abs({approximate}) < double('inf') THEN {approximate} END"
-    else:
-        # Rounding 1e-999999999 digit by digit would stall the task.
-        value = f"try_cast(IF(abs({approximate}) < 1e-20, '0', {text}) AS {sql_type})"
-    return F.expr(f"CASE WHEN {_matches(text, sql_type)} THEN {value} END")
+
+def double_sql(text: str) -> str:
+    """`text` as a finite double; null if it is malformed or too large."""
+    value = f"nullif(nullif(CAST({text} AS DOUBLE), double('inf')), double('-inf'))"
+    return f"IF({is_literal_sql(text)}, {value}, NULL)"
 
 
-def parse_whole_number(text: str) -> Column:
+def whole_number_sql(text: str) -> str:
     """`text` as an int if it is a decimal literal without a fraction, such as 92 or 92.0; else null."""
     approximate = f"CAST({text} AS DOUBLE)"
     whole = f"try_cast({approximate} AS INT)"
     is_whole = f"{approximate} = {whole} AND IF({whole} = 0, true, try_cast({text} AS DECIMAL(38,28)) = {whole})"
-    return F.expr(f"CASE WHEN {_matches(text, 'double')} THEN IF({is_whole}, {whole}, NULL) END")
+    return (
+        f"CASE WHEN {is_literal_sql(text, INTEGER_LITERAL)} THEN try_cast({text} AS INT) "
+        f"WHEN {is_literal_sql(text)} THEN IF({is_whole}, {whole}, NULL) END"
+    )

@@ -12,22 +12,22 @@ _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _CELL = rf";((?:{_QUOTED})?+[^;]*+)"
 
 
-def strip(text: str) -> Column:
+def strip_sql(text: str) -> str:
     """`text` without surrounding white space of any kind."""
     escaped = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-    return F.expr(f"btrim({text}, '{escaped}')")
+    return f"btrim({text}, '{escaped}')"
 
 
-def split_cells(lines: str) -> Column:
-    """Split each of an array of lines at `;`, giving an array of cells per line.
+def cells_sql(line: str) -> str:
+    """The cells of a line, split at `;`.
 
     A cell that starts with a double quote may hold `;`, and `""` in it is one quote. Unlike `from_csv`,
     this tells a missing cell from an empty one.
     """
     inside = f"""replace(regexp_extract(cell, r'^{_QUOTED}', 1), '""', '"')"""
     unquoted = f"concat({inside}, regexp_replace(cell, r'^{_QUOTED}', ''))"
-    with_quotes = f"transform(regexp_extract_all(concat(';', line), r'{_CELL}', 1), cell -> {unquoted})"
-    return F.expr(f"""transform({lines}, line -> IF(contains(line, '"'), {with_quotes}, split(line, ';')))""")
+    with_quotes = f"transform(regexp_extract_all(concat(';', {line}), r'{_CELL}', 1), cell -> {unquoted})"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ';'))"""
 
 
 def names_where(conditions: Mapping[str, str]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dryspell.functions import instants
-from dryspell.operators.keyed import lookup
+from dryspell.operators.keyed import computed_once, lookup
 from dryspell.schemas import HUMIDITIES, REQUIRED, TIME_KEY
 
 VIOLATIONS = "violations array<struct<field_name:string,problem:string,bad_value:string>>"
@@ -22,13 +22,12 @@ _IS_INVALID = " OR ".join(f"({condition})" for _, _, condition in _RULES)
 
 
 def _parsed(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumns(
-        {
-            "_founded": instants.parse_date("founded"),
-            "_obs_date": instants.parse_date("obs_date"),
-            "_obs_hour": instants.parse_hour("obs_hour", instants.BATCH_HOUR),
-        }
-    )
+    times = {
+        "_founded": instants.parse_date("founded"),
+        "_obs_date": instants.parse_date("obs_date"),
+        "_obs_hour": instants.parse_hour("obs_hour", instants.BATCH_HOUR),
+    }
+    return computed_once(bronze, times)
 
 
 def valid_readings(bronze: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace costly columns through a generator, so that later filters don't repeat their work."""
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline_outer(F.array(F.struct(*columns.values()))).alias(*columns))
+    return rows.withColumns(dict(columns)).selectExpr(*others, f"inline_outer(array(struct({', '.join(columns)})))")
 
 
 def value_at_rank(rows: DataFrame, value: str, share: Fraction) -> int | None:

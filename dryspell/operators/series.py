@@ -136,8 +136,11 @@ class Series:
         This shares its shuffle with the next ordered step, unless copies pile up and have to be thinned
         out before they are shuffled.
         """
-        rows = self.rows if self.has_pile_up else self.rows.repartition(*self.slice_key)
-        return self.with_rows(latest(rows, [*self.slice_key, *self.order], by))
+        if self.has_pile_up:
+            return self.with_rows(latest(self.rows, [*self.slice_key, *self.order], by))
+        window = _window(self.slice_key, [*self.order, *(f"{column} DESC" for column in by)])
+        is_copy = " AND ".join(f"{column} <=> lag({column}) OVER ({window})" for column in self.order)
+        return self.with_rows(self.rows.selectExpr("*", f"{is_copy} AS _is_copy").where("NOT _is_copy").drop("_is_copy"))
 
     def shift(self, shifts: Mapping[str, tuple[str, int]]) -> Series:
         """Add columns that hold another row's value: `{name: (column, offset)}`, negative for earlier rows."""

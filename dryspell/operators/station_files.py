@@ -30,14 +30,22 @@ LARGE_FILE_BYTES = 2 * 2**20
 BLOCK_LINES = 1024
 
 _FILE = ("file_path", "modified_at", "size_bytes", "is_csv")
+_PLAIN_LINE = r'^[^;"]*+;[^;"]*+;[,-.0-9;]*+\z'
 
 
-def _cleaned(cell: str) -> Column:
-    return text.strip(f"replace({cell}, ',', '.')")
+def _cleaned(cell: str) -> str:
+    return text.strip_sql(f"replace({cell}, ',', '.')")
 
 
-def _typed(field: Field, column: str) -> Column:
-    return F.col(column) if field.type == "string" else numbers.parse_number(column, field.type)
+def _castable_cells(line: str) -> str:
+    """A line's cells with decimal points, where a measure is empty, safe to cast, or `?`.
+
+    Nearly all lines hold nothing but plain numbers after the date and hour, and need no work cell by cell.
+    """
+    measure = f"coalesce({numbers.castable_sql(_cleaned('value'))}, '?')"
+    cell = f"IF(position < {len(TIME_FIELDS)} OR value = '', replace(value, ',', '.'), {measure})"
+    one_by_one = f"transform({text.cells_sql(line)}, (value, position) -> {cell})"
+    return f"IF({line} RLIKE r'{_PLAIN_LINE}', split(replace({line}, ',', '.'), ';'), {one_by_one})"
 
 
 def _blocks(objects: DataFrame) -> DataFrame:
@@ -61,15 +69,16 @@ def _blocks(objects: DataFrame) -> DataFrame:
 
 def _with_station(blocks: DataFrame) -> DataFrame:
     """Read the station fields from the preamble, and say whether it `has_preamble` that is sound."""
-    cells = {field: f"get(get(preamble, {line}), 1)" for line, field in enumerate(STATION_FIELDS)}
-    cleaned = {
-        field.name: text.strip(cell) if field.type == "string" else _cleaned(cell) for field, cell in cells.items()
-    }
+
+    def value(field: Field, cell: str) -> Column:
+        is_text = field.type == "string"
+        return F.expr(text.strip_sql(cell) if is_text else numbers.decimal_sql(_cleaned(cell), field.type))
+
+    station = {field.name: value(field, f"preamble[{line}]") for line, field in enumerate(STATION_FIELDS)}
     is_sound = " AND ".join([*(f"{name} IS NOT NULL" for name in STATION), f"length(state) <= {MAX_STATE_LENGTH}"])
     return (
-        blocks.withColumn("preamble", text.split_cells("preamble"))
-        .withColumns(cleaned)
-        .transform(computed_once, {field.name: _typed(field, field.name) for field in STATION_FIELDS})
+        blocks.withColumn("preamble", F.expr(f"transform(preamble, line -> get({text.cells_sql('line')}, 1))"))
+        .transform(computed_once, station)
         .withColumn("has_preamble", F.expr(is_sound))
     )
 
@@ -83,18 +92,23 @@ def parse_lines(objects: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     small = _blocks(spread(objects.where(f"size_bytes <= {large_file_bytes}"), "file_path"))
     large = _blocks(objects.where(f"size_bytes > {large_file_bytes}"))
     blocks = small.unionByName(large.repartition(shuffle_width(objects.sparkSession), "file_path", "first_line"))
-    lines = (
-        _with_station(blocks)
-        .select(*_FILE, *STATION, "has_preamble", "first_line", F.posexplode_outer(text.split_cells("block")))
-        .selectExpr(*_FILE, *STATION, "has_preamble", "first_line + pos AS line_no", "col AS cells")
-    )
     cells = {field: f"nullif(get(cells, {position}), '')" for position, field in enumerate(LINE_FIELDS)}
+    times = [f"{text.strip_sql(cells[field])} AS {field.name}" for field in TIME_FIELDS]
+    measures = [f"try_cast({cells[field]} AS {field.type}) AS {field.name}" for field in MEASURE_FIELDS]
     any_bad = " OR ".join(f"({field.name} IS NULL AND {cells[field]} IS NOT NULL)" for field in MEASURE_FIELDS)
     return (
-        lines.withColumns({field.name: _cleaned(cell) for field, cell in cells.items()})
-        .transform(computed_once, {field.name: _typed(field, field.name) for field in LINE_FIELDS})
-        .selectExpr("*", f"cells IS NOT NULL AND size(cells) >= {len(LINE_FIELDS)} AS is_reading")
-        .selectExpr("*", f"is_reading AND ({any_bad}) AS has_bad_cell")
+        _with_station(blocks)
+        .selectExpr(*_FILE, *STATION, "has_preamble", "first_line", "posexplode_outer(block) AS (position, line)")
+        .transform(computed_once, {"cells": F.expr(_castable_cells("line"))})
+        .selectExpr(
+            "*",
+            "first_line + position AS line_no",
+            f"cells IS NOT NULL AND size(cells) >= {len(LINE_FIELDS)} AS is_reading",
+            *times,
+            *measures,
+        )
+        .transform(computed_once, {"has_bad_cell": F.expr(f"is_reading AND ({any_bad})")})
+        .drop("first_line", "position", "cells")
     )
 
 
@@ -136,16 +150,17 @@ def rejected_cells(lines: DataFrame) -> DataFrame:
         for position, field in enumerate(LINE_FIELDS)
         if field in MEASURE_FIELDS
     )
-    is_number = F.when(F.col("is_int"), numbers.is_literal("cleaned", "int")).otherwise(
-        numbers.is_literal("cleaned", "decimal")
+    is_number = (
+        f"IF(is_int, {numbers.is_literal_sql('cleaned', numbers.INTEGER_LITERAL)}, {numbers.is_literal_sql('cleaned')})"
     )
-    problem = F.when(F.expr("cleaned = ''"), "blank").when(is_number, "overflow").otherwise("malformed")
+    problem = f"CASE WHEN cleaned = '' THEN 'blank' WHEN {is_number} THEN 'overflow' ELSE 'malformed' END"
     return (
         lines.where("has_preamble AND has_bad_cell")
+        .withColumn("cells", F.expr(text.cells_sql("line")))
         .selectExpr("file_path", "line_no", f"inline(array({candidates}))")
         .where("is_unparsed AND cell_text != ''")
-        .withColumn("cleaned", _cleaned("cell_text"))
-        .select("file_path", "line_no", "field_name", "cell_text", problem.alias("problem"))
+        .withColumn("cleaned", F.expr(_cleaned("cell_text")))
+        .selectExpr("file_path", "line_no", "field_name", "cell_text", f"{problem} AS problem")
     )
 
 

@@ -17,7 +17,7 @@ def load_bronze(warehouse: Warehouse, objects: DataFrame) -> None:
     The files are read and parsed once, so the table and the report agree even if the bucket changes.
     """
     with staging_scope(warehouse.spark):
-        lines = stage(station_files.parse_lines(objects).drop("cells"))
+        lines = stage(station_files.parse_lines(objects).drop("line"))
         report = warehouse.load_report.replace(station_files.load_report(lines))
         warehouse.bronze.replace(station_files.loaded_readings(lines, report))
     if logger.isEnabledFor(logging.INFO):

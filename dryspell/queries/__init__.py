@@ -3,3 +3,5 @@
 The inputs are never changed. A query that writes does so in a new folder under `spark.checkpoint.dir`,
 and returns rows read back from there. Where SQL can state a query's result, `sql/` holds it.
 """
+
+AREAS = ("files", "layers", "merges", "fire_index", "features", "models", "requests", "dashboards", "audits", "streams")

@@ -1,4 +1,4 @@
-"""Fire danger by station, state, region and time. Facts are reduced per station before any join."""
+"""Fire danger by station, state, region and time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +26,22 @@ def current_state(facts: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_risk_summary(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station code and class: its facts, the clock hours they fall in, and the first time of its peak."""
-    # The lowest pair is the highest index, and among equals the earliest.
-    hourly = facts.groupBy("station_id", "risk", instants.clock_hour().alias("hour")).agg(
-        F.expr("count(*) AS readings"), F.expr("min(struct(-nesterov AS depth, observed_at)) AS peak")
+    # A day's hours are bits of one number. The lowest `peak` is the highest index, and among equals the earliest.
+    daily = (
+        with_station(facts, stations, "station_code")
+        .withColumn("hour", instants.hour_of_day())
+        .groupBy("station_code", "risk", instants.utc_date())
+        .agg(
+            F.expr("count(*) AS readings"),
+            F.expr("bit_or(shiftleft(1, hour)) AS hours"),
+            F.expr("min(struct(-nesterov AS depth, observed_at)) AS peak"),
+        )
     )
     return (
-        with_station(hourly, stations, "station_code")
-        .groupBy("station_code", "risk")
+        daily.groupBy("station_code", "risk")
         .agg(
             F.expr("sum(readings) AS readings"),
-            F.expr("count(DISTINCT hour) AS clock_hours"),
+            F.expr("sum(bit_count(hours)) AS clock_hours"),
             F.expr("min(peak) AS peak"),
         )
         .selectExpr(

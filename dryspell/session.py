@@ -1,13 +1,16 @@
 """Spark sessions set up for this library."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A busy station skews the join to a dimension that is too large to broadcast. Split it even where
@@ -16,6 +19,11 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key twice, also inside a nested value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM never compiles a longer method, so wide stages such as the 40 features run faster in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # At this value Spark bounds Arrow batches by rows alone, instead of measuring them again at every row.
+    # Steps that send large values to Python run under `large_values`.
+    _ARROW_BATCH_BYTES: str(2**31 - 1),
 }
 
 
@@ -39,6 +47,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def large_values(spark: SparkSession) -> Iterator[None]:
+    """Bound Arrow batches by size for the jobs that run inside the block."""
+    previous = spark.conf.get(_ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_BYTES, "16m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES, previous)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the rows of a large shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

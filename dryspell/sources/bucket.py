@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+from dryspell.session import large_values
 from dryspell.sources import folders
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -23,7 +24,7 @@ def _objects(files: DataFrame, root: str, content: str) -> DataFrame:
     return files.selectExpr(
         f"substring(path, {len(root) + 2}) AS file_path",
         "modificationTime AS modified_at",
-        "length AS size_bytes",
+        "_metadata.file_size AS size_bytes",
         f"{content} AS file_bytes",
     )
 
@@ -52,7 +53,7 @@ def _empty_objects(files: DataFrame, root: str) -> DataFrame:
     return empty.selectExpr("file_path", "CAST(NULL AS TIMESTAMP)", "0L", "X''")
 
 
-def stream_bucket(spark: SparkSession, folder: str, bytes_per_batch: str = "100g") -> DataFrame:
+def stream_bucket(spark: SparkSession, folder: str, bytes_per_batch: int = 100 * 2**30) -> DataFrame:
     """The `.csv` objects under `folder` as they arrive, each once."""
     files = (
         spark.readStream.format("binaryFile")
@@ -77,7 +78,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     root = folders.qualified(archive.sparkSession, folder)
     folders.create(archive.sparkSession, folder)
     written = archive.select("file_path", "file_bytes").mapInArrow(partial(_write_files, root=root), "files bigint")
-    written.write.format("noop").mode("append").save()
+    with large_values(archive.sparkSession):
+        written.write.format("noop").mode("append").save()
 
 
 def _escaped(path: str) -> str:

@@ -1,19 +1,31 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from dryspell.operators.series import MIN_SLICE_ROWS_SETTING
 from dryspell.session import build_session
+from dryspell.sources.dataset import DELIVERIES_SETTING
+from tests import made_up
 
 pytest.register_assert_rewrite("tests.support")
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+# The made-up network is run the hard way: series are cut, and streams stop and restart twice.
+DATASET_SETTINGS = {"made_up": {MIN_SLICE_ROWS_SETTING: "20", DELIVERIES_SETTING: "3"}}
+
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    java_options = f"-XX:+UseParallelGC -Xmn1g -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "5g",
+        "spark.driver.extraJavaOptions": java_options,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -27,8 +39,43 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The folders of input tables, by name."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sf0.001": str(root / "sf0.001"),
+        "sf0.01": str(root / "sf0.01"),
+        "made_up": made_up.write_tables(tmp_path_factory.mktemp("made up"), made_up.network()),
+        "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {"model_versions": [made_up.model_record(1)]}),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]) -> Iterator[dict]:
+    """Runs the queries of a module's selected tests side by side, since small Spark jobs mostly wait."""
+
+    def run(query: Query, dataset: str) -> pa.Table:
+        session = spark.newSession()
+        for name, value in DATASET_SETTINGS.get(dataset, {}).items():
+            session.conf.set(name, value)
+        return query(session, folders[dataset]).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    cases = dict.fromkeys((test.callspec.params["query"], test.callspec.params["dataset"]) for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(results: dict, query: Query, dataset: str) -> pa.Table:
+    """What `query` returns on `dataset`, for tests marked with `support.runs`."""
+    return results[query, dataset].result()
+
+
+@pytest.fixture
+def folder(folders: dict[str, str], dataset: str) -> str:
+    return folders[dataset]
 
 
 @pytest.fixture

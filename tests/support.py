@@ -1,17 +1,40 @@
 """Helpers for comparing results."""
 
-from pathlib import Path
+from collections.abc import Callable
+from functools import cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from dryspell.queries.definitions import sql_definition
 from dryspell.sources.dataset import LAYOUTS
 
 
-def stated_in_sql(name: str, data_dir: Path | str) -> pa.Table:
+def runs(query: Callable, *datasets: str) -> pytest.MarkDecorator:
+    """Run a test once per dataset, with the query's `result` and the dataset's `folder` as fixtures."""
+    return pytest.mark.parametrize(("query", "dataset"), [(query, dataset) for dataset in datasets])
+
+
+def input_rows(name: str, data_dir: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def rows_of(frame: DataFrame) -> list[dict]:
+    return frame.toArrow().to_pylist()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan with which the rows were really computed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+
+
+@cache
+def stated_in_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition over a folder of input tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -20,9 +43,12 @@ def stated_in_sql(name: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
     """Both hold the same rows in any order. Doubles may differ by rounding error, nothing else at all."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    if isinstance(expected, list):
+        assert all(row.keys() >= set(actual.column_names) for row in expected)
+        expected = pa.Table.from_pylist(expected, actual.schema)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     expected = expected.cast(pa.schema(field.with_nullable(True) for field in actual.schema))

@@ -1,0 +1,37 @@
+"""Numbering, ranks and connected components."""
+
+import math
+import random
+from fractions import Fraction
+
+import pytest
+
+from dryspell.operators.components import lowest_connected
+from dryspell.operators.keyed import number_rows, value_at_rank
+from tests.made_up import frame
+
+
+def test_rows_are_numbered_consecutively_across_partitions(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = number_rows(spark.range(1000).selectExpr("id * 7919 % 1000 AS value"), ["value"], "number", first=50)
+    assert numbered.rdd.getNumPartitions() > 1
+    assert [tuple(row) for row in numbered.collect()] == [(value + 50, value) for value in range(1000)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 5, 15, 3001])
+def test_the_value_at_a_rank_is_exact(spark, count):
+    chance = random.Random(count)
+    values = [chance.choice([7, chance.randrange(9000), chance.randrange(-(10**15), 10**12)]) for _ in range(count)]
+    expected = sorted(values)[math.ceil(Fraction(4, 5) * count) - 1] if values else None
+    rows = frame(spark, [{"value": value} for value in values], "value bigint")
+    assert value_at_rank(rows, "value", Fraction(4, 5)) == expected
+
+
+@pytest.mark.parametrize("max_local_edges", [25, 10_000])
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark, max_local_edges):
+    nodes = random.Random(2).sample(range(-5000, 5000), 700)
+    chain, star, pairs = nodes[:400], nodes[400:600], nodes[600:]
+    groups = [chain, star, *zip(pairs[::2], pairs[1::2])]
+    edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *groups[2:], *groups[2:], (9999, 9999)]
+    labels = lowest_connected(frame(spark, [{"a": a, "b": b} for a, b in edges], "a bigint, b bigint"), max_local_edges)
+    assert sorted(map(tuple, labels.collect())) == sorted((node, min(group)) for group in groups for node in group)
