@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import Any
 
 import numpy as np
@@ -52,13 +54,35 @@ class Model:
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """Indexed by head, class and row."""
-        return _forward(self.weights, self.scaler.apply(features), None)[1]
+        hidden_weights, hidden_bias, head_weights, head_bias = _layers(self.weights)
+        hidden = self.scaler.apply(features) @ hidden_weights.T
+        hidden += hidden_bias
+        return _heads(np.maximum(hidden, 0, out=hidden), head_weights, head_bias)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """Class codes by head and row. The lowest code wins a tie."""
         return self.logits(features).argmax(axis=1)
 
 
+@dataclass(frozen=True, eq=False)
+class Dropout:
+    """One epoch's dropout. A row's units follow from its key, and not from the block that holds the row."""
+
+    rate: float
+    multipliers: np.ndarray
+
+    @classmethod
+    def draw(cls, rate: float, seed: int, epoch: int) -> Dropout:
+        halves = np.random.default_rng([seed, epoch]).integers(2**63, size=HIDDEN_UNITS // 4, dtype=np.uint64)
+        return cls(rate, 2 * halves + 1)
+
+    def kept_units(self, row_keys: np.ndarray) -> np.ndarray:
+        """Each multiplier hashes a 64-bit key into four draws of 16 bits."""
+        bits = row_keys.view(np.uint64)[:, None] * self.multipliers
+        bits ^= bits >> 32
+        return bits.view(np.uint16) >= round(self.rate * 2**16)
+
+
 def initial_weights(seed: int) -> np.ndarray:
     """Weights and biases drawn uniformly within one over the root of their layer's number of inputs."""
     generator = np.random.default_rng(seed)
@@ -68,18 +92,12 @@ def initial_weights(seed: int) -> np.ndarray:
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    ends = np.cumsum([np.prod(shape) for shape in LAYER_SHAPES.values()])
-    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), LAYER_SHAPES.values())]
+    bounds = pairwise(accumulate(map(math.prod, LAYER_SHAPES.values()), initial=0))
+    return [weights[start:end].reshape(shape) for (start, end), shape in zip(bounds, LAYER_SHAPES.values())]
 
 
-def _forward(weights: np.ndarray, scaled: np.ndarray, mask: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    hidden_weights, hidden_bias, head_weights, head_bias = _layers(weights)
-    hidden = scaled @ hidden_weights.T
-    hidden += hidden_bias
-    np.maximum(hidden, 0, out=hidden)
-    if mask is not None:
-        hidden *= mask
-    return hidden, (head_weights @ hidden.T + head_bias[:, None]).reshape(HEADS, CLASSES, -1)
+def _heads(hidden: np.ndarray, head_weights: np.ndarray, head_bias: np.ndarray) -> np.ndarray:
+    return (head_weights @ hidden.T + head_bias[:, None]).reshape(HEADS, CLASSES, -1)
 
 
 def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,23 +110,22 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
 
 
 def losses_and_gradient(
-    weights: np.ndarray, scaled: np.ndarray, labels: np.ndarray, mask: np.ndarray | None = None
+    weights: np.ndarray, scaled: np.ndarray, labels: np.ndarray, row_keys: np.ndarray, dropout: Dropout
 ) -> np.ndarray:
     """The loss of each head followed by the gradient of their sum, all summed over the rows."""
-    hidden, logits = _forward(weights, scaled, mask)
-    losses, by_logit = cross_entropy(logits, labels)
+    hidden_weights, hidden_bias, head_weights, head_bias = _layers(weights)
+    hidden = scaled @ hidden_weights.T
+    hidden += hidden_bias
+    is_active = (hidden > 0) & dropout.kept_units(row_keys) if dropout.rate else hidden > 0
+    active = is_active.astype(hidden.dtype)
+    hidden *= active
+
+    # The units that are kept make up for the dropped ones. It is cheaper to scale their weights than them.
+    gain = 1 / (1 - dropout.rate)
+    losses, by_logit = cross_entropy(_heads(hidden, gain * head_weights, head_bias), labels)
     by_logit = by_logit.reshape(HEADS * CLASSES, -1)
-    by_hidden = by_logit.T @ _layers(weights)[2]
-    by_hidden *= hidden > 0
-    if mask is not None:
-        by_hidden *= mask
-    parts = (losses.sum(axis=1), by_hidden.T @ scaled, by_hidden.sum(axis=0), by_logit @ hidden, by_logit.sum(axis=1))
-    return np.concatenate([part.ravel() for part in parts])
-
-
-def dropout_mask(row_keys: np.ndarray, rate: float, seed: int, epoch: int, dtype: str) -> np.ndarray:
-    """Factors for the hidden units that depend on the row's key, and not on the block that holds the row."""
-    salts = np.random.default_rng([seed, epoch]).integers(2**63, size=HIDDEN_UNITS // 4, dtype=np.uint64)
-    bits = row_keys.view(np.uint64)[:, None] * (2 * salts + 1)
-    bits ^= bits >> 32
-    return (bits.view(np.uint16) >= round(rate * 2**16)) * np.dtype(dtype).type(1 / (1 - rate))
+    by_hidden = by_logit.T @ (gain * head_weights)
+    by_hidden *= active
+    every_row = np.ones(len(scaled), hidden.dtype)
+    slopes = (by_hidden.T @ scaled, every_row @ by_hidden, gain * (by_logit @ hidden), by_logit @ every_row)
+    return np.concatenate([losses.sum(axis=1), *(slope.ravel() for slope in slopes)])

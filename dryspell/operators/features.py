@@ -71,7 +71,7 @@ def newest_features(facts: Series) -> DataFrame:
     Each task passes on only the few facts per series that these features need.
     """
     recent = latest(facts.to_frame(), facts.key, facts.order, count=HISTORY + 1)
-    newest = latest(with_features(Series.short(recent, facts.key, facts.order)), facts.key, facts.order)
+    newest = latest(with_features(Series(recent, facts.key, facts.order)), facts.key, facts.order)
     return newest.withColumn("is_complete", has_all_features())
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions import nesterov, risk
-from dryspell.operators.keyed import latest
 from dryspell.operators.recurrence import Recurrence, accumulate
 from dryspell.operators.series import Series
-from dryspell.schemas import FACT_MEASURES, READING_KEY
+from dryspell.schemas import FACT_MEASURES
 
 # Features follow a station code across the ids of a moved or renamed station.
 CODE_ORDER = ("observed_at", "station_id")
@@ -48,11 +47,11 @@ def with_station(rows: DataFrame, stations: DataFrame, *columns: str) -> DataFra
     return rows.join(stations.select("station_id", *columns), "station_id")
 
 
-def current_readings(log: DataFrame, stations: DataFrame) -> Series:
-    """Per known station and instant, the fire-weather measures that were loaded last, by station."""
+def current_readings(log: DataFrame, stations: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> Series:
+    """Per known station and instant, the measures that were loaded last, as one series per station."""
     series = Series.of(log, ["station_id"])
     known = series.with_rows(of_known_stations(series.rows, stations))
-    return known.keep_latest(["reading_id"]).select(*FACT_MEASURES)
+    return known.keep_latest(["reading_id"]).select(*measures)
 
 
 def facts_by_station(log: DataFrame, stations: DataFrame) -> Series:
@@ -75,9 +74,9 @@ def by_station_code(rows: DataFrame, stations: DataFrame, order: Sequence[str] =
 
 def instant_facts(log: DataFrame, stations: DataFrame) -> DataFrame:
     """The archived form of the facts: each complete reading is one unclamped step from 0."""
-    readings = latest(of_known_stations(log, stations), READING_KEY, ["reading_id"])
     return (
-        readings.select(*READING_KEY, *FACT_MEASURES)
+        current_readings(log, stations)
+        .to_frame()
         .dropna(subset=["rain_mm", "temp_max", "temp_min"])
         .withColumn("index_state", nesterov.step("0D", nesterov.ARCHIVED))
         .withColumns(published())

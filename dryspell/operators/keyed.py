@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.sources.folders import checkpoint
+from dryspell.sources.folders import checkpoint, stage
 
 # `monotonically_increasing_id` keeps a row's position in this many low bits, and its partition above them.
 _POSITION_BITS = 33
@@ -98,7 +98,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
 
 def with_outcome(merged: DataFrame, before: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Say of each merged row whether it was `kept`, `inserted` or `updated`. Keys are unique in all three."""
-    stored = before.selectExpr(*key, "true AS _stored")
-    outcomes = changes.select(*key).join(stored, list(key), "left")
-    outcomes = outcomes.selectExpr(*key, "IF(_stored, 'updated', 'inserted') AS outcome")
+    changed = changes.select(*key)
+    sightings = changed.union(before.select(*key).join(changed, list(key), "left_semi"))
+    outcomes = stage(sightings.groupBy(*key).agg(F.expr("IF(count(*) > 1, 'updated', 'inserted') AS outcome")))
     return merged.join(outcomes, list(key), "left").fillna("kept", "outcome")

@@ -51,7 +51,9 @@ def facts_since(facts: DataFrame, starts: DataFrame, depth: int, series: str = "
 
     if not depth:
         return found.where("observed_at >= since")
-    return latest(found, ["station_id", "IF(observed_at >= since, observed_at, NULL)"], ["observed_at"], depth)
+    # Each later fact is a group of its own. The negated id keeps Spark from reusing the join's partitioning,
+    # so that it always thins out a station's long past before the shuffle.
+    return latest(found, ["-station_id", "IF(observed_at >= since, observed_at, NULL)"], ["observed_at"], depth)
 
 
 def _stored_context(facts: DataFrame, readings: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import TimestampType
 
 from dryspell.operators.keyed import latest
 from dryspell.session import shuffle_width
+from dryspell.sources.folders import stage
 
 MIN_SLICE_ROWS_SETTING = "spark.dryspell.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -27,13 +28,17 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 # A slice may hold a quarter of an average shuffle partition, so at most 4 per partition can be too long.
 SLICES_PER_PARTITION = 4
 
+# However wide the cluster, a slice may hold one row in this many. That bounds the number of cuts, and with
+# it the size of every table that is gathered or broadcast here, since those have one row per cut.
+MAX_SLICES = 65_536
+
 # A slice that is still too long after the first cut holds a burst, and is cut at least this finely.
 BURST_PIECES = 16
 
 # The column that holds the position at which a row's slice starts, and its value in a series left whole.
 SLICE = "_slice"
-_WHOLE = -(2**63)
-IS_CUT = f"{SLICE} != {_WHOLE}L"
+_WHOLE = f"{-(2**63)}L"
+IS_CUT = f"{SLICE} != {_WHOLE}"
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -44,23 +49,19 @@ Total = tuple[str, str]
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one ordered series per key, each labelled with its slice.
+    """Rows that form one ordered series per key.
 
-    `is_cut` tells whether any series has several slices. `has_pile_up` tells whether a single position
-    holds more rows than a slice should, which no cut can remedy.
+    Use `Series.of`, unless the length of a series has a known bound, such as one row per day. `is_cut`
+    tells whether any series has several slices; the rows then carry their slice in a column. `has_pile_up`
+    tells whether a single position holds more rows than a slice should, which no cut can remedy.
     """
 
     rows: DataFrame
-    key: tuple[str, ...]
-    order: tuple[str, ...]
+    key: Sequence[str]
+    order: Sequence[str]
     is_cut: bool = False
     has_pile_up: bool = False
 
-    @classmethod
-    def short(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Series:
-        """Series whose length has a known bound, such as one row per day. They are left whole."""
-        return cls(rows.withColumn(SLICE, F.lit(_WHOLE)), tuple(key), tuple(order))
-
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("observed_at",)) -> Series:
         """Count the rows of each series, and cut the long ones until no slice is too long.
@@ -71,10 +72,10 @@ class Series:
         spark = rows.sparkSession
         is_time = isinstance(rows.schema[order[0]].dataType, TimestampType)
         position = f"unix_micros({order[0]})" if is_time else order[0]
-        most_slices = SLICES_PER_PARTITION * shuffle_width(spark)
+        most_slices = min(SLICES_PER_PARTITION * shuffle_width(spark), MAX_SLICES)
         limit = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
-        series = cls.short(rows, key, order)
+        series = cls(rows, key, order)
         crowded = series._longest_slices(position, limit, most_slices)
         if crowded.num_rows:
             limit = max(limit, rows.count() // most_slices)
@@ -98,12 +99,12 @@ class Series:
             widths.append((size["_last"] - size["_first"]) // pieces + 1)
         cuts = slices.select(self.slice_key).append_column("_width", pa.array(widths, pa.int64()))
         rows = self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(cuts)), self.slice_key, "left")
-        start = F.expr(f"greatest({SLICE}, {position} - pmod({position}, _width))")
-        return replace(self, rows=rows.withColumn(SLICE, start).select(*self.rows.columns), is_cut=True)
+        start = f"greatest({SLICE if self.is_cut else _WHOLE}, {position} - pmod({position}, _width)) AS {SLICE}"
+        return replace(self, rows=rows.selectExpr(*self.to_frame().columns, start), is_cut=True)
 
     @property
     def slice_key(self) -> list[str]:
-        return [*self.key, SLICE]
+        return [*self.key, SLICE] if self.is_cut else list(self.key)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(SLICE)
@@ -112,6 +113,10 @@ class Series:
         """The same series over rows derived from these, which still have their key, order and slice."""
         return replace(self, rows=rows)
 
+    def staged(self) -> Series:
+        """The same series computed once, for work that reads it several times."""
+        return self.with_rows(stage(self.rows))
+
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         return self.with_rows(self.rows.withColumns(dict(columns)))
 
@@ -124,7 +129,7 @@ class Series:
 
     def regroup(self, key: Sequence[str], order: Sequence[str]) -> Series:
         """Reuse the cuts for other series, each of which lies inside one of those that were counted."""
-        return replace(self, key=tuple(key), order=tuple(order))
+        return replace(self, key=key, order=order)
 
     def sorted_slices(self) -> DataFrame:
         """The rows, with each slice together in one partition and in order."""
@@ -140,7 +145,8 @@ class Series:
             return self.with_rows(latest(self.rows, [*self.slice_key, *self.order], by))
         window = _window(self.slice_key, [*self.order, *(f"{column} DESC" for column in by)])
         is_copy = " AND ".join(f"{column} <=> lag({column}) OVER ({window})" for column in self.order)
-        return self.with_rows(self.rows.selectExpr("*", f"{is_copy} AS _is_copy").where("NOT _is_copy").drop("_is_copy"))
+        marked = self.rows.repartition(*self.slice_key).selectExpr("*", f"{is_copy} AS _is_copy")
+        return self.with_rows(marked.where("NOT _is_copy").drop("_is_copy"))
 
     def shift(self, shifts: Mapping[str, tuple[str, int]]) -> Series:
         """Add columns that hold another row's value: `{name: (column, offset)}`, negative for earlier rows."""

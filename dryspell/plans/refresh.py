@@ -76,7 +76,7 @@ def refresh_and_train(
         origins = warehouse.readings.read().select(*READING_KEY, "file_path")
         facts = warehouse.facts.read().join(origins, list(READING_KEY))
         series = fire_index.by_station_code(facts, warehouse.dim_station.read(), ["observed_at", "file_path"])
-        training.train_on_random_split(series, ModelRegistry(spark, model_folder), settings)
+        training.train_on_random_split(series.staged(), ModelRegistry(spark, model_folder), settings)
 
     _run_stage(warehouse, options, "training", train)
     return warehouse

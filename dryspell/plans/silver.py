@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dryspell.operators import constraints, dimensions, fire_index
 from dryspell.operators.keyed import latest
-from dryspell.schemas import FILE_ORIGIN, FILE_PRECEDENCE, READING_KEY, STATION
+from dryspell.schemas import FILE_ORIGIN, FILE_PRECEDENCE, MEASURES, READING_KEY, STATION
 from dryspell.session import run_together
 from dryspell.sources.tables import Table
 from dryspell.sources.warehouse import Warehouse, with_month
@@ -56,15 +56,17 @@ def adopt_silver(warehouse: Warehouse, log: DataFrame, stations: DataFrame, time
     Superseded readings and those of unknown stations stay behind. Instants that `times` lacks are added.
     """
     known = fire_index.of_known_stations(log, stations)
-    current = latest(known, READING_KEY, ["reading_id"])
 
-    def adopt_times_and_readings() -> None:
-        complete = warehouse.times.replace(times.unionByName(dimensions.new_times(known, times)))
-        warehouse.readings.replace(as_silver_rows(dimensions.with_time_id(current, complete)))
-
-    with_new_times = [
-        lambda: warehouse.times.replace(dimensions.distinct_times(known)),
-        lambda: warehouse.readings.replace(as_silver_rows(dimensions.with_computed_time_id(current))),
-    ]
-    steps = with_new_times if times is None else [adopt_times_and_readings]
-    run_together(warehouse.spark, lambda: warehouse.stations.replace(stations), *steps)
+    def adopt_times() -> DataFrame:
+        if times is None:
+            return warehouse.times.replace(dimensions.distinct_times(known))
+        return warehouse.times.replace(times.unionByName(dimensions.new_times(known, times)))
+
+    current, all_times, _ = run_together(
+        warehouse.spark,
+        lambda: fire_index.current_readings(log, stations, MEASURES).to_frame(),
+        adopt_times,
+        lambda: warehouse.stations.replace(stations),
+    )
+    keyed = dimensions.with_computed_time_id(current) if times is None else dimensions.with_time_id(current, all_times)
+    warehouse.readings.replace(as_silver_rows(keyed))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.forecasting import scoring
 from dryspell.operators import features
+from dryspell.operators.series import Series
 from dryspell.plans import training
 from dryspell.queries import workspace
 from dryspell.schemas import READING_KEY, TARGET_RISKS
@@ -13,8 +14,8 @@ from dryspell.sources.folders import new_folder
 _FACT = (*READING_KEY, "station_code")
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workspace.examples(Dataset(spark, data_dir)).selectExpr(*_FACT, *features.FEATURES, *TARGET_RISKS)
+def _examples(facts: Series) -> DataFrame:
+    return features.examples(facts).selectExpr(*_FACT, *features.FEATURES, *TARGET_RISKS)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def lead_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table: the facts that have all 40 features and all three targets."""
-    return workspace.new_table(spark, "training_set").replace(_examples(spark, data_dir))
+    examples = _examples(workspace.facts_by_code(Dataset(spark, data_dir)))
+    return workspace.new_table(spark, "training_set").replace(examples)
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +52,12 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the standardisation of the features, write the scaled examples, and show the scaler."""
-    return training.standardise_examples(training_set(spark, data_dir), new_folder(spark, "standardised"))
+    examples = _examples(workspace.facts_by_code(Dataset(spark, data_dir)).staged())
+    return training.standardise_examples(examples, new_folder(spark, "standardised"))
 
 
 def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the examples 80 to 20 at random and repeatably, write both parts, and show who went where."""
-    written = training.write_split(_examples(spark, data_dir), new_folder(spark, "split_examples"))
+    examples = _examples(workspace.facts_by_code(Dataset(spark, data_dir)))
+    written = training.write_split(examples, new_folder(spark, "split_examples"))
     return written.select(*READING_KEY, "is_validation")

@@ -113,7 +113,7 @@ def daily_index(readings: Series) -> DataFrame:
         .groupBy("station_id", instants.utc_date("hour").alias("obs_date"))
         .agg(*extremes, F.expr("CAST(sum(rain_mm) AS DECIMAL(9,2)) AS rain_mm"))
     )
-    series = Series.short(days, ["station_id"], ["obs_date"]).shift({"previous_date": ("obs_date", -1)})
+    series = Series(days, ["station_id"], ["obs_date"]).shift({"previous_date": ("obs_date", -1)})
     dry_days = Recurrence(
         "dry_days",
         factor=F.expr("IF(rain_mm = 0 AND date_diff(obs_date, previous_date) = 1, 1D, 0D)"),
@@ -131,7 +131,8 @@ def archived_index_comparison(readings: Series) -> DataFrame:
         accumulate(readings, fire_index.index_recurrence(), archived)
         .rows.withColumns(fire_index.published())
         .withColumn("legacy_nesterov", F.when(nesterov.is_usable(), F.col("archived_state")))
-        .select(*READING_KEY, "nesterov", "risk", "legacy_nesterov", risk.classify("legacy_nesterov").alias("legacy_risk"))
+        .select(*READING_KEY, "nesterov", "risk", "legacy_nesterov")
+        .withColumn("legacy_risk", risk.classify("legacy_nesterov"))
         .withColumn("class_changed", F.expr("risk != legacy_risk"))
     )
 

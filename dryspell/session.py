@@ -26,6 +26,15 @@ SQL_SETTINGS = {
     _ARROW_BATCH_BYTES: str(2**31 - 1),
 }
 
+# Helpful but not needed, and mostly fixed once a session has started.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch of the real-time flow uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs count on to a session made elsewhere."""
@@ -38,12 +47,7 @@ def build_session(
     name: str = "dryspell", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a configured session. Without `master`, the cluster's own settings decide where it runs."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(map={**SQL_SETTINGS, **(settings or {})})
-    )
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **SQL_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -60,7 +64,9 @@ def large_values(spark: SparkSession) -> Iterator[None]:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the rows of a large shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,5 +1,6 @@
 """A folder that holds a station network's inputs, one Parquet table each."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from dryspell import schemas
 from dryspell.session import configure
 from dryspell.sources import folders, topics
 
-DELIVERIES_SETTING = "spark.dryspell.replayDeliveries"
+DELIVERIES_SETTING = "spark.dryspell.minDeliveries"
+MAX_DELIVERY_BYTES = 64 * 2**30
 
 LAYOUTS = {
     "station_files": schemas.STATION_FILES,
@@ -50,12 +52,17 @@ class Dataset:
     def stations(self) -> DataFrame:
         return self.table("silver_stations")
 
-    def replay(self, name: str, deliveries: int = 1) -> Iterator[DataFrame]:
-        """Yield an archived stream after each delivery. The session's setting overrides their number.
+    def replay(self, name: str, min_deliveries: int = 1) -> Iterator[DataFrame]:
+        """Yield an archived stream after each of its deliveries, which come in order of arrival.
 
-        A single delivery is read in place, as the backlog that a consumer finds when it first starts.
+        Each delivery becomes one micro-batch, so their number grows with the archive. An archive that fits
+        into one is read in place, as the backlog that a consumer finds when it first starts.
         """
-        deliveries = int(self.spark.conf.get(DELIVERIES_SETTING, str(deliveries)))
+        deliveries = max(
+            min_deliveries,
+            int(self.spark.conf.get(DELIVERIES_SETTING, "1")),
+            math.ceil(folders.size_in_bytes(self.spark, self._path(name)) / MAX_DELIVERY_BYTES),
+        )
         if deliveries == 1:
             yield topics.stream_archive(self.spark, self._path(name), LAYOUTS[name])
         else:

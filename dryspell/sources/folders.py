@@ -36,13 +36,18 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def write_at_once(rows: DataFrame, folder: str, name: str) -> None:
-    """Write `rows` out of sight of Spark's readers, then let them appear together as `folder/name`."""
-    pending = f"{folder}/_pending-{uuid.uuid4().hex}"
-    rows.write.parquet(pending)
-    file_system, location = _locate(rows.sparkSession, pending)
-    if not file_system.rename(location, _locate(rows.sparkSession, f"{folder}/{name}")[1]):
-        raise OSError(f"Could not publish {folder}/{name}")
+def write_hidden(rows: DataFrame, folder: str, *partition_by: str) -> str:
+    """Write `rows` to a new folder inside `folder` that Spark's readers pass over, and return its path."""
+    hidden = f"{folder}/_pending-{uuid.uuid4().hex}"
+    rows.write.parquet(hidden, partitionBy=list(partition_by))
+    return hidden
+
+
+def reveal(spark: SparkSession, hidden: str, path: str) -> None:
+    """Let all files of a folder from `write_hidden` appear together under `path`."""
+    file_system, location = _locate(spark, hidden)
+    if not file_system.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"Could not publish {path}")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

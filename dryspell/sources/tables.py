@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dryspell.operators.keyed import latest
+from dryspell.operators.keyed import latest, lookup
 from dryspell.sources import folders
 
 # Changes are folded into a new snapshot once there are this many and they reach this share of its size.
@@ -34,7 +34,7 @@ class Table:
     """A table in the folder `path`. Without a `schema`, it takes that of what is written or stored.
 
     `key` is needed for upserts, and its columns must not be null. Snapshots get one folder per value of
-    `partition_by`, and their files are then sorted by `sort_by`.
+    `partition_by`. With `sort_by`, a folder's rows are gathered into files of even size and sorted.
     """
 
     def __init__(
@@ -96,7 +96,7 @@ class Table:
         for name, sql_type in rows.dtypes:
             if name in columns and sql_type == "timestamp":
                 rows = rows.where(F.col(name) >= probes.agg(F.min(name)).scalar())
-        return rows.join(probes.select(*columns), columns, "left_semi")
+        return lookup(rows, probes.select(*columns).distinct(), columns, "left_semi")
 
     def has_batch(self, batch: int) -> bool:
         return self._find_batch(self._all_writes(), batch) is not None
@@ -127,7 +127,7 @@ class Table:
         schema = self._resolve_schema(writes)
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
         partition_by = self._partition_by if kind == "snapshot" else []
-        if partition_by:
+        if kind == "snapshot" and self._sort_by:
             rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *self._sort_by)
         if kind == "upsert":
             rows = rows.selectExpr("*", f"{number}L AS _write")

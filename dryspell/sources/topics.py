@@ -6,7 +6,6 @@ Consumers see `msg_offset`, `arrived_at` and `payload`. Publishers also give a `
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +76,10 @@ class FolderTopic:
         return spark.read.schema(f"{MESSAGES}, message_key string").parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, batch: int | None = None) -> None:
-        name = f"delivery-{uuid.uuid4().hex if batch is None else batch}"
-        if not folders.exists(messages.sparkSession, f"{self.path}/{name}"):
+        spark, path = messages.sparkSession, f"{self.path}/delivery-{uuid.uuid4().hex if batch is None else batch}"
+        if not folders.exists(spark, path):
             columns = messages.select("msg_offset", "arrived_at", "payload", "message_key")
-            folders.write_at_once(columns, self.path, name)
+            folders.reveal(spark, folders.write_hidden(columns, self.path), path)
 
 
 def stream_archive(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -91,15 +90,16 @@ def stream_archive(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def replay_archive(archive: DataFrame, arrival: str, deliveries: int, folder: str) -> Iterator[DataFrame]:
-    """Deliver an archive to `folder` in about equal instalments, yielding the stream after each one.
+    """Deliver an archive to `folder` in two or more instalments, yielding the stream after each one.
 
     `arrival` is the numeric or timestamp column that gives the original order.
     """
+    spark, position = archive.sparkSession, F.col(arrival).cast("long")
     shares = [step / deliveries for step in range(1, deliveries)]
-    position = F.col(arrival).cast("long")
-    cuts = archive.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
-    for number, (after, until) in enumerate(pairwise([None, *sorted(set(cuts or ())), None])):
-        delivery = archive if after is None else archive.where(position > after)
-        delivery = delivery if until is None else delivery.where(position <= until)
-        folders.write_at_once(delivery, folder, f"delivery-{number}")
-        yield archive.sparkSession.readStream.schema(archive.schema).parquet(f"{folder}/delivery-*")
+    cuts = archive.agg(F.percentile_approx(position, shares)).first()[0] or [0]
+    numbered = archive.withColumn("number", F.size(F.filter(F.lit(cuts), lambda cut: cut < position)))
+    hidden = folders.write_hidden(numbered, folder, "number")
+    for number in range(deliveries):
+        if folders.exists(spark, f"{hidden}/number={number}"):
+            folders.reveal(spark, f"{hidden}/number={number}", f"{folder}/delivery-{number}")
+            yield spark.readStream.schema(archive.schema).parquet(f"{folder}/delivery-*")

@@ -4,8 +4,8 @@ Jobs keep their state in tables and work on each micro-batch with the same opera
 Unlike a keyed state store, that lets a busy station's backlog be spread over many tasks.
 
 After a stop, Spark runs the unfinished batch again. A job gets through that in one of two ways: its
-writes repeat their own result, or they carry the batch's number, so that they happen once, and each is
-derived only from tables that are written with or after it.
+writes repeat their own result, or they carry the batch's number and so happen only once. In the second
+case, a table of state is written only after everything that is derived from its old content.
 """
 
 from abc import ABC, abstractmethod

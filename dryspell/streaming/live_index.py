@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dryspell.forecasting import scoring
 from dryspell.forecasting.network import Model
 from dryspell.operators import features, fire_index, forecasts
-from dryspell.operators.keyed import latest
+from dryspell.operators.keyed import latest, lookup
 from dryspell.operators.recurrence import accumulate
 from dryspell.operators.series import Series
 from dryspell.schemas import FACT_MEASURES, FORECAST_RISKS, STATION, layout
@@ -32,7 +32,8 @@ class IndexStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.output = self._table("output", self.OUTPUT)
-        self.stations = self._table("station_state", layout(*STATION, "last_at timestamp", "last_index double"), STATION)
+        state = layout(*STATION, "last_at timestamp", "last_index double")
+        self.stations = self._table("station_state", state, STATION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.stations.has_batch(batch_id):
@@ -51,7 +52,7 @@ class IndexStream(StreamJob):
 
     def _advance(self, readings: DataFrame) -> DataFrame:
         series = Series.of(readings, STATION, ["msg_offset"]).running({"_seen_until": ("max", "observed_at")})
-        rows = series.rows.join(self.stations.read(), list(STATION), "left").selectExpr(
+        rows = lookup(series.rows, self.stations.read(), STATION, "left").selectExpr(
             "*", "coalesce(observed_at <= greatest(_seen_until, last_at), false) AS is_late"
         )
         advanced = accumulate(series.with_rows(rows), fire_index.index_recurrence(seed="last_index", skip="is_late"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dryspell.functions import instants, risk
-from dryspell.operators.keyed import latest, top_per_key
+from dryspell.operators.keyed import latest, lookup, top_per_key
 from dryspell.operators.series import Series
 from dryspell.schemas import FORECAST_KEY, FORECAST_RISKS, HORIZONS, STATION, layout
 from dryspell.sources.folders import stage
@@ -52,7 +52,7 @@ class FeedHealthStream(StreamJob):
         stored = self.counters.matching(readings)
         series = Series.of(readings, ["station_code"], ["msg_offset"]).running({"_seen_until": ("max", "observed_at")})
         # Every message first counts as a repeat, and each instant seen for the first time takes one back.
-        per_message = series.rows.join(stored, "station_code", "left").selectExpr(
+        per_message = lookup(series.rows, stored, ["station_code"], "left").selectExpr(
             "station_code",
             "1L AS messages",
             "1L AS repeats",
@@ -74,10 +74,11 @@ class HourlyWeatherStream(StreamJob):
     """Keeps a `summary` per state and clock hour. A correction withdraws the values that it replaces."""
 
     _HOUR = ("state", "hour_start")
+    _READING = (*STATION, "observed_at", "msg_offset", "rain_mm", "temp_max", "humidity")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        reading = layout(*STATION, "observed_at", "hour_start timestamp", "msg_offset", "rain_mm", "temp_max", "humidity")
+        reading = layout(*self._READING, "hour_start timestamp")
         self.readings = self._table("current_readings", reading, [*STATION, "observed_at", "hour_start"])
         summary = layout(
             "state",
@@ -91,8 +92,7 @@ class HourlyWeatherStream(StreamJob):
         self.summary = self._table("hourly_state_weather", summary, self._HOUR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        readings = accepted_in(batch).select(*STATION, "observed_at", "msg_offset", "rain_mm", "temp_max", "humidity")
-        winners = latest(readings, [*STATION, "observed_at"], ["msg_offset"])
+        winners = latest(accepted_in(batch).select(*self._READING), [*STATION, "observed_at"], ["msg_offset"])
         winners = winners.withColumn("hour_start", instants.clock_hour())
         changed = _upsert_unless_beaten(self.readings, winners, "msg_offset", ">")
         hours = self.readings.matching(changed, self._HOUR).groupBy(*self._HOUR)
@@ -144,8 +144,8 @@ class VerificationStream(StreamJob):
         # A reply is the forecast of three pairs and the outcome of three others.
         pairs = (
             changed.withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
-            .selectExpr(*FORECAST_KEY, "horizon", f"explode(array(observed_at, {_hours_on('-horizon')})) AS observed_at")
-            .selectExpr("*", f"{_hours_on('horizon')} AS outcome_at")
+            .withColumn("observed_at", F.expr(f"explode(array(observed_at, {_hours_on('-horizon')}))"))
+            .selectExpr(*self._REPLY, "horizon", f"{_hours_on('horizon')} AS outcome_at")
         )
         known = stage(self.replies.matching(_instants_of(pairs, ["observed_at", "outcome_at"])))
         outcomes = known.select(

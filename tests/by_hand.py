@@ -105,7 +105,8 @@ def next_index(index: float, reading: dict) -> float:
         return 0.0
     heat = float(heat)
     kept = 1 if rain <= 2 else 0.5 if rain <= 5 else 0.25 if rain <= 8 else 0.1
-    return min(10000.0, max(0.0, kept * index + 6.11 * 10 ** (7.5 * heat / (237.3 + heat)) * (1 - humidity / 100) * heat))
+    drying = 6.11 * 10 ** (7.5 * heat / (237.3 + heat)) * (1 - humidity / 100) * heat
+    return min(10000.0, max(0.0, kept * index + drying))
 
 
 def rounded(index: float) -> float:

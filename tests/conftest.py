@@ -22,10 +22,11 @@ DATASET_SETTINGS = {"made_up": {MIN_SLICE_ROWS_SETTING: "20", DELIVERIES_SETTING
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    java_options = f"-XX:+UseParallelGC -Xmn1g -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
+    # Many tiny jobs finish sooner with the JVM's quick compiler alone.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
     settings = {
         "spark.driver.memory": "5g",
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={tmp_path_factory.mktemp('derby')}",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

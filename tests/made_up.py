@@ -61,13 +61,17 @@ def payload(reading: dict, **written: str) -> str:
     return "{" + ", ".join(f'"{f.message_key}": {values[f.name]}' for f in READING_FIELDS if f.name in values) + "}"
 
 
-def messages(payloads: list[str | None], first_offset: int = 0) -> list[dict]:
+def messages(payloads: list[str | None]) -> list[dict]:
     return [
         {"msg_offset": offset, "arrived_at": START + 72 * HOUR + timedelta(seconds=offset * 97.3), "payload": text}
-        for offset, text in enumerate(payloads, first_offset)
+        for offset, text in enumerate(payloads)
     ]
 
 
+def requests(payloads: list[str | None]) -> list[dict]:
+    return [{"request_id": number, "received_at": START, "payload": text} for number, text in enumerate(payloads)]
+
+
 def file_line(reading: dict) -> str:
     cells = (reading[name] for name in ("obs_date", "obs_hour", *MEASURES))
     return ";".join("" if cell is None else str(cell).replace(".", ",") for cell in cells)
@@ -100,7 +104,7 @@ STATIONS = {
     6: station("B002", "vila nova ", latitude=-16.75, longitude=-47.25),
     9: station("", "", region="", state="", latitude=0, longitude=-0.000001),
     10: station("\U0001f525", "VILA NOVA", region="N", state="AM", latitude=2.5, founded=date(1969, 1, 1)),
-    11: station("Ａ", "SÃO JOÃO", region="N", state="AM", latitude=2.999999),
+    11: station("\uff21", "SA\u0303O JOA\u0303O", region="N", state="AM", latitude=2.999999),
     40: station("IDLE", 'A; "B", C' * 40),
 }
 NEWCOMERS = [station("N001", "NOVA", state="GO"), station("A001", "São João"), station("B002", "VILA NOVA", altitude=7)]
@@ -231,7 +235,7 @@ def _files(chance: random.Random) -> list[dict]:
 
 
 def _forecast(place: dict, chance: random.Random) -> dict:
-    classes = [*RISK_CLASSES * 3, None, "grande", "Grande ", "Perigosíssimo"]
+    classes = [*RISK_CLASSES * 3, None, "grande", "Grande ", "Perigosi\u0301ssimo"]
     return {
         **{name: place[name] for name in FORECAST_KEY},
         "latitude": chance.choice([None, -18.2, -18, 0.5]),
@@ -244,10 +248,8 @@ def _forecast(place: dict, chance: random.Random) -> dict:
 
 def _replies(chance: random.Random) -> list[dict]:
     places = [STATIONS[-3], STATIONS[9], *NEWCOMERS]
-    rows = [
-        {"reply_id": number, "observed_at": START + chance.randrange(30) * HOUR} | _forecast(chance.choice(places), chance)
-        for number in range(150)
-    ]
+    keys = [{"reply_id": number, "observed_at": START + chance.randrange(30) * HOUR} for number in range(150)]
+    rows = [key | _forecast(chance.choice(places), chance) for key in keys]
     return rows + chance.sample(rows, 20)
 
 
@@ -277,9 +279,7 @@ def network() -> dict[str, list[dict]]:
         "bronze_readings": _bronze(chance),
         "station_files": _files(chance),
         "reading_messages": messages(_payloads(chance)),
-        "reading_requests": [
-            {"request_id": number, "received_at": START, "payload": text} for number, text in enumerate(_payloads(chance))
-        ],
+        "reading_requests": requests(_payloads(chance)),
         "feature_messages": feature_messages,
         "model_versions": [
             model_record(version, feature_messages[position]["arrived_at"])

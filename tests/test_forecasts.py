@@ -222,7 +222,8 @@ def test_each_request_continues_its_stations_history(result, folder):
         reason, reading = by_hand.consume(request["payload"])
         if reason is None and by_hand.verdict(request["payload"])["is_valid"]:
             history = [fact for fact in facts[reading["station_code"]] if fact["observed_at"] < reading["observed_at"]]
-            reading["nesterov"] = by_hand.rounded(by_hand.next_index(history[-1]["index_state"] if history else 0, reading))
+            index = by_hand.next_index(history[-1]["index_state"] if history else 0, reading)
+            reading["nesterov"] = by_hand.rounded(index)
             expected.append(request | reading | by_hand.features([*history, reading]))
     assert_same_rows(result, scored(expected, folder))
 
@@ -234,8 +235,8 @@ def feature_message(message: dict) -> dict:
     except (TypeError, ValueError, AttributeError):
         body, values = {}, dict.fromkeys(FEATURES, "")
     vector = {name: float(text) if re.fullmatch(by_hand.LITERAL, text) else None for name, text in values.items()}
-    code = body.get("station_code")
-    return message | vector | {"station_code": code if isinstance(code, str) else None, "scored": None not in vector.values()}
+    code = body["station_code"] if isinstance(body.get("station_code"), str) else None
+    return message | vector | {"station_code": code, "scored": None not in vector.values()}
 
 
 @runs(streams.stream_score_topic, *BOTH)

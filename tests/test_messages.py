@@ -20,9 +20,11 @@ SOUND = made_up.payload(READING)
 NUMBERS = """0 -0.0 1.005 1.00499999999999999999 -1.005 999.994 999.995 -999.995 1e2 1E+2 25e-1 1e999 0e99 92.0 61.5
     92.00000000000000000001 2147483647 2147483648 -2147483648 1e-25 01 1. .5 +1 0x10 NaN Infinity -Infinity 1d
     true null [] [1,] {} {"a":1,"a":2} '1' ١٢""".split()
-TEXTS = r'''"" "null" "é" "é" "🔥🔥" "ABC" "\"" "\x" "\u12" 12 false ["DF"] {"UF":"DF"}'''.split()
-DATES = ["1/1/68", "1/1/69", "29/2/00", "29/02/1900", "2024/2/30", "0000/1/1", "1/1/0001", "1/1/024", "1/1/24 ", "١/1/24"]
-HOURS = ["0000", "2359 UTC", " 1200  UTC", "12 UTC00", "2400", "1260", "900 UTC", "12:00", "1200 utc", "1200\n", "\t1200"]
+TEXTS = r'''"" "null" "é" "\u00e9" "\ud83d\udd25\ud83d\udd25" "ABC" "\"" "\x" "\u12" 12 1e999 false ["DF"] {"UF":"DF"}'''.split()
+DATES = ["1/1/68", "1/1/69", "29/2/00", "29/02/1900", "2024/2/30", "0000/1/1", "1/1/0001"]
+DATES += ["1/1/024", "1/1/24 ", "١/1/24"]
+HOURS = ["0000", "2359 UTC", " 1200  UTC", "12 UTC00", "2400", "1260", "900 UTC"]
+HOURS += ["12:00", "1200 utc", "1200\n", "\t1200"]
 ENVELOPES = [
     None,
     "",
@@ -31,7 +33,7 @@ ENVELOPES = [
     '"text"',
     "{}",
     f" \n{SOUND}\r\n\t",
-    f"﻿{SOUND}",
+    f"\ufeff{SOUND}",
     f"{SOUND} trailing",
     f"{SOUND}{SOUND}",
     f"{SOUND},{SOUND}",
@@ -105,9 +107,8 @@ def test_published_messages_hold_exactly_the_submitted_values(result, folder):
 
 def test_rejected_requests_are_kept_with_their_faults(spark, tmp_path):
     payloads = [SOUND, made_up.payload(READING, humidity="61.5"), SOUND]
-    rows = [{"request_id": number, "received_at": made_up.START, "payload": text} for number, text in enumerate(payloads)]
     published, rejected = FolderTopic(f"{tmp_path}/topic"), Table(spark, f"{tmp_path}/rejected")
-    publish_requests(made_up.frame(spark, rows, REQUESTS), published, rejected)
+    publish_requests(made_up.frame(spark, made_up.requests(payloads), REQUESTS), published, rejected)
     assert sorted(row["msg_offset"] for row in rows_of(published.read(spark))) == [0, 2]
     assert [(row["payload"], row["mistyped_fields"]) for row in rows_of(rejected.read())] == [(payloads[1], "humidity")]
 
@@ -115,8 +116,8 @@ def test_rejected_requests_are_kept_with_their_faults(spark, tmp_path):
 def test_kafka_records_keep_their_text_and_their_order_within_a_partition(spark):
     sent = [{"msg_offset": number, "message_key": "É", "payload": f"ação {number}"} for number in range(4)]
     records = to_kafka_records(made_up.frame(spark, sent, "msg_offset bigint, message_key string, payload string"))
-    stored = [row | {"partition": n % 2, "offset": n // 2, "timestamp": made_up.START} for n, row in enumerate(rows_of(records))]
+    stored = [row | {"partition": n % 2, "offset": n // 2} for n, row in enumerate(rows_of(records))]
     assert {row["key"] for row in stored} == {"É".encode()}
     layout = "value binary, partition int, offset bigint, timestamp timestamp"
-    received = from_kafka_records(made_up.frame(spark, stored, layout)).dropDuplicates(["msg_offset"]).sort("msg_offset")
-    assert [row["payload"] for row in rows_of(received)] == [row["payload"] for row in sent]
+    received = from_kafka_records(made_up.frame(spark, stored, layout)).dropDuplicates(["msg_offset"])
+    assert [row["payload"] for row in rows_of(received.sort("msg_offset"))] == [row["payload"] for row in sent]

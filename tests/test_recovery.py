@@ -127,7 +127,8 @@ def test_station_files_in_any_order(spark, data, with_stops, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     job = StationFileStream(warehouse, f"{tmp_path}/stream")
     backwards(job, bucket.archived_objects(data.table("station_files")), "modified_at", with_stops)
-    assert_as_stated(warehouse.readings.read().join(warehouse.stations.read(), "station_id"), "latest_uploaded_readings", data)
+    readings = warehouse.readings.read().join(warehouse.stations.read(), "station_id")
+    assert_as_stated(readings, "latest_uploaded_readings", data)
     assert_as_stated(warehouse.load_report.read(), "file_load_report", data)
 
 

@@ -93,8 +93,8 @@ def test_looking_back_skips_nulls_and_whole_slices_of_them(series):
 
 
 def test_runs_are_joined_across_cuts(series):
-    flagged = series.with_columns({"absent": F.isnull("value")}).shift({"before": ("absent", -1), "after": ("absent", 1)})
-    found = flagged.runs(
+    flagged = series.with_columns({"absent": F.isnull("value")})
+    found = flagged.shift({"before": ("absent", -1), "after": ("absent", 1)}).runs(
         "NOT before <=> absent", "NOT after <=> absent", {"size": ("sum", "1L"), "run_end": ("max", "place")}
     )
     runs = [list(run) for rows in SERIES.values() for _, run in groupby(rows, lambda row: row["value"] is None)]

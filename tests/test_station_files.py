@@ -41,7 +41,8 @@ def test_damaged_lines_are_read_as_a_csv_reader_reads_them(spark):
     for _ in range(3000):
         line = LINE
         for at in chance.sample(range(len(LINE)), chance.randint(1, 3)):
-            line = line[:at] + chance.choice([*';",.-+e90 \t\xa0\x01²d', '""', ';"', ""]) + line[at + chance.randrange(2) :]
+            damage = chance.choice([*';",.-+e90 \t\xa0\x01²d', '""', ';"', ""])
+            line = line[:at] + damage + line[at + chance.randrange(2) :]
         lines.append(line)
     parsed = station_files.parse_lines(objects(spark, {"a.csv": made_up.station_file(PLACE, lines)}))
 
