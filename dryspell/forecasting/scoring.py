@@ -11,7 +11,7 @@ from dryspell.forecasting.network import HEADS, Model, Scaler
 from dryspell.functions import risk
 from dryspell.operators.features import FEATURES
 from dryspell.operators.keyed import computed_once
-from dryspell.schemas import FORECAST_RISKS
+from dryspell.schemas import FORECAST_RISKS, HORIZONS
 
 
 def feature_vector() -> Column:
@@ -49,6 +49,20 @@ def _with_forecasts(rows: DataFrame, models: dict[int, Model], choice: Column) -
     return scored.withColumns({name: risk.from_code(f"_codes.{name}") for name in FORECAST_RISKS}).drop("_codes")
 
 
+def with_danger_chances(examples: DataFrame, model: Model) -> DataFrame:
+    """Add `chance_<horizon>h`, the probability that `model` gives to the two high classes together."""
+    names = [f"chance_{horizon}h" for horizon in HORIZONS]
+    is_high = np.isin(risk.CLASSES_BY_CODE, risk.HIGH_RISKS)
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def chances(vectors: pa.Array) -> pa.Array:
+        logits = model.logits(as_matrix(vectors))
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return pa.StructArray.from_arrays(list(odds[:, is_high].sum(axis=1) / odds.sum(axis=1)), names)
+
+    return computed_once(examples, {"_chances": chances(feature_vector())}).select("*", "_chances.*").drop("_chances")
+
+
 def scaled(rows: DataFrame, scaler: Scaler) -> DataFrame:
     """Standardise the feature columns in place. A null feature stays null."""
     constants = zip(FEATURES, scaler.mean.tolist(), scaler.scale.tolist())

@@ -71,19 +71,14 @@ def _typed(field: Field) -> Column:
 
 
 def _given(name: str) -> str:
-    written = f"_written_{name}"
-    content = f"""IF(startswith({written}, '"'), CAST(_json_{name} AS STRING), nullif({written}, 'null'))"""
+    content = f"CAST(_json_{name} AS STRING)"
     return f"nullif({content}, 'null')" if name == OPTIONAL_FIELD else content
 
 
 def _with_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add each field as JSON (`_written_<name>`), as plain text (`_given_<name>`) and as a value of its type.
-
-    The first is null if the key is absent, the second also for a JSON null, the third also if it is unfit.
-    """
+    """Add each field as text (`_given_<name>`), and under its own name as a value: null if it doesn't fit."""
     return (
         _with_json_values(messages, fields)
-        .selectExpr("*", *(f"to_json(_json_{field.name}) AS _written_{field.name}" for field in fields))
         .selectExpr("*", *(f"{_given(field.name)} AS _given_{field.name}" for field in fields))
         .transform(computed_once, {field.name: _typed(field) for field in fields})
     )
@@ -98,7 +93,7 @@ def parse_readings(messages: DataFrame, require_measures: bool = False) -> DataF
 
     With `require_measures`, only readings that could also have been published pass.
     """
-    publishable = [f"_written_{name}" if name == OPTIONAL_FIELD else name for name in READING]
+    publishable = [f"_json_{name}" if name == OPTIONAL_FIELD else name for name in READING]
     required = publishable if require_measures else REQUIRED
     reasons = {
         "malformed": ["malformed"],
@@ -133,8 +128,8 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add the verdict of the publishing schema on each `payload`, and its 27 fields with numbers unrounded."""
-    missing = {name: f"NOT malformed AND _written_{name} IS NULL" for name in READING}
-    nulls = {name: f"_written_{name} = 'null'" for name in READING if name != OPTIONAL_FIELD}
+    missing = {name: f"NOT malformed AND _json_{name} IS NULL" for name in READING}
+    nulls = {name: f"is_variant_null(_json_{name})" for name in READING if name != OPTIONAL_FIELD}
     return (
         _with_fields(requests, PUBLISHED_FIELDS)
         .withColumns(

@@ -17,6 +17,12 @@ def sensor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sensor_completeness(Dataset(spark, data_dir).readings)
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a sensor that feeds the index reported one and the same value for hours."""
+    data = Dataset(spark, data_dir)
+    return quality.stuck_sensors(fire_index.current_readings(data.readings, data.stations))
+
+
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-times that are stored more than once: harmless copies and conflicting corrections."""
     return quality.duplicate_readings(Dataset(spark, data_dir).readings)

@@ -12,6 +12,8 @@ from dryspell.sources.folders import stage
 # What some loggers write for a missing value.
 SENTINEL = -9999
 
+STUCK_AFTER_HOURS = 3
+
 PROFILE_PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 PROFILE_ACCURACY = 5000
 
@@ -70,6 +72,26 @@ def sensor_completeness(log: DataFrame) -> DataFrame:
     )
 
 
+def stuck_sensors(readings: Series, min_hours: int = STUCK_AFTER_HOURS) -> DataFrame:
+    """Runs of successive readings in which temperature or humidity keeps one value for `min_hours` or more.
+
+    A failed sensor resets the index, which is easy to see. A frozen one keeps feeding it a plausible value.
+    """
+    sensors = "stack(2, 'temp_max', double(temp_max), 'humidity', double(humidity)) AS (field_name, value)"
+    values = (
+        readings.with_rows(readings.rows.selectExpr(*readings.slice_key, "observed_at", sensors))
+        .regroup(["station_id", "field_name"], ["observed_at"])
+        .shift({"before": ("value", -1), "after": ("value", 1)})
+    )
+    runs = values.where("value IN (before, after)").runs(
+        starts="NOT value <=> before",
+        ends="NOT value <=> after",
+        totals={"ended_at": ("max", "observed_at"), "readings": ("sum", "1L"), "stuck_value": ("max", "value")},
+    )
+    lasting = runs.where(f"unix_micros(ended_at) - unix_micros(run_start) >= {min_hours * _HOUR}")
+    return lasting.withColumnRenamed("run_start", "started_at")
+
+
 def duplicate_readings(log: DataFrame) -> DataFrame:
     """Station-times that are stored more than once, and the measures in which their copies disagree.
 

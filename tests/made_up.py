@@ -133,6 +133,8 @@ def _stored_readings(chance: random.Random) -> list[dict]:
     keys += [(5, START + 9 * HOUR + timedelta(microseconds=7 * tick)) for tick in range(120)]
     keys += [(11, datetime(1969, 12, 31, 22, 30, 0, 5, UTC) + step * 1.5 * HOUR) for step in range(4)]
     rows = [{"station_id": station_id, "observed_at": at, **_any_weather(chance)} for station_id, at in keys]
+    frozen = {"humidity": 44}
+    rows = [row | frozen if START + 20 * HOUR <= row["observed_at"] <= START + 32 * HOUR else row for row in rows]
     rows += chance.sample(rows, 15) + [row | _any_weather(chance) for row in chance.sample(rows, 25)]
     chance.shuffle(rows)
     return [row | {"reading_id": 3 * number} for number, row in enumerate(rows)]

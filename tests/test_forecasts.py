@@ -1,6 +1,7 @@
 """Queries that apply a stored model, against the same work done one row at a time."""
 
 import json
+import math
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -161,6 +162,46 @@ def test_alert_backtest(result, folder):
     assert_same_rows(result, expected)
 
 
+@runs(models.onset_warnings, *BOTH)
+def test_an_onset_is_warned_of_by_the_forecast_made_that_far_before_it(result, folder):
+    vectors = {FACT_KEY(row): row for row in scored(stated("fact_features", folder), folder)}
+    facts = [fact | vectors[FACT_KEY(fact)] for fact in sorted(stated("described_facts", folder), key=FACT_KEY)]
+    said = defaultdict(list)
+    for series in grouped(facts, itemgetter("station_code")).values():
+        for at, fact in enumerate(series):
+            if at and fact["risk"] in HIGH and series[at - 1]["risk"] not in HIGH:
+                for back in HORIZONS:
+                    said[fact["region"], back].append(series[at - back][f"risk_{back}h"] if at >= back else None)
+    expected = []
+    for (region, horizon), classes in said.items():
+        made, warned = len(classes) - classes.count(None), sum(name in HIGH for name in classes)
+        counts = {"onsets": len(classes), "forecastable": made, "warned": warned, "warned_share": share(warned, made)}
+        expected.append({"region": region, "horizon": horizon} | counts)
+    assert_same_rows(result, expected)
+
+
+@runs(models.forecast_calibration, *BOTH)
+def test_calibration(result, folder):
+    newest, bands = networks(folder)[-1], defaultdict(list)
+    for example in scored_examples(folder):
+        for horizon, head in zip(HORIZONS, newest.logits(example)):
+            odds = {name: math.exp(logit - head.max()) for name, logit in zip(CLASSES, head)}
+            chance = sum(odds[name] for name in HIGH) / sum(odds.values())
+            bands[horizon, min(int(chance * 10), 9)].append((chance, example[f"risk_t{horizon}h"] in HIGH))
+    expected = [
+        {
+            "horizon": horizon,
+            "band": band,
+            "examples": len(cases),
+            "mean_probability": fmean(chance for chance, _ in cases),
+            "observed_share": fmean(happened for _, happened in cases),
+            "brier_score": fmean((chance - happened) ** 2 for chance, happened in cases),
+        }
+        for (horizon, band), cases in bands.items()
+    ]
+    assert_same_rows(result, expected)
+
+
 @runs(models.compare_model_versions, *BOTH)
 def test_every_version_is_judged_with_its_own_scaler(result, folder):
     examples, expected = scored_examples(folder), []
