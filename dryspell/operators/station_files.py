@@ -43,8 +43,8 @@ def _castable_cells(line: str) -> str:
     Nearly all lines hold nothing but plain numbers after the date and hour, and need no work cell by cell.
     """
     measure = f"coalesce({numbers.castable_sql(_cleaned('value'))}, '?')"
-    cell = f"IF(position < {len(TIME_FIELDS)} OR value = '', replace(value, ',', '.'), {measure})"
-    one_by_one = f"transform({text.cells_sql(line)}, (value, position) -> {cell})"
+    cell = f"IF(place < {len(TIME_FIELDS)} OR value = '', replace(value, ',', '.'), {measure})"
+    one_by_one = f"transform({text.cells_sql(line)}, (value, place) -> {cell})"
     return f"IF({line} RLIKE r'{_PLAIN_LINE}', split(replace({line}, ',', '.'), ';'), {one_by_one})"
 
 

@@ -16,8 +16,11 @@ from dryspell.sources.tables import Table
 from dryspell.sources.topics import Topic
 
 
-def publish_requests(requests: DataFrame, topic: Topic, rejected: Table) -> None:
-    """Publish each valid request as a JSON message keyed by station code; keep the others with their faults."""
+def publish_requests(requests: DataFrame, topic: Topic, rejected: Table, batch: int | None = None) -> None:
+    """Publish each valid request as a JSON message keyed by station code; keep the others with their faults.
+
+    Without a `batch` number, running this again publishes the readings again, which consumers tolerate.
+    """
     judged = messages.validate_requests(spread(requests, "request_id"))
     body = F.when(F.col("is_valid"), messages.reading_message()).otherwise(F.col("payload"))
     judged = stage(judged.withColumn("payload", body).select(*requests.columns, *messages.VERDICT, "station_code"))
@@ -26,8 +29,8 @@ def publish_requests(requests: DataFrame, topic: Topic, rejected: Table) -> None
     )
     run_together(
         requests.sparkSession,
-        lambda: topic.publish(outgoing),
-        lambda: rejected.append(judged.where("NOT is_valid").drop("is_valid", "station_code")),
+        lambda: topic.publish(outgoing, batch),
+        lambda: rejected.append(judged.where("NOT is_valid").drop("is_valid", "station_code"), batch),
     )
 
 

@@ -4,4 +4,23 @@ The inputs are never changed. A query that writes does so in a new folder under
 and returns rows read back from there. Where SQL can state a query's result, `sql/` holds it.
 """
 
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
 AREAS = ("files", "layers", "merges", "fire_index", "features", "models", "requests", "dashboards", "audits", "streams")
+
+
+def named_queries() -> dict[str, Query]:
+    """The public functions of all areas."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,6 +8,7 @@ one writer at a time.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,6 +24,26 @@ COMPACT_AFTER_WRITES = 32
 COMPACT_AT_SHARE = 0.1
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """Snapshots get one folder per value of `partition_by`.
+
+    With `gather_by`, rows that agree in that SQL expression share files, sorted by `sort_by`. Spark splits
+    a large group over as many files as its size calls for.
+    """
+
+    partition_by: Sequence[str] = ()
+    gather_by: str | None = None
+    sort_by: Sequence[str] = ()
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        if not self.gather_by:
+            return rows
+        groups = [*self.partition_by, "_group"]
+        gathered = rows.selectExpr("*", f"{self.gather_by} AS _group").hint("rebalance", *groups).drop("_group")
+        return gathered.sortWithinPartitions(*self.partition_by, *self.sort_by)
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -33,8 +54,7 @@ class _Write(NamedTuple):
 class Table:
     """A table in the folder `path`. Without a `schema`, it takes that of what is written or stored.
 
-    `key` is needed for upserts, and its columns must not be null. Snapshots get one folder per value of
-    `partition_by`. With `sort_by`, a folder's rows are gathered into files of even size and sorted.
+    `key` is needed for upserts, and its columns must not be null.
     """
 
     def __init__(
@@ -43,15 +63,13 @@ class Table:
         path: str,
         schema: str | None = None,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
+        files: FileLayout = FileLayout(),
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._schema: StructType | str | None = schema
-        self._partition_by = list(partition_by)
-        self._sort_by = list(sort_by)
+        self._files = files
 
     def read(self) -> DataFrame:
         """The table as it is now. A table with a declared schema is empty until it is first written."""
@@ -126,13 +144,11 @@ class Table:
         path = f"{self.path}/{number:010d}-{kind}" + ("" if batch is None else f"-{batch}")
         schema = self._resolve_schema(writes)
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
-        partition_by = self._partition_by if kind == "snapshot" else []
-        if kind == "snapshot" and self._sort_by:
-            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *self._sort_by)
         if kind == "upsert":
             rows = rows.selectExpr("*", f"{number}L AS _write")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=partition_by)
+        files = self._files if kind == "snapshot" else FileLayout()
+        writer = files.arrange(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, partitionBy=list(files.partition_by))
         return self._scan([path])
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:

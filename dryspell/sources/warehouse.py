@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from dryspell import schemas
 from dryspell.functions import instants
 from dryspell.session import configure
-from dryspell.sources.tables import Table
+from dryspell.sources.tables import FileLayout, Table
 
-# The live flow notes which fact each forecast was made from.
-CURRENT_FORECASTS = schemas.layout(schemas.FORECASTS, *schemas.READING_KEY)
+# These two tables outlive a rebuild, which hands out station ids anew, so they name stations by their fields.
+# The live flow notes the code and instant of the fact that each forecast was made from.
+FORECAST_SOURCE = ("station_code", "observed_at")
+CURRENT_FORECASTS = schemas.layout(schemas.FORECASTS, *FORECAST_SOURCE)
+ALERT_KEY = (*schemas.STATION, "observed_at")
 ALERTS = schemas.layout(
-    *schemas.READING_KEY,
-    "state",
-    "station_name",
+    *ALERT_KEY,
     "nesterov",
     *schemas.FORECAST_RISKS,
     "recipient string",
@@ -31,6 +32,11 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("obs_month", instants.utc_month())
 
 
+def by_month(*sort_by: str) -> FileLayout:
+    """One folder per month. Rows are gathered by week, which shares out a busy month and narrows lookups by time."""
+    return FileLayout(["obs_month"], gather_by=f"unix_seconds(observed_at) DIV {7 * 86400}", sort_by=sort_by)
+
+
 class Warehouse:
     """Bronze (as delivered), silver (checked and normalised) and gold (a star with the fire index)."""
 
@@ -52,11 +58,10 @@ class Warehouse:
         self.instant_facts = self._monthly_table("fact_instant_fire_weather", INSTANT_FACTS)
 
         self.forecasts = self._table("station_forecasts", CURRENT_FORECASTS, *schemas.FORECAST_KEY)
-        self.alerts = self._table("alert_outbox", ALERTS, *schemas.READING_KEY)
+        self.alerts = self._table("alert_outbox", ALERTS, *ALERT_KEY)
 
     def _table(self, name: str, schema: str | None, *key: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _monthly_table(self, name: str, schema: str) -> Table:
-        key = schemas.READING_KEY
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, partition_by=["obs_month"], sort_by=key)
+        return Table(self.spark, f"{self.folder}/{name}", schema, schemas.READING_KEY, by_month(*schemas.READING_KEY))

@@ -51,11 +51,11 @@ class RolloverScorer(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         versions = self.versions()
-        terms = _terms_of_office(versions, batch)
+        takeovers = _takeover_times(versions, batch)
         vectors = messages.parse_features(spread(batch, "msg_offset")).where("scored")
-        vectors = vectors.withColumn("model_version", _version_in_force(terms))
+        vectors = vectors.withColumn("model_version", _version_in_force(takeovers))
 
-        in_force = versions.where(F.col("model_version").isin(list(terms)))
+        in_force = versions.where(F.col("model_version").isin(list(takeovers)))
         groups = list(registry.model_groups(in_force)) or [[]]
         passes = []
         for number, models in enumerate(groups):
@@ -65,7 +65,7 @@ class RolloverScorer(StreamJob):
         self.predictions.append(reduce(DataFrame.union, passes), batch_id)
 
 
-def _terms_of_office(versions: DataFrame, batch: DataFrame) -> dict[int, int]:
+def _takeover_times(versions: DataFrame, batch: DataFrame) -> dict[int, int]:
     """The versions in force at some time during the batch, and when each took over, in microseconds."""
     first, last = batch.selectExpr("min(unix_micros(arrived_at))", "max(unix_micros(arrived_at))").first()
     if first is None:
@@ -75,6 +75,6 @@ def _terms_of_office(versions: DataFrame, batch: DataFrame) -> dict[int, int]:
     return dict(known.where(F.coalesce(F.col("model_version") >= at_start, F.lit(True))).collect())
 
 
-def _version_in_force(terms: dict[int, int]) -> Column:
-    candidates = (f"IF(unix_micros(arrived_at) >= {since}, {version}L, NULL)" for version, since in terms.items())
+def _version_in_force(takeovers: dict[int, int]) -> Column:
+    candidates = (f"IF(unix_micros(arrived_at) >= {since}, {version}L, NULL)" for version, since in takeovers.items())
     return F.expr(f"array_max(array({', '.join(['bigint(NULL)', *candidates])}))")

@@ -5,17 +5,16 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from dryspell.operators.series import MIN_SLICE_ROWS_SETTING
+from dryspell.queries import Query
 from dryspell.session import build_session
 from dryspell.sources.dataset import DELIVERIES_SETTING
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.support")
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 # The made-up network is run the hard way: series are cut, and streams stop and restart twice.
 DATASET_SETTINGS = {"made_up": {MIN_SLICE_ROWS_SETTING: "20", DELIVERIES_SETTING: "3"}}
 

@@ -9,6 +9,7 @@ from operator import itemgetter
 from statistics import fmean, harmonic_mean
 
 from dryspell.queries import models, requests, streams
+from dryspell.schemas import STATION
 from tests import by_hand
 from tests.by_hand import CLASSES, FEATURES, HIGH, HORIZONS, Network
 from tests.support import assert_same_rows, input_rows, runs, stated_in_sql
@@ -68,11 +69,12 @@ def test_the_live_flow_ends_with_each_keys_newest_forecast(result, folder):
 @runs(streams.stream_warehouse_alert_history, "made_up")
 def test_the_alert_history_shows_each_alert_once_with_its_final_forecast(result, folder):
     final = {FACT_KEY(fact): fact for fact in scored(stated("features_after_messages", folder), folder)}
-    received = set(map(FACT_KEY, stated("keyed_messages", folder)))
+    reading = itemgetter(*STATION, "observed_at")
+    received = {reading(message): FACT_KEY(message) for message in stated("keyed_messages", folder)}
     alerts = result.to_pylist()
-    assert 0 < len(alerts) == len(set(map(FACT_KEY, alerts)) & received)
+    assert 0 < len(alerts) == len(set(map(reading, alerts)))
     for alert in alerts:
-        fact = final[FACT_KEY(alert)]
+        fact = final[received[reading(alert)]]
         assert alert["risk_1h"] in HIGH
         assert (float(alert["final_nesterov"]), alert["final_risk_1h"]) == (fact["nesterov"], fact["risk_1h"])
         assert alert["still_warranted"] == (fact["risk_1h"] in HIGH)

@@ -20,7 +20,8 @@ SOUND = made_up.payload(READING)
 NUMBERS = """0 -0.0 1.005 1.00499999999999999999 -1.005 999.994 999.995 -999.995 1e2 1E+2 25e-1 1e999 0e99 92.0 61.5
     92.00000000000000000001 2147483647 2147483648 -2147483648 1e-25 01 1. .5 +1 0x10 NaN Infinity -Infinity 1d
     true null [] [1,] {} {"a":1,"a":2} '1' ١٢""".split()
-TEXTS = r'''"" "null" "é" "\u00e9" "\ud83d\udd25\ud83d\udd25" "ABC" "\"" "\x" "\u12" 12 1e999 false ["DF"] {"UF":"DF"}'''.split()
+TEXTS = r'''"" "null" "é" "\u00e9" "\ud83d\udd25\ud83d\udd25" "ABC" "\"" "\x" "\u12"
+    12 1e999 false ["DF"] {"UF":"DF"}'''.split()
 DATES = ["1/1/68", "1/1/69", "29/2/00", "29/02/1900", "2024/2/30", "0000/1/1", "1/1/0001"]
 DATES += ["1/1/024", "1/1/24 ", "١/1/24"]
 HOURS = ["0000", "2359 UTC", " 1200  UTC", "12 UTC00", "2400", "1260", "900 UTC"]
