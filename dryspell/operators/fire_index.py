@@ -33,9 +33,13 @@ def published(index: str = "index_state") -> dict[str, Column]:
     return {"nesterov": nesterov.rounded(index), "risk": risk.classify(index)}
 
 
-def with_index(readings: Series, seed: str = "0D") -> Series:
-    """Add `index_state`, `nesterov` and `risk` along each series. Unusable input resets the index to 0."""
-    return accumulate(readings, index_recurrence(seed=seed)).with_columns(published())
+def with_index(readings: Series, seed: str = "0D", measures: Sequence[str] = FACT_MEASURES) -> Series:
+    """Add `index_state`, `nesterov` and `risk` along each series. Unusable input resets the index to 0.
+
+    Of the fire-weather measures, only `measures` are kept.
+    """
+    unwanted = [name for name in FACT_MEASURES if name not in measures]
+    return accumulate(readings, index_recurrence(seed=seed), drop=unwanted).with_columns(published())
 
 
 def of_known_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -54,16 +58,16 @@ def current_readings(log: DataFrame, stations: DataFrame, measures: Sequence[str
     return known.keep_latest(["reading_id"]).select(*measures)
 
 
-def facts_by_station(log: DataFrame, stations: DataFrame) -> Series:
+def facts_by_station(log: DataFrame, stations: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> Series:
     """The facts of a log of readings, as one series per station id."""
-    return with_index(current_readings(log, stations))
+    return with_index(current_readings(log, stations), measures=measures)
 
 
-def facts_by_code(log: DataFrame, stations: DataFrame) -> Series:
+def facts_by_code(log: DataFrame, stations: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> Series:
     """The facts of a log of readings, as one series per station code. Each id keeps its own index."""
     by_code = by_station_code(log, stations)
     by_id = by_code.regroup(["station_id"], ["observed_at"])
-    facts = with_index(by_id.keep_latest(["reading_id"]).select("station_code", *FACT_MEASURES))
+    facts = with_index(by_id.keep_latest(["reading_id"]).select("station_code", *FACT_MEASURES), measures=measures)
     return facts.regroup(by_code.key, by_code.order)
 
 

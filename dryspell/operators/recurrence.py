@@ -38,8 +38,11 @@ class Recurrence:
     bounds: Bounds | None = None
 
 
-def accumulate(series: Series, *recurrences: Recurrence) -> Series:
-    """Add one column per recurrence, with its value after each row."""
+def accumulate(series: Series, *recurrences: Recurrence, drop: Sequence[str] = ()) -> Series:
+    """Add one column per recurrence, with its value after each row.
+
+    Spark cannot prune columns across the scan, so `drop` names those that only the steps need.
+    """
     bounds = {recurrence.name: recurrence.bounds or _UNBOUNDED for recurrence in recurrences}
     steps = series.with_columns(
         {
@@ -53,10 +56,10 @@ def accumulate(series: Series, *recurrences: Recurrence) -> Series:
         seeds = {f"_seed_{name}": F.coalesce(name, f"_seed_{name}") for name in bounds}
         steps = steps.with_rows(rows.withColumns(seeds).drop(*bounds))
 
-    kept = series.rows.schema
+    kept = series.rows.drop(*drop).schema
     schema = StructType([*kept, *(StructField(name, DoubleType()) for name in bounds)])
     scan = partial(_scan, slice_key=series.slice_key, kept=kept.names, bounds=bounds)
-    return series.with_rows(steps.sorted_slices().mapInArrow(scan, schema))
+    return series.with_rows(steps.sorted_slices().drop(*drop).mapInArrow(scan, schema))
 
 
 def _slice_seeds(steps: Series, bounds: dict[str, Bounds]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions import instants, numbers, text
-from dryspell.operators.keyed import computed_once, spread
+from dryspell.operators.keyed import computed_once
 from dryspell.schemas import (
     FILE_ORIGIN,
     MAX_STATE_LENGTH,
@@ -25,9 +25,7 @@ from dryspell.session import shuffle_width
 LINE_FIELDS = TIME_FIELDS + MEASURE_FIELDS
 HEADER_LINES = len(STATION_FIELDS) + 1
 
-# Files above this size are dealt out over the cluster in blocks of lines before their cells are parsed.
-LARGE_FILE_BYTES = 2 * 2**20
-BLOCK_LINES = 1024
+BLOCK_LINES = 512
 
 _FILE = ("file_path", "modified_at", "size_bytes", "is_csv")
 _PLAIN_LINE = r'^[^;"]*+;[^;"]*+;[,-.0-9;]*+\z'
@@ -67,6 +65,16 @@ def _blocks(objects: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_out(blocks: DataFrame) -> DataFrame:
+    """Share the blocks evenly between tasks, which costs little next to parsing them.
+
+    One huge file then keeps the whole cluster busy, and countless small ones don't become small tables.
+    """
+    spark = blocks.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, min(blocks.rdd.getNumPartitions(), shuffle_width(spark)))
+    return blocks.repartition(tasks, "file_path", "first_line")
+
+
 def _with_station(blocks: DataFrame) -> DataFrame:
     """Read the station fields from the preamble, and say whether it `has_preamble` that is sound."""
 
@@ -83,21 +91,18 @@ def _with_station(blocks: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(objects: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def parse_lines(objects: DataFrame) -> DataFrame:
     """One typed row per line after the header, and one with a null `line_no` per object without such lines.
 
     `objects` has `file_path`, `modified_at`, `size_bytes` and `file_bytes`. `is_reading` marks lines with
     enough cells, and `has_bad_cell` those of them where a measure is neither empty nor a fitting number.
     """
-    small = _blocks(spread(objects.where(f"size_bytes <= {large_file_bytes}"), "file_path"))
-    large = _blocks(objects.where(f"size_bytes > {large_file_bytes}"))
-    blocks = small.unionByName(large.repartition(shuffle_width(objects.sparkSession), "file_path", "first_line"))
     cells = {field: f"nullif(get(cells, {position}), '')" for position, field in enumerate(LINE_FIELDS)}
     times = [f"{text.strip_sql(cells[field])} AS {field.name}" for field in TIME_FIELDS]
     measures = [f"try_cast({cells[field]} AS {field.type}) AS {field.name}" for field in MEASURE_FIELDS]
     any_bad = " OR ".join(f"({field.name} IS NULL AND {cells[field]} IS NOT NULL)" for field in MEASURE_FIELDS)
     return (
-        _with_station(blocks)
+        _with_station(_dealt_out(_blocks(objects)))
         .selectExpr(*_FILE, *STATION, "has_preamble", "first_line", "posexplode_outer(block) AS (position, line)")
         .transform(computed_once, {"cells": F.expr(_castable_cells("line"))})
         .selectExpr(

@@ -11,7 +11,7 @@ from dryspell.sources.dataset import Dataset
 def station_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station code, the readings in each risk class and the peak index."""
     data = Dataset(spark, data_dir)
-    return danger.station_risk_summary(workspace.facts(data), data.stations)
+    return danger.station_risk_summary(workspace.facts(data, measures=()), data.stations)
 
 
 def latest_fact_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,38 +23,38 @@ def latest_fact_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each state's daily fire danger, with every station counting once."""
     data = Dataset(spark, data_dir)
-    summary = danger.state_daily_risk(workspace.facts(data), data.stations)
+    summary = danger.state_daily_risk(workspace.facts(data, measures=()), data.stations)
     return workspace.new_table(spark, "state_daily_risk").replace(summary)
 
 
 def region_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire danger by region, state and month, with subtotals and a grand total."""
     data = Dataset(spark, data_dir)
-    return danger.region_month_rollup(workspace.facts(data), data.stations)
+    return danger.region_month_rollup(workspace.facts(data, measures=("temp_max", "humidity")), data.stations)
 
 
 def top_danger_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most endangered stations of each state and month."""
     data = Dataset(spark, data_dir)
-    return danger.top_danger_stations(workspace.facts(data), data.stations)
+    return danger.top_danger_stations(workspace.facts(data, measures=()), data.stations)
 
 
 def diurnal_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How weather and fire danger vary with the hour of day in each region."""
     data = Dataset(spark, data_dir)
-    return danger.diurnal_profile(workspace.facts(data), data.stations)
+    return danger.diurnal_profile(workspace.facts(data, measures=("temp_max", "humidity")), data.stations)
 
 
 def index_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of the index per state and month, to hold against the fixed class bounds."""
     data = Dataset(spark, data_dir)
-    return danger.index_quantiles(workspace.facts(data), data.stations)
+    return danger.index_quantiles(workspace.facts(data, measures=()), data.stations)
 
 
 def danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's contiguous zones of extreme fire danger."""
     data = Dataset(spark, data_dir)
-    return maps.danger_zones(workspace.facts(data), data.stations)
+    return maps.danger_zones(workspace.facts(data, measures=()), data.stations)
 
 
 def forecast_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact's class 1, 6 and 12 readings ahead, as names and as model codes."""
-    rows = features.with_labels(features.with_targets(workspace.facts_by_code(Dataset(spark, data_dir))))
+    facts = workspace.facts_by_code(Dataset(spark, data_dir), measures=())
+    rows = features.with_labels(features.with_targets(facts))
     return rows.selectExpr(*_FACT, "risk", *TARGET_RISKS, *features.LABELS)
 
 

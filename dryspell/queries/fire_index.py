@@ -44,7 +44,7 @@ def daily_nesterov(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def danger_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken spells of high danger, with their peak and how they ended."""
-    return index_dynamics.danger_episodes(workspace.facts_by_station(Dataset(spark, data_dir)))
+    return index_dynamics.danger_episodes(workspace.facts_by_station(Dataset(spark, data_dir), measures=()))
 
 
 def index_reset_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +54,5 @@ def index_reset_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds of moving from one class to another within each forecast horizon."""
-    return index_dynamics.risk_transitions(features.with_targets(workspace.facts_by_code(Dataset(spark, data_dir))))
+    facts = workspace.facts_by_code(Dataset(spark, data_dir), measures=())
+    return index_dynamics.risk_transitions(features.with_targets(facts))

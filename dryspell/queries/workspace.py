@@ -1,5 +1,7 @@
 """Where queries write, and the inputs that several of them share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.forecasting import registry
@@ -61,16 +63,16 @@ def written_facts_with_stations(warehouse: Warehouse) -> DataFrame:
     return facts.selectExpr(*STATION, "observed_at", *FACT_VALUES)
 
 
-def facts_by_station(data: Dataset) -> Series:
-    return fire_index.facts_by_station(data.readings, data.stations)
+def facts_by_station(data: Dataset, measures: Sequence[str] = FACT_MEASURES) -> Series:
+    return fire_index.facts_by_station(data.readings, data.stations, measures)
 
 
-def facts_by_code(data: Dataset) -> Series:
-    return fire_index.facts_by_code(data.readings, data.stations)
+def facts_by_code(data: Dataset, measures: Sequence[str] = FACT_MEASURES) -> Series:
+    return fire_index.facts_by_code(data.readings, data.stations, measures)
 
 
-def facts(data: Dataset) -> DataFrame:
-    return facts_by_station(data).to_frame()
+def facts(data: Dataset, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
+    return facts_by_station(data, measures).to_frame()
 
 
 def examples(data: Dataset) -> DataFrame:

@@ -67,7 +67,7 @@ def test_a_large_file_is_parsed_by_several_tasks_and_still_loads_whole_or_not_at
         "sound.csv": made_up.station_file(PLACE, lines),
         "spoilt.csv": made_up.station_file(PLACE, [*lines, LINE.replace(";30;", ";hot;")]),
     }
-    parsed = station_files.parse_lines(objects(spark, contents), large_file_bytes=10_000)
+    parsed = station_files.parse_lines(objects(spark, contents))
     assert parsed.where("file_path = 'sound.csv'").select(F.spark_partition_id()).distinct().count() > 2
     loaded = station_files.loaded_readings(parsed, station_files.load_report(parsed))
     expected = [{"file_path": "sound.csv", "line_no": 10 + number} for number in range(len(lines))]
