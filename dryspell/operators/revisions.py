@@ -9,8 +9,13 @@ from dryspell.operators.keyed import latest, lookup
 from dryspell.operators.recurrence import accumulate
 from dryspell.operators.series import Series
 from dryspell.schemas import FACT_MEASURES, READING_KEY
+from dryspell.session import estimated_bytes
 from dryspell.sources.folders import stage
 
+# A fact table up to this size is read whole, which is quicker than working out what to skip.
+FULL_SCAN_SETTING = "spark.dryspell.fullScanBytes"
+DEFAULT_FULL_SCAN_BYTES = 32 * 2**20
+
 # The recent part of the fact table starts this long before all but the latest few stations of a batch.
 LOOKBACK_MICROS = 24 * instants.HOUR_MICROS
 STRAGGLER_SHARE = 0.05
@@ -26,34 +31,42 @@ def facts_since(facts: DataFrame, starts: DataFrame, depth: int, series: str = "
 
     `starts` has one row per station, whose columns the result keeps. Where several stations form one
     `series`, they share their `since`, and the series as a whole gets at least `depth` earlier facts.
+    """
+    full_scan_bytes = int(facts.sparkSession.conf.get(FULL_SCAN_SETTING, str(DEFAULT_FULL_SCAN_BYTES)))
+    if estimated_bytes(facts) <= full_scan_bytes:
+        found = lookup(facts, starts, ["station_id"])
+    else:
+        found = _pruned_scan(facts, stage(starts), depth, series)
+    if not depth:
+        return found.where("observed_at >= since")
+    # Each later fact is a group of its own. The negated id keeps Spark from reusing the join's partitioning,
+    # so that it always thins out a station's long past before the shuffle.
+    return latest(found, ["-station_id", "IF(observed_at >= since, observed_at, NULL)"], ["observed_at"], depth)
+
+
+def _pruned_scan(facts: DataFrame, starts: DataFrame, depth: int, series: str) -> DataFrame:
+    """Enough of the join of `facts` and `starts` to hold what `facts_since` is asked for.
 
     Most stations of a batch are on time and are served from the recent end of the table, which partition
     pruning and file statistics make cheap. Only the others, late or long silent, are sought further back.
     """
-    starts = stage(starts)
     usual = starts.agg(F.percentile_approx(F.unix_micros("since"), STRAGGLER_SHARE)).first()[0] or 0
     edge = f"timestamp_micros({usual - LOOKBACK_MICROS})"
     month, edge_month = F.col("obs_month"), instants.utc_month(edge)
+    recent = facts.where(f"observed_at >= {edge}").where(month >= edge_month).join(starts, "station_id")
+    older = facts.where(f"observed_at < {edge}").where(month <= edge_month)
 
-    found = facts.where(f"observed_at >= {edge}").where(month >= edge_month).join(starts, "station_id")
     if depth:
-        served = found.where("observed_at < since").groupBy(series).count().where(f"count >= {depth}")
+        served = recent.where("observed_at < since").groupBy(series).count().where(f"count >= {depth}")
         others = starts.join(served, series, "left_anti")
     else:
         others = starts.where(f"since < {edge}")
-
     ids = [str(row.station_id) for row in others.select("station_id").take(MAX_PUSHED_IDS + 1)]
-    older = facts.where(f"observed_at < {edge}").where(month <= edge_month)
+    if not ids:
+        return recent
     if len(ids) > MAX_PUSHED_IDS:
-        found = found.unionByName(older.join(stage(others), "station_id"))
-    elif ids:
-        found = found.unionByName(older.where(f"station_id IN ({', '.join(ids)})").join(starts, "station_id"))
-
-    if not depth:
-        return found.where("observed_at >= since")
-    # Each later fact is a group of its own. The negated id keeps Spark from reusing the join's partitioning,
-    # so that it always thins out a station's long past before the shuffle.
-    return latest(found, ["-station_id", "IF(observed_at >= since, observed_at, NULL)"], ["observed_at"], depth)
+        return recent.unionByName(older.join(stage(others), "station_id"))
+    return recent.unionByName(older.where(f"station_id IN ({', '.join(ids)})").join(starts, "station_id"))
 
 
 def _stored_context(facts: DataFrame, readings: DataFrame) -> DataFrame:

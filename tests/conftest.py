@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from dryspell.operators.revisions import FULL_SCAN_SETTING
 from dryspell.operators.series import MIN_SLICE_ROWS_SETTING
 from dryspell.queries import Query
 from dryspell.session import build_session
@@ -15,8 +16,8 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.support")
 
-# The made-up network is run the hard way: series are cut, and streams stop and restart twice.
-DATASET_SETTINGS = {"made_up": {MIN_SLICE_ROWS_SETTING: "20", DELIVERIES_SETTING: "3"}}
+# The made-up network is run as if it were huge: series are cut, scans are pruned, and streams restart twice.
+DATASET_SETTINGS = {"made_up": {MIN_SLICE_ROWS_SETTING: "20", FULL_SCAN_SETTING: "0", DELIVERIES_SETTING: "3"}}
 
 
 @pytest.fixture(scope="session")
@@ -50,9 +51,9 @@ def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> di
     }
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session", autouse=True)
 def results(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]) -> Iterator[dict]:
-    """Runs the queries of a module's selected tests side by side, since small Spark jobs mostly wait."""
+    """Runs the queries of the selected tests in the background, since small Spark jobs mostly wait."""
 
     def run(query: Query, dataset: str) -> pa.Table:
         session = spark.newSession()
@@ -60,9 +61,9 @@ def results(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[s
             session.conf.set(name, value)
         return query(session, folders[dataset]).toArrow()
 
-    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
     cases = dict.fromkeys((test.callspec.params["query"], test.callspec.params["dataset"]) for test in tests)
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=3)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -73,6 +73,7 @@ def test_the_alert_history_shows_each_alert_once_with_its_final_forecast(result,
     received = {reading(message): FACT_KEY(message) for message in stated("keyed_messages", folder)}
     alerts = result.to_pylist()
     assert 0 < len(alerts) == len(set(map(reading, alerts)))
+    assert result["final_nesterov"].type == result["nesterov"].type
     for alert in alerts:
         fact = final[received[reading(alert)]]
         assert alert["risk_1h"] in HIGH

@@ -6,7 +6,7 @@ import pytest
 
 from dryspell.forecasting.registry import ModelRegistry
 from dryspell.forecasting.training import TrainingSettings
-from dryspell.plans import bronze, exports, gold, merges, refresh
+from dryspell.plans import exports, gold, merges, refresh
 from dryspell.plans.silver import ConstraintViolation
 from dryspell.queries import workspace
 from dryspell.sources import bucket
@@ -30,7 +30,7 @@ def data(spark, folders) -> Dataset:
 
 
 @pytest.fixture
-def with_stops(monkeypatch) -> Callable[[Callable[[], object]], None]:
+def with_stops(spark, monkeypatch) -> Callable[[Callable[[], object]], None]:
     """Runs some work again and again, stopping it right after its first write to each table."""
 
     def run(work: Callable[[], object]) -> None:
@@ -38,7 +38,7 @@ def with_stops(monkeypatch) -> Callable[[Callable[[], object]], None]:
 
         def write_and_stop(table: Table, *arguments):
             written = write(table, *arguments)
-            if table.path not in stopped_at:
+            if table.spark is spark and table.path not in stopped_at:
                 stopped_at.add(table.path)
                 raise Stopped("stopped on purpose")
             return written
@@ -184,7 +184,7 @@ def test_a_second_export_doubles_nothing_and_keeps_types_and_accents(spark, data
     assert_same_rows(database.read(spark, "dim_station", "station_id"), warehouse.dim_station.read())
 
 
-def test_the_batch_flow_stops_at_a_failed_stage_and_is_taken_up_there(spark, data, tmp_path, monkeypatch):
+def test_the_batch_flow_stops_at_a_failed_stage_and_is_taken_up_there(spark, data, tmp_path):
     paths = (workspace.restored_bucket(data), f"{tmp_path}/warehouse", f"{tmp_path}/models")
     warehouse, models = Warehouse(spark, paths[1]), ModelRegistry(spark, paths[2])
 
@@ -197,16 +197,15 @@ def test_the_batch_flow_stops_at_a_failed_stage_and_is_taken_up_there(spark, dat
     assert not warehouse.quarantine.read().isEmpty()
     assert warehouse.readings.read().isEmpty() and warehouse.facts.read().isEmpty() and models.versions.read().isEmpty()
 
-    with monkeypatch.context() as patch:
-        patch.setattr(bronze, "load_bronze", lambda *_: pytest.fail("The finished stage ran again."))
-        run("first")
+    run("first")
+    assert warehouse.bronze.version() == 1
     assert_as_stated(workspace.written_facts_with_stations(warehouse), "batch_warehouse_refresh", data)
     assert models.newest().version == 1
 
     facts = warehouse.facts.read()
     run("second")
     assert_same_rows(warehouse.facts.read(), facts)
-    assert models.newest().version == 2
+    assert models.newest().version == warehouse.bronze.version() == 2
 
 
 def test_a_fact_without_its_time_fails_the_key_check(data):
