@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from dryspell.forecasting.network import HEADS, Model, Scaler
 from dryspell.functions import risk
+from dryspell.operators.costly import computed_once
 from dryspell.operators.features import FEATURES
-from dryspell.operators.keyed import computed_once
 from dryspell.schemas import FORECAST_RISKS, HORIZONS
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from dryspell.functions import instants
-from dryspell.operators.keyed import computed_once, lookup
+from dryspell.operators.costly import computed_once
+from dryspell.operators.keyed import lookup
 from dryspell.schemas import HUMIDITIES, REQUIRED, TIME_KEY
 
 VIOLATIONS = "violations array<struct<field_name:string,problem:string,bad_value:string>>"

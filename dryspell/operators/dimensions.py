@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions import instants
-from dryspell.operators.keyed import lookup, number_rows
+from dryspell.operators.keyed import lookup
+from dryspell.operators.ranks import number_rows
 from dryspell.schemas import STATION, TIME_KEY
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions import instants, numbers, text
+from dryspell.operators.costly import computed_once
 from dryspell.operators.features import FEATURES, has_all_features
-from dryspell.operators.keyed import computed_once
 from dryspell.schemas import (
     HUMIDITIES,
     MAX_STATE_LENGTH,

@@ -7,7 +7,7 @@ from dryspell.forecasting import scoring
 from dryspell.forecasting.network import Model
 from dryspell.functions import nesterov
 from dryspell.operators import features, messages
-from dryspell.operators.keyed import spread
+from dryspell.operators.costly import spread
 from dryspell.operators.series import Series
 from dryspell.schemas import FACT_MEASURES, FORECAST_RISKS
 from dryspell.session import run_together

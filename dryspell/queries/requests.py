@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.operators import fire_index, messages
-from dryspell.operators.keyed import spread
+from dryspell.operators.costly import spread
 from dryspell.plans import requests
 from dryspell.queries import workspace
 from dryspell.session import run_together

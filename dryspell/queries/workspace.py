@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dryspell.forecasting import registry
 from dryspell.forecasting.network import Model
 from dryspell.operators import features, fire_index, messages
-from dryspell.operators.keyed import spread
+from dryspell.operators.costly import spread
 from dryspell.operators.series import Series
 from dryspell.plans import gold, silver
 from dryspell.schemas import FACT_MEASURES, READING_KEY, STATION

@@ -17,6 +17,8 @@ SQL_SETTINGS = {
     # the next step could have reused the join's partitioning.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default timestamp type has no statistics in Parquet, so no scan could skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key twice, also inside a nested value.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM never compiles a longer method, so wide stages such as the 40 features run faster in pieces.

@@ -21,7 +21,7 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on."""
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, batch: int | str | None = None) -> None:
         """Send messages. `batch` identifies them where the topic can recognise a repeat."""
 
 
@@ -42,7 +42,7 @@ class KafkaTopic:
         )
         return from_kafka_records(records)
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, batch: int | str | None = None) -> None:
         writer = to_kafka_records(messages).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
@@ -63,7 +63,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet. Each publication appears whole, and a numbered one only once."""
+    """A topic kept as Parquet. Each publication appears whole, and a named one only once."""
 
     path: str
 
@@ -75,7 +75,7 @@ class FolderTopic:
         folders.create(spark, self.path)
         return spark.read.schema(f"{MESSAGES}, message_key string").parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, batch: int | str | None = None) -> None:
         spark, path = messages.sparkSession, f"{self.path}/delivery-{uuid.uuid4().hex if batch is None else batch}"
         if not folders.exists(spark, path):
             columns = messages.select("msg_offset", "arrived_at", "payload", "message_key")

@@ -4,7 +4,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.operators import messages
-from dryspell.operators.keyed import spread
+from dryspell.operators.costly import spread
 from dryspell.schemas import MESSAGES, layout
 from dryspell.session import run_together
 from dryspell.streaming.job import StreamJob

@@ -1,5 +1,6 @@
 """Scoring a topic of ready feature vectors."""
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from dryspell.forecasting import registry, scoring
 from dryspell.forecasting.network import Model
 from dryspell.operators import messages
-from dryspell.operators.keyed import spread
+from dryspell.operators.costly import spread
 from dryspell.schemas import FORECAST_RISKS, layout
 from dryspell.sources.topics import Topic
 from dryspell.streaming.job import StreamJob
@@ -29,7 +30,9 @@ class TopicScorer(StreamJob):
         scored = scoring.with_forecasts(messages.parse_features(spread(batch, "msg_offset")), self.model())
         fields = ("msg_offset", "station_code", "scored", *FORECAST_RISKS)
         answer = {"payload": messages.to_json_object(dict(zip(fields, fields))), "message_key": F.col("station_code")}
-        self.predictions.publish(scored.withColumns(answer), batch_id)
+        # Other jobs may publish to the same topic, and number their batches from 0 as well.
+        sender = uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex
+        self.predictions.publish(scored.withColumns(answer), f"{sender}-{batch_id}")
 
 
 def read_predictions(published: DataFrame) -> DataFrame:

@@ -33,6 +33,19 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
 
 
+def most_rows_scanned(frame: DataFrame) -> int:
+    """How many rows the largest file scan produced when `frame` was computed."""
+    frame.collect()
+    pending, counts = [frame._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            counts.append(node.metrics().apply("numOutputRows").value())
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return max(counts)
+
+
 @cache
 def stated_in_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition over a folder of input tables."""

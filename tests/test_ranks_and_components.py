@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from dryspell.operators.components import lowest_connected
-from dryspell.operators.keyed import number_rows, value_at_rank
+from dryspell.operators.ranks import number_rows, value_at_rank
 from tests.made_up import frame
 
 

@@ -134,10 +134,10 @@ def test_station_files_in_any_order(spark, data, with_stops, tmp_path):
 
 def test_a_repeated_batch_publishes_its_predictions_once(spark, data, tmp_path):
     predictions, batch = FolderTopic(f"{tmp_path}/topic"), data.table("feature_messages")
-    job = scoring.TopicScorer(spark, str(tmp_path), lambda: workspace.newest_model(data), predictions)
-    job.process(batch, 0)
-    job.process(batch, 0)
-    assert predictions.read(spark).count() == batch.count()
+    for name, copies in (("one job", 1), ("one job", 1), ("another job", 2)):
+        job = scoring.TopicScorer(spark, f"{tmp_path}/{name}", lambda: workspace.newest_model(data), predictions)
+        job.process(batch, 0)
+        assert predictions.read(spark).count() == copies * batch.count()
 
 
 def test_a_backfill(data, with_stops):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dryspell.sources import folders, tables
 from dryspell.sources.tables import Table
 from tests.made_up import frame
+from tests.support import most_rows_scanned
 
 LAYOUT = "id bigint, value string"
 
@@ -78,6 +79,18 @@ def test_many_changes_are_folded_into_a_snapshot(table, rows, monkeypatch):
     assert content(table.read()) == [(0, "4"), *((key, "new") for key in range(1, 6))]
 
 
+def test_a_lookup_of_recent_keys_skips_older_files(spark, tmp_path):
+    def instants(first: int, last: int):
+        return spark.range(first, last, 1, 4).selectExpr("timestamp_seconds(id) AS at")
+
+    table = Table(spark, str(tmp_path), "at timestamp", key=["at"])
+    table.append(instants(0, 4000))
+    table.upsert(instants(3995, 4005))
+    found = table.matching(instants(3990, 4010))
+    assert found.count() == 15
+    assert most_rows_scanned(found) <= 1000
+
+
 def test_staged_rows_live_in_the_shared_folder_until_their_scope_ends(spark, rows):
     shared = Path(urlsplit(folders.shared_folder(spark)).path)
     with folders.staging_scope(spark):
