@@ -8,6 +8,8 @@ from dryspell.forecasting.network import Model
 from dryspell.functions import nesterov
 from dryspell.operators import features, messages
 from dryspell.operators.costly import spread
+from dryspell.operators.fire_index import CODE_ORDER
+from dryspell.operators.keyed import lookup
 from dryspell.operators.series import Series
 from dryspell.schemas import FACT_MEASURES, FORECAST_RISKS
 from dryspell.session import run_together
@@ -15,6 +17,8 @@ from dryspell.sources.folders import stage
 from dryspell.sources.tables import Table
 from dryspell.sources.topics import Topic
 
+_MOMENT = ("station_code", "observed_at")
+
 
 def publish_requests(requests: DataFrame, topic: Topic, rejected: Table, batch: int | None = None) -> None:
     """Publish each valid request as a JSON message keyed by station code; keep the others with their faults.
@@ -45,24 +49,30 @@ def accept_requests(requests: DataFrame, rejected: Table) -> DataFrame:
 def answer_requests(readings: DataFrame, facts: DataFrame, model: Model) -> DataFrame:
     """Forecast each reading as if it were the next fact of its station code. Nothing is stored.
 
-    `facts` is a stored table with `station_code` and `index_state`. Requests are sorted into the series of
-    facts, ahead of any fact at their own instant, and pick up the facts before them but not each other.
+    `facts` is a stored table with `station_code` and `index_state`.
     """
-    asked_until = readings.groupBy("station_code").agg(F.max("observed_at").alias("_until"))
-    inputs = ", ".join(f"double({name}) AS {name}" for name in features.INPUTS)
-    history = (
-        facts.join(stage(asked_until), "station_code")
-        .where("observed_at < _until")
-        .selectExpr("station_code", "observed_at", "station_id", f"struct({inputs}, index_state) AS _fact")
-    )
-    asked = readings.select("request_id", "station_code", "observed_at", *FACT_MEASURES)
-    together = history.unionByName(asked, allowMissingColumns=True)
-    series = Series.of(together, ["station_code"], ["observed_at", "station_id", "request_id"])
     stepped = (
-        series.look_back("_fact", features.HISTORY, "_history")
-        .rows.where("request_id IS NOT NULL")
+        lookup(readings, _histories(readings.select(*_MOMENT).distinct(), facts), _MOMENT)
         .withColumn("_index", nesterov.step("coalesce(get(_history, 0).index_state, 0D)"))
         .withColumn("nesterov", nesterov.rounded("coalesce(_index, 0D)"))
     )
     answers = scoring.with_forecasts(features.features_from_history(stepped, "_history"), model)
     return answers.select("request_id", "station_code", "observed_at", "nesterov", *FORECAST_RISKS)
+
+
+def _histories(moments: DataFrame, facts: DataFrame) -> DataFrame:
+    """For each station code and instant, the `_history` of the last facts strictly before it.
+
+    The moments are sorted into the series of facts, where their null id puts them ahead of any fact at
+    their own instant.
+    """
+    asked_until = stage(moments.groupBy("station_code").agg(F.max("observed_at").alias("_until")))
+    inputs = ", ".join(f"double({name}) AS {name}" for name in features.INPUTS)
+    earlier = (
+        facts.join(asked_until, "station_code")
+        .where("observed_at < _until")
+        .selectExpr(*_MOMENT, "station_id", f"struct({inputs}, index_state) AS _fact")
+    )
+    series = Series.of(earlier.unionByName(moments, allowMissingColumns=True), ["station_code"], CODE_ORDER)
+    found = series.look_back("_fact", features.HISTORY, "_history").where("station_id IS NULL")
+    return found.rows.select(*_MOMENT, "_history")

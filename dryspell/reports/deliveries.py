@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.operators import constraints, station_files
-from dryspell.operators.keyed import latest
+from dryspell.operators.keyed import latest, lookup
 from dryspell.operators.series import Series
 from dryspell.schemas import FILE_PRECEDENCE, STATION
 from dryspell.sources.folders import stage
@@ -17,16 +17,19 @@ def file_catalog(lines: DataFrame) -> DataFrame:
     starts and ends counts them without pairing files.
     """
     periods = stage(station_files.file_periods(lines))
-    bounds = periods.where("first_at IS NOT NULL").selectExpr(
-        "station_code", "file_path", "stack(2, first_at, 0L, last_at, 1L) AS (at, is_end)"
+    period = ["station_code", "first_at", "last_at"]
+    bounds = (
+        periods.where("first_at IS NOT NULL")
+        .groupBy(*period)
+        .agg(F.expr("count(*) AS files"))
+        .selectExpr("*", "stack(2, first_at, false, last_at, true) AS (at, is_end)")
     )
     swept = Series.of(bounds, ["station_code"], ["at", "is_end"]).running(
-        {"started": ("sum", "1 - is_end"), "ended": ("sum", "is_end")}
+        {"started": ("sum", "IF(is_end, 0, files)"), "ended": ("sum", "IF(is_end, files, 0)")}
     )
-    overlaps = swept.rows.groupBy("file_path").agg(
-        F.expr("sum(IF(is_end = 1, started - 1, -ended)) AS overlapping_files")
-    )
-    return periods.join(overlaps, "file_path", "left").fillna(0, "overlapping_files")
+    overlaps = swept.rows.groupBy(*period).agg(F.expr("sum(IF(is_end, started - 1, -ended)) AS overlapping_files"))
+    catalog = lookup(periods, overlaps, period, "left")
+    return catalog.selectExpr(*periods.columns, "coalesce(overlapping_files, 0) AS overlapping_files")
 
 
 def reconcile_layers(bronze: DataFrame) -> DataFrame:

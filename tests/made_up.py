@@ -220,6 +220,7 @@ def _files(chance: random.Random) -> list[dict]:
         "_hidden/.also.csv": station_file(moved, lines(20, 45))[:-1],
         "../up/a:b[1]*.Csv": station_file(here, untidy, founded="2000/5/7"),
         "/rooted//twice.csv": station_file(here, lines(74, 3), station_name='"A; ""B"""', founded="soon"),
+        "2024/a copy.csv": station_file(here, lines(0, 60)),
         "bad cells.csv": station_file(here, lines(0, 2) + broken),
         "bad latitude.csv": station_file(here, lines(0, 2) + broken, latitude="n/a"),
         "long state.csv": station_file(here, lines(0, 2), state="DFX"),
