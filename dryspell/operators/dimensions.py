@@ -12,6 +12,7 @@ from dryspell.functions import instants
 from dryspell.operators.keyed import lookup
 from dryspell.operators.ranks import number_rows
 from dryspell.schemas import STATION, TIME_KEY
+from dryspell.session import estimated_bytes
 
 
 def distinct_stations(readings: DataFrame) -> DataFrame:
@@ -39,16 +40,24 @@ def new_stations(readings: DataFrame, stations: DataFrame, arrival: str) -> Data
     return _new_members(seen, stations, STATION, "station_id", ["_arrival", *STATION])
 
 
-def new_times(readings: DataFrame, times: DataFrame) -> DataFrame:
-    """The readings' dates and hours that the dimension lacks, numbered on from it."""
+def dates_and_hours(readings: DataFrame) -> DataFrame:
+    """The distinct keys under which the readings are found in a time dimension."""
     seconds = readings.selectExpr("timestamp_seconds(unix_seconds(observed_at)) AS observed_at").distinct()
-    return _new_members(with_date_and_hour(seconds), times, TIME_KEY, "time_id", TIME_KEY)
+    return with_date_and_hour(seconds).select(*TIME_KEY)
+
+
+def new_times(seen: DataFrame, times: DataFrame) -> DataFrame:
+    """Those of the dates and hours in `seen` that the dimension lacks, numbered on from it."""
+    return _new_members(seen, times, TIME_KEY, "time_id", TIME_KEY)
 
 
 def _new_members(
     seen: DataFrame, dimension: DataFrame, key: Sequence[str], id_column: str, order: Sequence[str]
 ) -> DataFrame:
     highest = dimension.agg(F.max(id_column)).first()[0] or 0
+    if estimated_bytes(seen) < estimated_bytes(dimension):
+        # Only the right side of an anti join can be broadcast, so a small batch narrows the dimension first.
+        dimension = dimension.join(seen, list(key), "left_semi")
     unknown = seen.join(dimension, list(key), "left_anti")
     return number_rows(unknown, order, id_column, first=highest + 1).select(id_column, *key)
 

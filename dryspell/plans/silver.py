@@ -60,7 +60,8 @@ def adopt_silver(warehouse: Warehouse, log: DataFrame, stations: DataFrame, time
     def adopt_times() -> DataFrame:
         if times is None:
             return warehouse.times.replace(dimensions.distinct_times(known))
-        return warehouse.times.replace(times.unionByName(dimensions.new_times(known, times)))
+        missing = dimensions.new_times(dimensions.dates_and_hours(known), times)
+        return warehouse.times.replace(times.unionByName(missing))
 
     current, all_times, _ = run_together(
         warehouse.spark,
