@@ -1,50 +1,68 @@
-"""Connected components, by contracting the graph until what is left fits one task.
+"""Connected components, by contracting the graph until no edge is left.
 
-In each pass every node merges into the member of its neighbourhood with the lowest hash. Whatever the
-shape of the graph, that removes a constant share of the nodes on average, so even a long chain takes a
-logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every node merges into the node with the lowest hash that one task can reach from it, which is at
+least its whole neighbourhood. Whatever the shape of the graph, that removes a constant share of the nodes on
+average, so even a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020).
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dryspell.operators.keyed import lookup
 from dryspell.sources.folders import stage
 
-MAX_LOCAL_EDGES = 250_000
+# A task holds this many Arrow batches of edges at a time.
+_BATCHES_AT_ONCE = 100
 
 
-def lowest_connected(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def lowest_connected(edges: DataFrame, gather_by: str = "a") -> DataFrame:
     """For edges between bigint nodes `a` and `b`: each `node` and the lowest node of its `component`.
 
-    Nodes that are linked to no other node give no row.
+    Nodes that are linked to no other node give no row. `gather_by` is a SQL expression of the node `a`. Nodes that
+    agree in it are contracted together, which saves passes where it tends to be equal within a component.
     """
     edges = stage(_simplified(edges))
     merges = []
-    while edges.count() > max_local_edges:
-        merges.append(stage(_merge_targets(edges, seed=len(merges))))
+    while not edges.isEmpty():
+        merges.append(stage(_merge_targets(edges, gather_by, seed=len(merges))))
         edges = stage(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
-
-    labels = edges.coalesce(1).mapInArrow(_solve, "node bigint, component bigint")
     if not merges:
-        return labels
+        return edges.toDF("node", "component")
+
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = stage(_renamed(merge, "component", labels))
-    lowest = stage(labels.groupBy("component").agg(F.min("node").alias("lowest")))
-    return labels.join(lowest, "component").selectExpr("node", "lowest AS component")
+    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
+    return lookup(labels, lowest, ["component"]).selectExpr("node", "lowest AS component")
+
+
+def lowest_roots(size: int, ends: np.ndarray) -> np.ndarray:
+    """The lowest node connected to each of `size` nodes, for edges in memory as the two rows of `ends`."""
+    root = np.arange(size)
+    while (ends := ends[:, root[ends[0]] != root[ends[1]]]).size:
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    preferred = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{preferred} AS target")
-    return ends.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS component"))
+def _merge_targets(edges: DataFrame, gather_by: str, seed: int) -> DataFrame:
+    """Rebalancing splits the edges of a node with very many neighbours over several tasks."""
+    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    gathered = both_ways.selectExpr("*", f"{gather_by} AS _group").hint("rebalance", "_group")
+    hashed = gathered.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
+    targets = hashed.mapInArrow(_reachable_targets, "node bigint, target bigint")
+    return targets.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS component"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -53,16 +71,10 @@ def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return rows.join(names, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph: hook each root to its lowest neighbouring root, flatten the trees, repeat."""
-    pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, positions = np.unique(np.hstack(pairs), return_inverse=True)
-    ends = positions.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+def _reachable_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of a bigint is one-to-one, so numbering the hashes numbers the nodes."""
+    for held in batched(batches, _BATCHES_AT_ONCE):
+        a, b, a_hash, b_hash = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        _, first, numbers = np.unique(np.concatenate([a_hash, b_hash]), return_index=True, return_inverse=True)
+        nodes = np.concatenate([a, b])[first]
+        yield pa.record_batch({"node": nodes, "target": nodes[lowest_roots(len(nodes), numbers.reshape(2, -1))]})

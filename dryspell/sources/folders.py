@@ -79,7 +79,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/dryspell/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     The copy outlives any executor, and its known size lets Spark choose the right kind of join. It is
@@ -88,7 +88,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scope = _staging_folder.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     if not scope:
         file_system, location = _locate(spark, path)
         file_system.deleteOnExit(location)
