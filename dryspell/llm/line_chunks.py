@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.llm.rows import document_key, materialized, unwrapped, wrapped
+from dryspell.llm.rows import annotated, document_key, materialized, unwrapped, wrapped
 from dryspell.operators.keyed import lookup
 
 WINDOW_LINES = 2
@@ -73,7 +73,7 @@ def drop_repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES, min_
     removed = materialized(_later_occurrences(_suspects(rows, parts)))
     kept = F.expr("transform(array_except(sequence(0, size(parts) - 1), places), place -> parts[place])")
     return unwrapped(
-        rows.join(removed, "key", "left").withColumn("parts", F.when(F.col("places").isNotNull(), parts)),
+        annotated(rows, removed, ["key"], "left").withColumn("parts", F.when(F.col("places").isNotNull(), parts)),
         text=F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")),
         n_removed_chunks=F.coalesce(F.array_size("places"), F.lit(0)),
     )
@@ -87,7 +87,7 @@ def _suspects(rows: DataFrame, parts: Column) -> DataFrame:
     shared = lookup(hashed, hashed.groupBy("hash").count().where("count > 1"), ["hash"], "left_semi")
     wanted = materialized(shared.groupBy("key").agg(F.collect_set("place").alias("places")))
     fetched = _with_value(parts, lambda cut: F.transform("places", lambda place: F.struct(place, cut[place])))
-    return materialized(rows.join(wanted, "key").select("key", F.inline(fetched).alias("place", "chunk")))
+    return materialized(annotated(rows, wanted, ["key"]).select("key", F.inline(fetched).alias("place", "chunk")))
 
 
 def _later_occurrences(suspects: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Carrying documents through an operator and telling them apart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ def materialized(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, previous)
 
 
+def annotated(texts: DataFrame, notes: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join texts to short notes, one per text at most, without sorting the texts.
+
+    The notes are never broadcast: they grow with the corpus, and take twenty times their staged size in memory.
+    """
+    return texts.join(notes.hint("shuffle_hash"), list(key), how)
+
+
 def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node` in the graph of `edges`. A node without edges is its own."""
     labelled = lookup(rows, lowest_connected(edges), ["node"], "left")
