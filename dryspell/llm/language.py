@@ -63,8 +63,8 @@ def learn_profiles(
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")].cast("bigint")
-    sample = labelled.where(F.pmod(F.xxhash64("text"), size) < sample_per_language).distinct()
+    size_of = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry)).cast("map<string,bigint>")
+    sample = labelled.where(F.pmod(F.xxhash64("text"), size_of[F.col("lang")]) < sample_per_language).distinct()
     counts = (
         sample.selectExpr("lang", "make_valid_utf8(text) AS text")
         .sortWithinPartitions("lang")
