@@ -82,7 +82,7 @@ def window_gains(first: bytes, second: bytes, window_bytes: int) -> Callable[[by
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=_MIN_MATCH, window_log=18, hash_log=16, chain_log=16, search_log=4
+        strategy=zstandard.STRATEGY_LAZY, min_match=_MIN_MATCH, window_log=20, hash_log=20, chain_log=20, search_log=4
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)

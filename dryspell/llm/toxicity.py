@@ -122,10 +122,10 @@ def _graded(gains: np.ndarray) -> np.ndarray:
 
 
 def _features(evidence: np.ndarray) -> np.ndarray:
-    """A constant, the evidence of the worst passage and that of the whole text."""
+    """A constant, the evidence of the worst passage, and the length, since long texts hold worse ones by chance."""
     running = np.cumsum(np.append(0, evidence))
     worst_passage = (running - np.minimum.accumulate(running)).max()
-    return np.array([1, np.arcsinh(worst_passage), np.arcsinh(running[-1])])
+    return np.array([1, np.arcsinh(worst_passage), np.log(len(evidence))])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
