@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dryspell.llm.cover_tree import MARGIN, CoverTree, directions, distance_of, expand, linked_nodes
-from dryspell.llm.rows import materialized, with_component
+from dryspell.llm.rows import bounded_sample, materialized, with_component
 from dryspell.operators.components import lowest_roots
 from dryspell.operators.keyed import lookup
 from dryspell.operators.ranks import number_rows
@@ -93,8 +93,8 @@ def _points(rows: DataFrame, block_rows: int) -> DataFrame:
     """The distinct usable vectors, each with a unique `node`, the `space` it is compared in and its `place` there."""
     distinct = rows.where(_IS_USABLE).groupBy("label", "vector")
     distinct = materialized(distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")))
-    landmarks = min(_LANDMARKS_PER_BLOCK * distinct.count() // block_rows, MAX_LANDMARKS)
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(landmarks)
+    total = distinct.count()
+    sample = bounded_sample(distinct, "vector", total, min(_LANDMARKS_PER_BLOCK * total // block_rows, MAX_LANDMARKS))
     located = distinct.withColumns({"width": F.size("vector"), "locality": _locality(sample)})
     numbered = number_rows(materialized(located), ["label", "width", "locality", "vector"], "node")
     spaces = numbered.groupBy("label", "width").agg(F.min("node").alias("space"))

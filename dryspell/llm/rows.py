@@ -41,6 +41,12 @@ def materialized(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, previous)
 
 
+def bounded_sample(rows: DataFrame, column: str, total: int, size: int) -> DataFrame:
+    """At most `size` of the `total` rows, chosen by a hash of `column`. Each task passes on only its own share."""
+    draw = F.xxhash64(column)
+    return rows.where(F.pmod(draw, F.lit(max(total, 1))) < 2 * size).orderBy(draw).limit(size)
+
+
 def annotated(texts: DataFrame, notes: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join texts to short notes, one per text at most, without sorting the texts.
 

@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
-from dryspell.llm.rows import materialized
+from dryspell.llm.rows import bounded_sample, materialized
 from dryspell.operators.components import lowest_roots
 from dryspell.session import shuffle_width
 
@@ -30,9 +29,11 @@ MAX_SAMPLE = 500_000
 
 _LEAF_ROWS = 256
 _VANTAGE_TRIALS = 8
-# A split whose larger branch keeps more than this share saves no comparisons.
+# A split whose larger branch keeps more than the first share saves no comparisons. Up to the second, it is still
+# worth making where it keeps a shard small.
 _MAX_BRANCH_SHARE = 0.72
-_COMPARISONS_AT_ONCE = 2**21
+_MAX_SHARD_SHARE = 0.85
+_PAIRS_AT_ONCE = 2**21
 
 
 class Split(NamedTuple):
@@ -48,9 +49,9 @@ class Split(NamedTuple):
 def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     """Every pair `a` < `b` of different values of `fingerprint` that differ in at most `max_distance` bits."""
 
-    def search(shard: pa.Table) -> pa.Table:
-        a, b = _pairs(_unsigned(shard), max_distance).view(np.int64)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    def search(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in _pairs(_unsigned(pa.Table.from_batches(shard)), max_distance):
+            yield pa.record_batch(list(np.sort(pairs.view(np.int64), axis=0)), ["a", "b"])
 
     return _shards(prints, max_distance).applyInArrow(search, "a bigint, b bigint").distinct()
 
@@ -59,9 +60,10 @@ def spanning_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Edges `a`, `b` that connect the same fingerprints as `close_pairs`, at most one per fingerprint and shard."""
 
     def search(shard: pa.Table) -> pa.Table:
-        nodes = np.sort(_unsigned(shard))
-        roots = nodes[lowest_roots(len(nodes), np.searchsorted(nodes, _pairs(nodes, max_distance)))]
-        return pa.table({"a": nodes[nodes != roots].view(np.int64), "b": roots[nodes != roots].view(np.int64)})
+        nodes, roots = np.sort(_unsigned(shard)), np.arange(len(shard))
+        for pairs in _pairs(nodes, max_distance):
+            roots = lowest_roots(len(nodes), roots[np.searchsorted(nodes, pairs)])[roots]
+        return pa.table({"a": nodes.view(np.int64), "b": nodes[roots].view(np.int64)}).filter(nodes != nodes[roots])
 
     return _shards(prints, max_distance).applyInArrow(search, "a bigint, b bigint")
 
@@ -71,7 +73,7 @@ def _shards(prints: DataFrame, max_distance: int) -> GroupedData:
     distinct = materialized(prints.select("fingerprint").dropna().distinct())
     total = distinct.count()
     shard_rows = min(max(total // shuffle_width(spark), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
-    sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(min(total * SAMPLE_PER_SHARD // shard_rows, MAX_SAMPLE))
+    sample = bounded_sample(distinct, "fingerprint", total, min(total * SAMPLE_PER_SHARD // shard_rows, MAX_SAMPLE))
     tree = spark.sparkContext.broadcast(_grow_top(_unsigned(sample.toArrow()), max_distance))
     return distinct.mapInArrow(partial(_route, tree=tree), "shard bigint, fingerprint bigint").groupBy("shard")
 
@@ -80,13 +82,13 @@ def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _best_split(prints: np.ndarray, overlap: int, random: np.random.Generator) -> Split | None:
+def _best_split(prints: np.ndarray, overlap: int, max_share: float, random: np.random.Generator) -> Split | None:
     """Of a few vantage points and all radii, those that leave the larger branch smallest."""
     vantages = random.choice(prints, _VANTAGE_TRIALS)
     within = np.cumsum([np.bincount(np.bitwise_count(prints ^ point), minlength=65 + overlap) for point in vantages], 1)
     larger = np.maximum(within[:, overlap:], len(prints) - within[:, :65])
     trial, radius = np.unravel_index(larger.argmin(), larger.shape)
-    return Split(vantages[trial], int(radius), overlap) if larger.min() <= _MAX_BRANCH_SHARE * len(prints) else None
+    return Split(vantages[trial], int(radius), overlap) if larger.min() <= max_share * len(prints) else None
 
 
 def _grow_top(sample: np.ndarray, max_distance: int) -> dict[int, tuple]:
@@ -94,7 +96,7 @@ def _grow_top(sample: np.ndarray, max_distance: int) -> dict[int, tuple]:
     splits, pending, random = {}, [(1, sample)], np.random.default_rng(0)
     while pending:
         node, prints = pending.pop()
-        if len(prints) > SAMPLE_PER_SHARD and (split := _best_split(prints, max_distance, random)):
+        if len(prints) > SAMPLE_PER_SHARD and (split := _best_split(prints, max_distance, _MAX_SHARD_SHARE, random)):
             splits[node] = tuple(split)
             pending += enumerate(split.branches(prints), 2 * node)
     return splits
@@ -113,17 +115,27 @@ def _route(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.Re
         yield pa.record_batch({"shard": shards, "fingerprint": np.concatenate(list(reached.values())).view(np.int64)})
 
 
-def _pairs(prints: np.ndarray, max_distance: int) -> np.ndarray:
-    """The close pairs of one shard as two rows. A pair inside an overlap may be listed more than once."""
-    found, pending, random = [np.empty((2, 0), np.uint64)], [prints], np.random.default_rng(0)
+def _pairs(prints: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """The close pairs of one shard as two rows, a bounded number at a time. Pairs inside an overlap may repeat."""
+    found, held = [], 0
+    for leaf in _leaves(prints, max_distance):
+        step = _PAIRS_AT_ONCE // len(leaf) + 1
+        for start in range(0, len(leaf), step):
+            rest = leaf[start:]
+            ends = np.array(np.nonzero(np.bitwise_count(rest[:step, None] ^ rest) <= max_distance))
+            found.append(rest[ends[:, ends[0] < ends[1]]])
+            if (held := held + found[-1].shape[1]) > _PAIRS_AT_ONCE:
+                yield np.hstack(found)
+                found, held = [], 0
+    if held:
+        yield np.hstack(found)
+
+
+def _leaves(prints: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    pending, random = [prints], np.random.default_rng(0)
     while pending:
         prints = pending.pop()
-        if len(prints) > _LEAF_ROWS and (split := _best_split(prints, max_distance, random)):
+        if len(prints) > _LEAF_ROWS and (split := _best_split(prints, max_distance, _MAX_BRANCH_SHARE, random)):
             pending += split.branches(prints)
-            continue
-        step = _COMPARISONS_AT_ONCE // len(prints) + 1
-        for start in range(0, len(prints), step):
-            rest = prints[start:]
-            ends = np.array(np.nonzero(np.bitwise_count(rest[:step, None] ^ rest) <= max_distance))
-            found.append(rest[ends[:, ends[0] < ends[1]]])
-    return np.hstack(found)
+        else:
+            yield prints
