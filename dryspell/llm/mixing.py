@@ -113,14 +113,9 @@ def _share_out(children: DataFrame) -> DataFrame:
     is more than it can supply. The others split the rest by weight.
     """
     siblings = "PARTITION BY parent ORDER BY capacity / weight, path"
-    so_far, onward, everyone = (
-        f"OVER ({siblings} ROWS BETWEEN {first} AND {last})"
-        for first, last in [
-            ("UNBOUNDED PRECEDING", "CURRENT ROW"),
-            ("CURRENT ROW", "UNBOUNDED FOLLOWING"),
-            ("UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING"),
-        ]
-    )
+    so_far = f"OVER ({siblings} ROWS UNBOUNDED PRECEDING)"
+    onward = "OVER (PARTITION BY parent ORDER BY capacity / weight DESC, path DESC ROWS UNBOUNDED PRECEDING)"
+    everyone = "OVER (PARTITION BY parent)"
     left_over = f"available - sum(capacity) {so_far} + capacity"
     rest = f"available - sum(IF(exhausted, capacity, 0)) {everyone}"
     open_weight = "sum(IF(exhausted, 0, weight))"
