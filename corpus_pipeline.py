@@ -7,8 +7,8 @@ last return the columns they were given. An empty table passes through all stage
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.llm import language, packing, queries, simhash
-from dryspell.llm.rows import materialized
 from dryspell.llm.tokens import Encoder
+from dryspell.sources.folders import new_folder, staging_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    docs, folder = queries.read_table(spark, sf_dir), new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with staging_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
