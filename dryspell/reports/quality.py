@@ -13,6 +13,7 @@ from dryspell.sources.folders import stage
 SENTINEL = -9999
 
 STUCK_AFTER_HOURS = 3
+SATURATED = 100
 
 PROFILE_PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 PROFILE_ACCURACY = 5000
@@ -73,19 +74,29 @@ def sensor_completeness(log: DataFrame) -> DataFrame:
 
 
 def stuck_sensors(readings: Series, min_hours: int = STUCK_AFTER_HOURS) -> DataFrame:
-    """Runs of successive readings in which temperature or humidity keeps one value for `min_hours` or more.
+    """Runs of readings at most an hour apart in which temperature or humidity keeps one value for `min_hours`.
 
     A failed sensor resets the index, which is easy to see. A frozen one keeps feeding it a plausible value.
+    Saturated air really does stay at 100 %, so that is no run.
     """
-    sensors = "stack(2, 'temp_max', double(temp_max), 'humidity', double(humidity)) AS (field_name, value)"
+    humidity = f"double(nullif(humidity, {SATURATED}))"
+    sensors = f"stack(2, 'temp_max', double(temp_max), 'humidity', {humidity}) AS (field_name, value)"
+    neighbours = {
+        "before": ("value", -1),
+        "previous_at": ("observed_at", -1),
+        "after": ("value", 1),
+        "next_at": ("observed_at", 1),
+    }
     values = (
         readings.with_rows(readings.rows.selectExpr(*readings.slice_key, "observed_at", sensors))
         .regroup(["station_id", "field_name"], ["observed_at"])
-        .shift({"before": ("value", -1), "after": ("value", 1)})
+        .shift(neighbours)
     )
-    runs = values.where("value IN (before, after)").runs(
-        starts="NOT value <=> before",
-        ends="NOT value <=> after",
+    repeats = f"(value = before AND unix_micros(observed_at) - unix_micros(previous_at) <= {_HOUR})"
+    is_repeated = f"(value = after AND unix_micros(next_at) - unix_micros(observed_at) <= {_HOUR})"
+    runs = values.where(f"{repeats} OR {is_repeated}").runs(
+        starts=f"{repeats} IS NOT TRUE",
+        ends=f"{is_repeated} IS NOT TRUE",
         totals={"ended_at": ("max", "observed_at"), "readings": ("sum", "1L"), "stuck_value": ("max", "value")},
     )
     lasting = runs.where(f"unix_micros(ended_at) - unix_micros(run_start) >= {min_hours * _HOUR}")
