@@ -52,14 +52,15 @@ def accumulate(series: Series, *recurrences: Recurrence, drop: Sequence[str] = (
         }
     )
     if series.is_cut:
-        rows = steps.rows.join(F.broadcast(_slice_seeds(steps, bounds)), series.slice_key, "left")
         seeds = {f"_seed_{name}": F.coalesce(name, f"_seed_{name}") for name in bounds}
-        steps = steps.with_rows(rows.withColumns(seeds).drop(*bounds))
+        rows = steps.sorted_slices(_slice_seeds(steps, bounds)).withColumns(seeds).drop(*bounds)
+    else:
+        rows = steps.sorted_slices()
 
     kept = series.rows.drop(*drop).schema
     schema = StructType([*kept, *(StructField(name, DoubleType()) for name in bounds)])
     scan = partial(_scan, slice_key=series.slice_key, kept=kept.names, bounds=bounds)
-    return series.with_rows(steps.sorted_slices().drop(*drop).mapInArrow(scan, schema))
+    return series.with_rows(rows.drop(*drop).mapInArrow(scan, schema))
 
 
 def _slice_seeds(steps: Series, bounds: dict[str, Bounds]) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A plain window gives each series to one task, and one station can hold a third of all readings. So a
 series that is too long is cut into slices of consecutive rows, which are processed in parallel. What
-has to cross a cut (a few edge rows, or one total per slice) is worked out apart, from a number of rows
-that depends on the width of the cluster and not on the size of the data. Results never depend on where
-the cuts fall, and when no series is too long each operation is one plain window.
+has to cross a cut (a few edge rows, or one total per slice) is worked out apart. Results never depend
+on where the cuts fall, and when no series is too long each operation is one plain window.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -28,8 +27,8 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 # A slice may hold a quarter of an average shuffle partition, so at most 4 per partition can be too long.
 SLICES_PER_PARTITION = 4
 
-# However wide the cluster, a slice may hold one row in this many. That bounds the number of cuts, and with
-# it the size of every table that is gathered or broadcast here, since those have one row per cut.
+# However wide the cluster, a slice may hold one row in this many. That bounds the list of slices to be cut,
+# which is the only table that is gathered and broadcast here.
 MAX_SLICES = 65_536
 
 # A slice that is still too long after the first cut holds a burst, and is cut at least this finely.
@@ -67,7 +66,7 @@ class Series:
         """Count the rows of each series, and cut the long ones until no slice is too long.
 
         Keys must not be null. Cuts follow the first column of `order`, a timestamp or a whole number.
-        Counting reads only that column and the key.
+        Counting reads only that column and the key, and only once if the long series are evenly spaced.
         """
         spark = rows.sparkSession
         is_time = isinstance(rows.schema[order[0]].dataType, TimestampType)
@@ -75,21 +74,25 @@ class Series:
         most_slices = min(SLICES_PER_PARTITION * shuffle_width(spark), MAX_SLICES)
         limit = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
-        series = cls(rows, key, order)
-        crowded = series._longest_slices(position, limit, most_slices)
+        series, total = cls(rows, key, order), Observation()
+        sizes = series._slice_sizes(position).observe(total, F.sum("_rows").alias("rows"))
+        crowded = _longest(sizes, limit, most_slices)
         if crowded.num_rows:
-            limit = max(limit, rows.count() // most_slices)
+            limit = max(limit, total.get["rows"] // most_slices)
             crowded = crowded.filter(pc.field("_rows") > limit)
         while (divisible := crowded.filter(pc.field("_first") < pc.field("_last"))).num_rows:
             series = series._cut(divisible, position, limit)
-            crowded = series._longest_slices(position, limit, most_slices)
+            if all(_is_even(size, limit) for size in divisible.to_pylist()):
+                crowded = crowded.filter(pc.field("_first") == pc.field("_last"))
+            else:
+                crowded = _longest(series._slice_sizes(position), limit, most_slices)
         return replace(series, has_pile_up=crowded.num_rows > 0)
 
-    def _longest_slices(self, position: str, limit: int, count: int) -> pa.Table:
-        sizes = self.rows.groupBy(*self.slice_key).agg(
-            F.expr("count(*) AS _rows"), F.expr(f"min({position}) AS _first"), F.expr(f"max({position}) AS _last")
+    def _slice_sizes(self, position: str) -> DataFrame:
+        moments = {"_first": "min", "_last": "max", "_mean": "avg", "_variance": "var_pop"}
+        return self.rows.groupBy(*self.slice_key).agg(
+            F.expr("count(*) AS _rows"), *_aggregates({name: (moment, position) for name, moment in moments.items()})
         )
-        return sizes.where(f"_rows > {limit}").orderBy(F.desc("_rows")).limit(count).toArrow()
 
     def _cut(self, slices: pa.Table, position: str, limit: int) -> Series:
         """Cut the given slices into pieces of equal width that are half full on average."""
@@ -131,9 +134,12 @@ class Series:
         """Reuse the cuts for other series, each of which lies inside one of those that were counted."""
         return replace(self, key=key, order=order)
 
-    def sorted_slices(self) -> DataFrame:
-        """The rows, with each slice together in one partition and in order."""
-        return self.rows.repartition(*self.slice_key).sortWithinPartitions(*self.slice_key, *self.order)
+    def sorted_slices(self, carried: DataFrame | None = None) -> DataFrame:
+        """The rows, with each slice together in one partition and in order, and with its row of `carried`."""
+        rows = self.rows.repartition(*self.slice_key)
+        if carried is not None:
+            rows = rows.join(carried, self.slice_key, "left")
+        return rows.sortWithinPartitions(*self.slice_key, *self.order)
 
     def keep_latest(self, by: Sequence[str]) -> Series:
         """Of rows at the same place in a series, keep the one with the greatest values of `by`.
@@ -174,9 +180,10 @@ class Series:
         redone = near_cuts.selectExpr("*", *shifted(_window(self.key, self.order))).where("NOT _settled")
         return self.with_rows(settled.unionByName(redone).drop("_settled"))
 
-    def running(self, totals: Mapping[str, Total]) -> Series:
-        """Add totals over all earlier rows of the series; they are null where there is no earlier value."""
-        window = f"{self._in_slice} {_EARLIER_ROWS}"
+    def running(self, totals: Mapping[str, Total], backwards: bool = False) -> Series:
+        """Add totals over all earlier rows of the series, or all later ones; null where those have no value."""
+        direction = "DESC" if backwards else "ASC"
+        window = f"{_window(self.slice_key, [f'{column} {direction}' for column in self.order])} {_EARLIER_ROWS}"
         rows = self.rows.selectExpr(
             "*", *(f"{total}({value}) OVER ({window}) AS {name}" for name, (total, value) in totals.items())
         )
@@ -184,7 +191,7 @@ class Series:
             return self.with_rows(rows)
 
         per_slice = self.rows.where(IS_CUT).groupBy(*self.slice_key).agg(*_aggregates(totals))
-        window = f"{self._across_slices} {_EARLIER_ROWS}"
+        window = f"{self._across_slices} {direction} {_EARLIER_ROWS}"
         carried = per_slice.selectExpr(
             *self.slice_key,
             *(f"{total}({name}) OVER ({window}) AS _carried_{name}" for name, (total, _) in totals.items()),
@@ -193,7 +200,7 @@ class Series:
         combined = {
             name: F.expr(combine[total].format(name, f"_carried_{name}")) for name, (total, _) in totals.items()
         }
-        joined = rows.join(F.broadcast(carried), self.slice_key, "left")
+        joined = rows.join(carried, self.slice_key, "left")
         return self.with_rows(joined.withColumns(combined).select(*rows.columns))
 
     def look_back(self, column: str, count: int, name: str) -> Series:
@@ -215,7 +222,7 @@ class Series:
         )
         carried = tails.selectExpr(*self.slice_key, f"flatten({earlier('_tail', self._across_slices)}) AS _carried")
         combined = F.expr(f"coalesce(slice(concat({name}, _carried), 1, {count}), {name})")
-        joined = rows.join(F.broadcast(carried), self.slice_key, "left")
+        joined = rows.join(carried, self.slice_key, "left")
         return self.with_rows(joined.withColumn(name, combined).select(*rows.columns))
 
     def runs(self, starts: str, ends: str, totals: Mapping[str, Total]) -> DataFrame:
@@ -253,6 +260,17 @@ class Series:
         return _window(self.key, [SLICE])
 
 
+def _longest(sizes: DataFrame, limit: int, count: int) -> pa.Table:
+    return sizes.where(f"_rows > {limit}").orderBy(F.desc("_rows")).limit(count).toArrow()
+
+
+def _is_even(size: Mapping[str, float], limit: int) -> bool:
+    """Whether the positions have the mean and variance of even spacing, which a burst of `limit` rows would upset."""
+    span = size["_last"] - size["_first"]
+    deviations = ((size["_mean"] - size["_first"]) / span - 1 / 2, size["_variance"] / span**2 - 1 / 12)
+    return max(map(abs, deviations)) <= limit / size["_rows"] / 32
+
+
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
 

@@ -14,8 +14,8 @@ from dryspell.operators.recurrence import Recurrence, accumulate
 from dryspell.operators.series import MIN_SLICE_ROWS_SETTING, SLICES_PER_PARTITION, Series
 from dryspell.schemas import READING_LOG
 from dryspell.session import shuffle_width
-from tests import made_up
-from tests.support import assert_same_rows, rows_of
+from tests import by_hand, made_up
+from tests.support import assert_same_rows, final_plan, rows_of
 
 LAYOUT = "name string, place bigint, value bigint, factor double, increment double, seed double"
 
@@ -141,6 +141,30 @@ def test_no_slice_is_left_too_long_even_in_a_burst(spark, setting):
     assert not series.has_pile_up
 
 
+def test_evenly_spaced_series_are_counted_only_once(spark, setting, monkeypatch):
+    setting(MIN_SLICE_ROWS_SETTING, 100)
+    passes, count = [], Series._slice_sizes
+    monkeypatch.setattr(Series, "_slice_sizes", lambda *arguments: passes.append(1) or count(*arguments))
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id % 500 + 1) AS key", "id AS place")
+    series = Series.of(rows, ["key"], ["place"])
+    longest = series.rows.groupBy(*series.slice_key).count().agg(F.max("count")).first()[0]
+    assert len(passes) == 1 and longest <= 90_000 // (SLICES_PER_PARTITION * shuffle_width(spark))
+
+
+def test_thousands_of_ids_under_one_code_need_no_broadcast_of_their_seeds(spark, setting):
+    setting(MIN_SLICE_ROWS_SETTING, 100)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    weather = ["0 AS rain_mm", "30 AS temp_max", "20 AS temp_min", "60 AS humidity"]
+    log = spark.range(15_000).selectExpr(
+        "id AS reading_id", "id % 3000 AS station_id", "timestamp_seconds(id) AS observed_at", *weather
+    )
+    facts = fire_index.facts_by_code(log, spark.range(3000).selectExpr("id AS station_id", "'A' AS station_code"))
+    counts = facts.rows.groupBy("nesterov").count()
+    assert facts.is_cut and "BroadcastHashJoin [station_id" not in final_plan(counts)
+    step = by_hand.next_index(0, made_up.weather())
+    assert dict(counts.collect()) == {by_hand.rounded(step * hours): 3000 for hours in range(1, 6)}
+
+
 def test_a_pile_of_copies_is_noticed_and_thinned_out(spark, setting):
     setting(MIN_SLICE_ROWS_SETTING, 100)
     rows = spark.range(9000).selectExpr("0 AS key", "IF(id % 3 = 0, 4, id) AS place", "id AS version")
