@@ -31,8 +31,16 @@ def whole_number_sql(text: str) -> str:
     """`text` as an int if it is a decimal literal without a fraction, such as 92 or 92.0; else null."""
     approximate = f"CAST({text} AS DOUBLE)"
     whole = f"try_cast({approximate} AS INT)"
-    is_whole = f"{approximate} = {whole} AND IF({whole} = 0, true, try_cast({text} AS DECIMAL(38,28)) = {whole})"
+    # A double drops a fraction that lies far enough behind the point, so the digits must agree as well.
+    digits = f"btrim(regexp_replace({text}, '[eE].*|[-+.]', ''), '0')"
+    is_whole = f"{approximate} = {whole} AND {digits} = btrim(string({whole}), '-0')"
     return (
         f"CASE WHEN {is_literal_sql(text, INTEGER_LITERAL)} THEN try_cast({text} AS INT) "
         f"WHEN {is_literal_sql(text)} THEN IF({is_whole}, {whole}, NULL) END"
     )
+
+
+def json_number_sql(text: str) -> str:
+    """A decimal literal in JSON's stricter form, without a plus, leading zeros or a bare point."""
+    padded = rf"regexp_replace({text}, r'^\+?(-?)', '$10')"
+    return rf"regexp_replace({padded}, r'^(-?)0+(?=\d)|\.(?!\d)', '$1')"

@@ -12,7 +12,6 @@ from dryspell.functions import instants
 from dryspell.operators.keyed import lookup
 from dryspell.operators.ranks import number_rows
 from dryspell.schemas import STATION, TIME_KEY
-from dryspell.session import estimated_bytes
 
 
 def distinct_stations(readings: DataFrame) -> DataFrame:
@@ -37,7 +36,9 @@ def with_date_and_hour(rows: DataFrame) -> DataFrame:
 def new_stations(readings: DataFrame, stations: DataFrame, arrival: str) -> DataFrame:
     """The readings' stations that the dimension lacks, numbered on from it in order of first `arrival`."""
     seen = readings.groupBy(*STATION).agg(F.min(arrival).alias("_arrival"))
-    return _new_members(seen, stations, STATION, "station_id", ["_arrival", *STATION])
+    # Only the right side of an anti join can be broadcast, so the batch narrows the dimension first.
+    unknown = seen.join(stations.join(seen, list(STATION), "left_semi"), list(STATION), "left_anti")
+    return _numbered_on(unknown, stations, "station_id", ["_arrival", *STATION]).drop("_arrival")
 
 
 def dates_and_hours(readings: DataFrame) -> DataFrame:
@@ -46,20 +47,18 @@ def dates_and_hours(readings: DataFrame) -> DataFrame:
     return with_date_and_hour(seconds).select(*TIME_KEY)
 
 
-def new_times(seen: DataFrame, times: DataFrame) -> DataFrame:
-    """Those of the dates and hours in `seen` that the dimension lacks, numbered on from it."""
-    return _new_members(seen, times, TIME_KEY, "time_id", TIME_KEY)
+def new_times(seen: DataFrame, times: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Those of the dates and hours in `seen` that the dimension lacks, numbered on from it.
 
+    `known` is the part of the dimension that matches `seen`, where that has been looked up already.
+    """
+    unknown = seen.join(times if known is None else known, list(TIME_KEY), "left_anti")
+    return _numbered_on(unknown, times, "time_id", TIME_KEY)
 
-def _new_members(
-    seen: DataFrame, dimension: DataFrame, key: Sequence[str], id_column: str, order: Sequence[str]
-) -> DataFrame:
+
+def _numbered_on(members: DataFrame, dimension: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
     highest = dimension.agg(F.max(id_column)).first()[0] or 0
-    if estimated_bytes(seen) < estimated_bytes(dimension):
-        # Only the right side of an anti join can be broadcast, so a small batch narrows the dimension first.
-        dimension = dimension.join(seen, list(key), "left_semi")
-    unknown = seen.join(dimension, list(key), "left_anti")
-    return number_rows(unknown, order, id_column, first=highest + 1).select(id_column, *key)
+    return number_rows(members, order, id_column, first=highest + 1)
 
 
 def lowest_ids(dimension: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:

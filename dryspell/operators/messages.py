@@ -4,6 +4,7 @@ Publishing checks only that all keys are there with the right types. Consuming l
 but applies every rule of the warehouse. No payload, however broken, raises an error.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,20 +44,40 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# JSON allows a key twice, also inside a nested value. Spark has no reader option for that, only this setting.
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# Marks what the parser itself puts into or around a payload. No sender can know it.
+_MARK = secrets.token_hex(8)
+
+# The next member whose value is a number with an exponent or very many digits, after all text up to it.
+_NEXT_LONG_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+(?:[-.\d]{38}|[-.\d]++[eE])))*+:\s*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+
+# A double holds every number of this many digits as written.
+_DOUBLE_DIGITS = 15
+
 
 def _with_json_values(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add `malformed`, and each field's top-level value as the variant `_json_<name>`: null if absent."""
-    # `from_json` ignores text after the first value. So the payload is parsed inside a list that ends in a
-    # mark, and the mark comes second only if the payload is exactly one value.
-    mark = "CAST(xxhash64(payload) AS STRING)"
-    wrapped = F.expr(f"""concat('{{"items":[', payload, ',{{"_mark":"', {mark}, '"}}]}}')""")
+    messages.sparkSession.conf.set(_DUPLICATE_KEYS, "true")
+    # A variant would hold a long number as a double, so those become marked strings and keep their digits.
+    quoted = F.regexp_replace("payload", _NEXT_LONG_NUMBER, f'$1"{_MARK}$2"')
+    payload = F.when(F.col("payload").rlike(r"\d(?:[eE]|\d{18})"), quoted).otherwise(F.col("payload"))
+    # `from_json` ignores text after the first value. So the payload is parsed in a list between two marks, which
+    # come first and third only if the payload is exactly one value and leaves the list alone.
+    mark = f'{{"_mark":"{_MARK}"}}'
+    wrapped = F.concat(F.lit(f'{{"items":[{mark},'), payload, F.lit(f",{mark}]}}"))
     item = ", ".join(f"`{field.message_key}` variant" for field in fields)
     parsed = F.from_json(wrapped, f"items array<struct<{item}, _mark string>>, corrupt string", _STRICT_JSON)
-    is_one_value = f"_parsed.corrupt IS NULL AND get(_parsed.items, 1)._mark = {mark}"
+    marks = (f"get(_parsed.items, {place})._mark = '{_MARK}'" for place in (0, 2))
+    is_one_value = " AND ".join(["_parsed.corrupt IS NULL", *marks])
     values = [f"_object.`{field.message_key}` AS _json_{field.name}" for field in fields]
     return (
         messages.withColumn("_parsed", parsed)
-        .transform(computed_once, {"_object": F.expr(f"IF({is_one_value}, _parsed.items[0], NULL)")})
+        .transform(computed_once, {"_object": F.expr(f"IF({is_one_value}, _parsed.items[1], NULL)")})
         .selectExpr(*messages.columns, "_object IS NULL AS malformed", *values)
     )
 
@@ -64,22 +85,25 @@ def _with_json_values(messages: DataFrame, fields: Sequence[Field]) -> DataFrame
 def _typed(field: Field) -> Column:
     given = f"_given_{field.name}"
     if field.type == "string":
-        return F.expr(f"IF(schema_of_variant(_json_{field.name}) = 'STRING', {given}, NULL)")
+        is_text = f"schema_of_variant(_json_{field.name}) = 'STRING' AND NOT startswith({given}, '{_MARK}')"
+        return F.expr(f"IF({is_text}, {given}, NULL)")
     if field.type == "int":
         return F.expr(numbers.whole_number_sql(given))
     return F.expr(numbers.double_sql(given) if field.type == "double" else numbers.decimal_sql(given, field.type))
 
 
-def _given(name: str) -> str:
-    content = f"CAST(_json_{name} AS STRING)"
-    return f"nullif({content}, 'null')" if name == OPTIONAL_FIELD else content
+def _given(field: Field) -> str:
+    content = f"CAST(_json_{field.name} AS STRING)"
+    if field.type != "string":
+        content = f"replace({content}, '{_MARK}', '')"
+    return f"nullif({content}, 'null')" if field.name == OPTIONAL_FIELD else content
 
 
 def _with_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add each field as text (`_given_<name>`), and under its own name as a value: null if it doesn't fit."""
     return (
         _with_json_values(messages, fields)
-        .selectExpr("*", *(f"{_given(field.name)} AS _given_{field.name}" for field in fields))
+        .selectExpr("*", *(f"{_given(field)} AS _given_{field.name}" for field in fields))
         .transform(computed_once, {field.name: _typed(field) for field in fields})
     )
 
@@ -127,7 +151,7 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Add the verdict of the publishing schema on each `payload`, and its 27 fields with numbers unrounded."""
+    """Add the verdict of the publishing schema on each `payload`, its `station_code`, and its `message` if valid."""
     missing = {name: f"NOT malformed AND _json_{name} IS NULL" for name in READING}
     nulls = {name: f"is_variant_null(_json_{name})" for name in READING if name != OPTIONAL_FIELD}
     return (
@@ -140,7 +164,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
             }
         )
         .selectExpr("*", "NOT malformed AND concat(missing_fields, null_fields, mistyped_fields) = '' AS is_valid")
-        .select(*requests.columns, *VERDICT, *READING)
+        .select(*requests.columns, *VERDICT, "station_code", F.when(F.col("is_valid"), _message()).alias("message"))
     )
 
 
@@ -150,13 +174,22 @@ def to_json_object(values: Mapping[str, str]) -> Column:
     return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "false"})
 
 
-def reading_message() -> Column:
-    """The message that publishes a validated request."""
-    return to_json_object({field.message_key: field.name for field in PUBLISHED_FIELDS})
+def _message() -> Column:
+    """The JSON object of the 27 fields. Numbers that a double would shorten keep their digits."""
+    texts = to_json_object({field.message_key: field.name for field in PUBLISHED_FIELDS if field.type == "string"})
+    members = []
+    for name, sql_type, key in PUBLISHED_FIELDS:
+        value = f"string({name})"
+        if sql_type == "double":
+            given = f"_given_{name}"
+            value = f"IF(length({given}) > {_DOUBLE_DIGITS}, {numbers.json_number_sql(given)}, {value})"
+        if sql_type != "string":
+            members += [F.lit(f',"{key}":'), F.expr(f"coalesce({value}, 'null')")]
+    return F.concat(F.rtrim(texts, F.lit("}")), *members, F.lit("}"))
 
 
 def with_published_fields(rows: DataFrame, message: str) -> DataFrame:
-    """Add the 27 fields of a message that `reading_message` wrote."""
+    """Add the 27 fields of a message that `validate_requests` wrote."""
     schema = ", ".join(f"`{field.message_key}` {field.type}" for field in PUBLISHED_FIELDS)
     fields = [f"_fields.`{field.message_key}` AS {field.name}" for field in PUBLISHED_FIELDS]
     return rows.withColumn("_fields", F.from_json(message, schema)).selectExpr(*rows.columns, *fields)

@@ -1,5 +1,7 @@
 """Carrying the index on from stored facts, without reading or rewriting more of them than needed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,77 +11,100 @@ from dryspell.operators.keyed import latest, lookup
 from dryspell.operators.recurrence import accumulate
 from dryspell.operators.series import Series
 from dryspell.schemas import FACT_MEASURES, READING_KEY
-from dryspell.session import estimated_bytes
 from dryspell.sources.folders import stage
 
-# A fact table up to this size is read whole, which is quicker than working out what to skip.
-FULL_SCAN_SETTING = "spark.dryspell.fullScanBytes"
-DEFAULT_FULL_SCAN_BYTES = 32 * 2**20
-
-# The recent part of the fact table starts this long before all but the latest few stations of a batch.
+# Earlier facts are first sought within this time. Only stations with too few there are sought further back.
 LOOKBACK_MICROS = 24 * instants.HOUR_MICROS
-STRAGGLER_SHARE = 0.05
 
-# Up to this many station ids are pushed into the scan of older facts; more are joined to it.
-MAX_PUSHED_IDS = 1000
+# Up to this many station ids are pushed into the scan of a period; more are joined to it.
+MAX_PUSHED_IDS = 200
 
 _FACT_INPUTS = (*READING_KEY, "time_id", *FACT_MEASURES)
 
 
-def facts_since(facts: DataFrame, starts: DataFrame, depth: int, series: str = "station_id") -> DataFrame:
+class StoredFacts(NamedTuple):
+    """A fact table, and per station a `first_at` and a `last_at` that none of its facts lies outside."""
+
+    rows: DataFrame
+    spans: DataFrame
+
+
+def spans_of(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("station_id").agg(F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at"))
+
+
+def widened_spans(spans: DataFrame, readings: DataFrame) -> DataFrame:
+    """The spans of the readings' stations, wide enough to hold those too."""
+    stored = spans.join(readings, "station_id", "left_semi")
+    ends = stored.selectExpr("station_id", "explode(array(first_at, last_at)) AS observed_at")
+    return spans_of(ends.union(readings.select(*READING_KEY)))
+
+
+def facts_since(facts: StoredFacts, starts: DataFrame, depth: int, series: str = "station_id") -> DataFrame:
     """The facts of the stations in `starts` from their `since` on, and the `depth` facts before that.
 
     `starts` has one row per station, whose columns the result keeps. Where several stations form one
     `series`, they share their `since`, and the series as a whole gets at least `depth` earlier facts.
+
+    Only the periods in which those facts can lie are scanned: none for a new station, and for one that has long
+    been silent the day of its last fact.
     """
-    full_scan_bytes = int(facts.sparkSession.conf.get(FULL_SCAN_SETTING, str(DEFAULT_FULL_SCAN_BYTES)))
-    if estimated_bytes(facts) <= full_scan_bytes:
-        found = lookup(facts, starts, ["station_id"])
-    else:
-        found = _pruned_scan(facts, stage(starts), depth, series)
+    spans = facts.spans.selectExpr("station_id", "unix_micros(first_at) AS _first", "unix_micros(last_at) AS _until")
+    edge = "unix_micros(since)"
+    if depth:
+        edge = f"least({edge}, max(_until) OVER (PARTITION BY {series})) - {LOOKBACK_MICROS}"
+    near = stage(starts.join(spans, "station_id").withColumn("_from", F.expr(f"greatest(_first, {edge})")))
+    found = _scan(facts.rows, near)
     if not depth:
-        return found.where("observed_at >= since")
+        return found
+
+    served = found.where("observed_at < since").groupBy(series).count().where(f"count >= {depth}")
+    far = near.where("_first < _from").join(served, series, "left_anti")
+    far = far.withColumns({"_from": F.col("_first"), "_until": F.expr("least(_until, _from - 1)")})
+    found = found.unionByName(_scan(facts.rows, far))
     # Each later fact is a group of its own. The negated id keeps Spark from reusing the join's partitioning,
     # so that it always thins out a station's long past before the shuffle.
     return latest(found, ["-station_id", "IF(observed_at >= since, observed_at, NULL)"], ["observed_at"], depth)
 
 
-def _pruned_scan(facts: DataFrame, starts: DataFrame, depth: int, series: str) -> DataFrame:
-    """Enough of the join of `facts` and `starts` to hold what `facts_since` is asked for.
+def _scan(facts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each station's facts between its `_from` and `_until`, read through filters that skip months and files.
 
-    Most stations of a batch are on time and are served from the recent end of the table, which partition
-    pruning and file statistics make cheap. Only the others, late or long silent, are sought further back.
+    Ranges of similar length that end in the same month form one period, so the number of filters is bounded by
+    the calendar, and one long range does not widen the scan for all stations.
     """
-    usual = starts.agg(F.percentile_approx(F.unix_micros("since"), STRAGGLER_SHARE)).first()[0] or 0
-    edge = f"timestamp_micros({usual - LOOKBACK_MICROS})"
-    month, edge_month = F.col("obs_month"), instants.utc_month(edge)
-    recent = facts.where(f"observed_at >= {edge}").where(month >= edge_month).join(starts, "station_id")
-    older = facts.where(f"observed_at < {edge}").where(month <= edge_month)
-
-    if depth:
-        served = recent.where("observed_at < since").groupBy(series).count().where(f"count >= {depth}")
-        others = starts.join(served, series, "left_anti")
-    else:
-        others = starts.where(f"since < {edge}")
-    ids = [str(row.station_id) for row in others.select("station_id").take(MAX_PUSHED_IDS + 1)]
-    if not ids:
-        return recent
-    if len(ids) > MAX_PUSHED_IDS:
-        return recent.unionByName(older.join(stage(others), "station_id"))
-    return recent.unionByName(older.where(f"station_id IN ({', '.join(ids)})").join(starts, "station_id"))
-
-
-def _stored_context(facts: DataFrame, readings: DataFrame) -> DataFrame:
+    periods = ranges.where("_from <= _until").withColumns(
+        {
+            "first_month": instants.utc_month("timestamp_micros(_from)"),
+            "last_month": instants.utc_month("timestamp_micros(_until)"),
+            "length": F.expr(f"int(log(4, 1 + (_until - _from) / {LOOKBACK_MICROS}))"),
+        }
+    )
+    pushed = f"IF(count(*) OVER (PARTITION BY last_month, length) <= {MAX_PUSHED_IDS}, station_id, NULL) AS pushed"
+    extents = ["min(first_month)", "min(_from)", "max(_until)", "array_join(collect_list(pushed), ', ')"]
+    periods = periods.selectExpr("*", pushed).groupBy("last_month", "length").agg(*map(F.expr, extents))
+    filters = [
+        f"obs_month BETWEEN DATE'{first_month}' AND DATE'{last_month}'"
+        f" AND observed_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
+        + (f" AND station_id IN ({ids})" if ids else "")
+        for last_month, _, first_month, start, end, ids in periods.collect()
+    ]
+    joined = facts.where(" OR ".join(filters) or "false").join(ranges, "station_id")
+    return joined.where("unix_micros(observed_at) BETWEEN _from AND _until").drop("_first", "_from", "_until")
+
+
+def seeded_context(facts: StoredFacts, readings: DataFrame) -> DataFrame:
+    """Each station's facts from the last one before its earliest reading on."""
     return facts_since(facts, readings.groupBy("station_id").agg(F.min("observed_at").alias("since")), depth=1)
 
 
-def revised_facts(facts: DataFrame, changes: DataFrame) -> DataFrame:
+def revised_facts(facts: StoredFacts, changes: DataFrame) -> DataFrame:
     """The facts that are new or different once `changes`, one per station and instant, are applied.
 
     Each station is rescanned from its last fact before its earliest change. Later facts are returned only
     as far as their index moves, which usually ends at the next reset or at the ceiling.
     """
-    stored = _stored_context(facts, changes).selectExpr(
+    stored = seeded_context(facts, changes).selectExpr(
         *_FACT_INPUTS, "index_state AS _stored_index", "observed_at < since AS _is_seed", "false AS _is_change"
     )
     rows = stage(stored.union(changes.selectExpr(*_FACT_INPUTS, "double(NULL)", "false", "true")))
@@ -93,9 +118,9 @@ def revised_facts(facts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def continued_facts(facts: DataFrame, readings: DataFrame) -> DataFrame:
+def continued_facts(facts: StoredFacts, readings: DataFrame) -> DataFrame:
     """Facts for the readings that come after their station's last fact, whose index is their `seed_index`."""
-    last = fire_index.last_facts(_stored_context(facts, readings), ["index_state", "nesterov"]).selectExpr(
+    last = fire_index.last_facts(seeded_context(facts, readings), ["index_state", "nesterov"]).selectExpr(
         "station_id", "observed_at AS _last_at", "index_state AS _seed", "double(nesterov) AS seed_index"
     )
     newer = lookup(readings, last, ["station_id"], "left").where("_last_at IS NULL OR observed_at > _last_at")

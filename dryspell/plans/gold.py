@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dryspell.operators import constraints, dimensions, fire_index
+from dryspell.operators import constraints, dimensions, fire_index, revisions
 from dryspell.operators.series import Series
 from dryspell.plans.silver import ConstraintViolation
 from dryspell.schemas import FACT_MEASURES
@@ -20,18 +20,28 @@ def _replace_star(warehouse: Warehouse, stations: DataFrame, times: DataFrame, f
     )
 
 
+def _replace_gold(
+    warehouse: Warehouse, stations: DataFrame, times: DataFrame, facts: DataFrame, keys: DataFrame
+) -> None:
+    run_together(
+        warehouse.spark,
+        lambda: _replace_star(warehouse, stations, times, facts, warehouse.facts),
+        lambda: warehouse.fact_spans.replace(revisions.spans_of(keys)),
+    )
+
+
 def build_gold(warehouse: Warehouse) -> None:
     """Replace the three gold tables from the warehouse's own silver layer."""
     readings = Series.of(warehouse.readings.read(), ["station_id"]).select("time_id", *FACT_MEASURES)
     facts = fire_index.with_index(readings).to_frame()
-    _replace_star(warehouse, warehouse.stations.read(), warehouse.times.read(), facts, warehouse.facts)
+    _replace_gold(warehouse, warehouse.stations.read(), warehouse.times.read(), facts, warehouse.readings.read())
 
 
 def build_gold_from_log(warehouse: Warehouse, log: DataFrame, stations: DataFrame) -> None:
     """Replace the three gold tables straight from a log of readings, in which later loads supersede."""
     times = dimensions.distinct_times(fire_index.of_known_stations(log, stations))
     facts = dimensions.with_computed_time_id(fire_index.facts_by_station(log, stations).to_frame())
-    _replace_star(warehouse, stations, times, facts, warehouse.facts)
+    _replace_gold(warehouse, stations, times, facts, fire_index.of_known_stations(log, stations))
 
 
 def build_instant_gold(warehouse: Warehouse, log: DataFrame, stations: DataFrame) -> None:

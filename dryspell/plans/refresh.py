@@ -25,13 +25,11 @@ logger = logging.getLogger(__name__)
 class RefreshOptions:
     """Calling a flow again with the same `run_id` takes it up at the stage that did not finish.
 
-    `strict` stops at invalid rows instead of only quarantining them. `escaped_names` says that the file
-    names in the input folder are percent-encoded.
+    `strict` stops at invalid rows instead of only quarantining them.
     """
 
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     strict: bool = False
-    escaped_names: bool = False
 
 
 def _run_stage(warehouse: Warehouse, options: RefreshOptions, name: str, work: Callable[[], object]) -> None:
@@ -49,7 +47,7 @@ def refresh_warehouse(
     options = options or RefreshOptions()
     warehouse = Warehouse(spark, warehouse_folder)
     stages = {
-        "bronze": lambda: bronze.load_bronze(warehouse, read_bucket(spark, input_folder, options.escaped_names)),
+        "bronze": lambda: bronze.load_bronze(warehouse, read_bucket(spark, input_folder)),
         "silver": lambda: silver.build_silver(warehouse, warehouse.bronze.read(), strict=options.strict),
         "gold": lambda: gold.build_gold(warehouse),
         "keys": lambda: gold.verify_keys(warehouse),

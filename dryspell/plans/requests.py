@@ -10,6 +10,7 @@ from dryspell.operators import features, messages
 from dryspell.operators.costly import spread
 from dryspell.operators.fire_index import CODE_ORDER
 from dryspell.operators.keyed import lookup
+from dryspell.operators.revisions import StoredFacts, facts_since
 from dryspell.operators.series import Series
 from dryspell.schemas import FORECAST_RISKS
 from dryspell.session import run_together
@@ -26,8 +27,7 @@ def publish_requests(requests: DataFrame, topic: Topic, rejected: Table, batch:
     Without a `batch` number, running this again publishes the readings again, which consumers tolerate.
     """
     judged = messages.validate_requests(spread(requests, "request_id"))
-    body = F.when(F.col("is_valid"), messages.reading_message()).otherwise(F.col("payload"))
-    judged = stage(judged.withColumn("payload", body).select(*requests.columns, *messages.VERDICT, "station_code"))
+    judged = stage(judged.withColumn("payload", F.coalesce("message", "payload")).drop("message"))
     outgoing = judged.where("is_valid").selectExpr(
         "request_id AS msg_offset", "received_at AS arrived_at", "payload", "station_code AS message_key"
     )
@@ -46,31 +46,35 @@ def accept_requests(requests: DataFrame, rejected: Table) -> DataFrame:
     return messages.accepted_readings(parsed, "request_id")
 
 
-def answer_requests(readings: DataFrame, facts: DataFrame, model: Model) -> DataFrame:
+def answer_requests(readings: DataFrame, facts: StoredFacts, stations: DataFrame, model: Model) -> DataFrame:
     """Forecast each reading as if it were the next fact of its station code. Nothing is stored.
 
-    `facts` is a stored table with `station_code` and `index_state`.
+    The answers keep the columns that `readings` has besides those of a reading, such as its id.
     """
     stepped = (
-        lookup(readings, _histories(readings.select(*_MOMENT).distinct(), facts), _MOMENT)
+        lookup(readings, _histories(readings.select(*_MOMENT).distinct(), facts, stations), _MOMENT)
         .withColumn("_index", nesterov.step("coalesce(get(_history, 0).index_state, 0D)"))
         .withColumn("nesterov", nesterov.rounded("coalesce(_index, 0D)"))
     )
     answers = scoring.with_forecasts(features.features_from_history(stepped, "_history"), model)
-    return answers.select("request_id", "station_code", "observed_at", "nesterov", *FORECAST_RISKS)
+    own = [name for name in readings.columns if name not in messages.ACCEPTED]
+    return answers.select(*own, *_MOMENT, "nesterov", *FORECAST_RISKS)
 
 
-def _histories(moments: DataFrame, facts: DataFrame) -> DataFrame:
+def _histories(moments: DataFrame, facts: StoredFacts, stations: DataFrame) -> DataFrame:
     """For each station code and instant, the `_history` of the last facts strictly before it.
 
-    The moments are sorted into the series of facts, where their null id puts them ahead of any fact at
-    their own instant.
+    Of the facts before a code's earliest moment, only the last few are read. The moments are sorted into the
+    series of facts, where their null id puts them ahead of any fact at their own instant.
     """
-    asked_until = stage(moments.groupBy("station_code").agg(F.max("observed_at").alias("_until")))
+    asked = moments.groupBy("station_code").agg(
+        F.min("observed_at").alias("since"), F.max("observed_at").alias("until")
+    )
+    starts = lookup(stations.select("station_id", "station_code"), asked, ["station_code"])
     inputs = ", ".join(f"double({name}) AS {name}" for name in features.INPUTS)
-    earlier = (
-        facts.join(asked_until, "station_code")
-        .where("observed_at < _until")
+    earlier = stage(
+        facts_since(facts, starts, features.HISTORY, "station_code")
+        .where("observed_at < until")
         .selectExpr(*_MOMENT, "station_id", f"struct({inputs}, index_state) AS _fact")
     )
     series = Series.of(earlier.unionByName(moments, allowMissingColumns=True), ["station_code"], CODE_ORDER)

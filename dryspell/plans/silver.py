@@ -9,6 +9,7 @@ from dryspell.operators import constraints, dimensions, fire_index
 from dryspell.operators.keyed import latest
 from dryspell.schemas import FILE_ORIGIN, FILE_PRECEDENCE, MEASURES, READING_KEY, STATION
 from dryspell.session import run_together
+from dryspell.sources.folders import stage, staging_scope
 from dryspell.sources.tables import Table
 from dryspell.sources.warehouse import Warehouse, with_month
 
@@ -35,19 +36,19 @@ def build_silver(
     warehouse: Warehouse, bronze: DataFrame, precedence: Sequence[str] = FILE_PRECEDENCE, strict: bool = False
 ) -> None:
     """Replace the three silver tables. Per station and instant, the valid row last in `precedence` wins."""
-    valid = constraints.valid_readings(bronze)
-    steps = [
-        lambda: warehouse.stations.replace(dimensions.distinct_stations(valid)),
-        lambda: warehouse.times.replace(dimensions.distinct_times(valid)),
-    ]
-    if strict:
-        quarantine_invalid(warehouse.quarantine, bronze, strict)
-    else:
-        steps.append(lambda: quarantine_invalid(warehouse.quarantine, bronze))
-    stations, *_ = run_together(warehouse.spark, *steps)
-
-    winners = latest(valid.join(stations, list(STATION)), READING_KEY, precedence)
-    warehouse.readings.replace(as_silver_rows(dimensions.with_computed_time_id(winners)))
+    with staging_scope(warehouse.spark):
+        valid, _ = run_together(
+            warehouse.spark,
+            lambda: stage(constraints.valid_readings(bronze)),
+            lambda: quarantine_invalid(warehouse.quarantine, bronze, strict),
+        )
+        stations, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.stations.replace(dimensions.distinct_stations(valid)),
+            lambda: warehouse.times.replace(dimensions.distinct_times(valid)),
+        )
+        winners = latest(valid.join(stations, list(STATION)), READING_KEY, precedence)
+        warehouse.readings.replace(as_silver_rows(dimensions.with_computed_time_id(winners)))
 
 
 def adopt_silver(warehouse: Warehouse, log: DataFrame, stations: DataFrame, times: DataFrame | None = None) -> None:

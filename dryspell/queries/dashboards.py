@@ -6,6 +6,8 @@ from dryspell.operators import forecasts
 from dryspell.queries import workspace
 from dryspell.reports import danger, maps
 from dryspell.sources.dataset import Dataset
+from dryspell.sources.folders import new_folder
+from dryspell.sources.tables import publish_parquet
 
 
 def station_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def state_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each state's daily fire danger, with every station counting once."""
     data = Dataset(spark, data_dir)
     summary = danger.state_daily_risk(workspace.facts(data, measures=()), data.stations)
-    return workspace.new_table(spark, "state_daily_risk").replace(summary)
+    return publish_parquet(summary, new_folder(spark, "state_daily_risk"))
 
 
 def region_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,13 @@ def danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.danger_zones(workspace.facts(data, measures=()), data.stations)
 
 
+def danger_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each day's peak danger as a map that is estimated between the stations."""
+    data = Dataset(spark, data_dir)
+    surface = maps.danger_surface(workspace.facts(data, measures=()), data.stations)
+    return publish_parquet(surface, new_folder(spark, "danger_surface"))
+
+
 def forecast_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current forecasts, with the logged replies merged in, on a one-degree grid."""
     data = Dataset(spark, data_dir)

@@ -26,7 +26,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the station files into the typed bronze table, each file whole or not at all."""
     folder = workspace.restored_bucket(Dataset(spark, data_dir))
     warehouse = workspace.new_warehouse(spark)
-    bronze.load_bronze(warehouse, bucket.read_bucket(spark, folder, escaped_names=True))
+    bronze.load_bronze(warehouse, bucket.read_bucket(spark, folder))
     return warehouse.bronze.read().selectExpr("file_path", "line_no", *READING)
 
 
@@ -55,16 +55,14 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole warehouse from the station files, and show its facts."""
     folder = workspace.restored_bucket(Dataset(spark, data_dir))
-    options = refresh.RefreshOptions(escaped_names=True)
-    warehouse = refresh.refresh_warehouse(spark, folder, new_folder(spark, "warehouse"), options)
+    warehouse = refresh.refresh_warehouse(spark, folder, new_folder(spark, "warehouse"))
     return workspace.written_facts_with_stations(warehouse)
 
 
 def batch_refresh_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from station files to a registered forecaster, and show its validation metrics."""
     folder, models = workspace.restored_bucket(Dataset(spark, data_dir)), new_folder(spark, "models")
-    options = refresh.RefreshOptions(escaped_names=True)
-    warehouse = refresh.refresh_and_train(spark, folder, new_folder(spark, "warehouse"), models, options)
+    warehouse = refresh.refresh_and_train(spark, folder, new_folder(spark, "warehouse"), models)
     facts = warehouse.facts.read().agg(F.count("*")).scalar().alias("facts")
     metrics = ModelRegistry(spark, models).metrics.read()
     return metrics.select("horizon", facts, "examples", "validation_examples", "accuracy", "majority_accuracy")
@@ -74,10 +72,6 @@ def rebuild_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from the files, replay the topic into it, and show its facts."""
     data = Dataset(spark, data_dir)
     warehouse = refresh.rebuild_and_replay(
-        spark,
-        workspace.restored_bucket(data),
-        new_folder(spark, "warehouse"),
-        data.replay("reading_messages"),
-        refresh.RefreshOptions(escaped_names=True),
+        spark, workspace.restored_bucket(data), new_folder(spark, "warehouse"), data.replay("reading_messages")
     )
     return workspace.written_facts_with_stations(warehouse)

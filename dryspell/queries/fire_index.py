@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell.functions import nesterov
-from dryspell.operators import features, fire_index
+from dryspell.operators import features, fire_index, repairs
 from dryspell.queries import workspace
 from dryspell.reports import index_dynamics
 from dryspell.sources.dataset import Dataset
@@ -52,6 +52,13 @@ def index_reset_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_dynamics.reset_causes(workspace.facts_by_station(Dataset(spark, data_dir)))
 
 
+def repair_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the facts as they are with short sensor failures filled in, each next to its original class."""
+    data = Dataset(spark, data_dir)
+    repaired = repairs.repaired_facts(fire_index.current_readings(data.readings, data.stations))
+    return workspace.new_table(spark, "repaired_facts").replace(repaired)
+
+
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds of moving from one class to another within each forecast horizon."""
     facts = workspace.facts_by_code(Dataset(spark, data_dir), measures=())

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dryspell.operators import fire_index, messages
+from dryspell.operators import messages, revisions
 from dryspell.operators.costly import spread
-from dryspell.plans import requests
+from dryspell.plans import requests, submissions
 from dryspell.queries import workspace
 from dryspell.session import run_together
 from dryspell.sources.dataset import Dataset
 from dryspell.sources.folders import new_folder, stage
 from dryspell.sources.topics import FolderTopic
+from dryspell.sources.warehouse import with_month
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,15 @@ def forecast_all_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, facts, model = run_together(
         spark,
         lambda: requests.accept_requests(data.table("reading_requests"), rejected),
-        lambda: stage(fire_index.with_station(workspace.facts(data), data.stations, "station_code")),
+        lambda: stage(with_month(workspace.facts(data))),
         lambda: workspace.newest_model(data),
     )
-    return requests.answer_requests(readings, facts, model)
+    stored = revisions.StoredFacts(facts, revisions.spans_of(facts))
+    return requests.answer_requests(readings, stored, data.stations, model)
+
+
+def submit_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the submitted readings through validation and a topic into gold, and show what became of each."""
+    data = Dataset(spark, data_dir)
+    warehouse = workspace.adopted_warehouse(data, data.table("silver_times"))
+    return submissions.submit(warehouse, data.table("reading_requests"), f"{warehouse.folder}/submission")

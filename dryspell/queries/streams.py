@@ -4,20 +4,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dryspell.plans import merges
+from dryspell.plans import exports, merges
 from dryspell.queries import workspace
 from dryspell.schemas import COORDINATES, FORECAST_KEY, FORECAST_RISKS, MEASURES, STATION
+from dryspell.session import run_together
 from dryspell.sources import bucket
 from dryspell.sources.dataset import Dataset
 from dryspell.sources.folders import new_folder
 from dryspell.sources.topics import FolderTopic
 from dryspell.sources.warehouse import Warehouse
-from dryspell.streaming import live_index, monitoring, scoring
+from dryspell.streaming import live_index, monitoring, scoring, service
 from dryspell.streaming.intake import ReadingIntake
-from dryspell.streaming.warehouse import ForecastStream, StationFileStream, WarehouseStream, alert_history
-
-# An alert can be overtaken only by a correction in a later batch, so its history needs several.
-ALERT_HISTORY_DELIVERIES = 3
+from dryspell.streaming.warehouse import (
+    ForecastExportStream,
+    ForecastStream,
+    StationFileStream,
+    WarehouseStream,
+    alert_history,
+)
 
 
 def _run_intake(spark: SparkSession, data_dir: str) -> ReadingIntake:
@@ -26,10 +30,10 @@ def _run_intake(spark: SparkSession, data_dir: str) -> ReadingIntake:
     return job
 
 
-def _run_forecasts(data: Dataset, warehouse: Warehouse, deliveries: int = 1) -> None:
+def _run_forecasts(data: Dataset, warehouse: Warehouse) -> None:
     model = partial(workspace.newest_model, data)
     job = ForecastStream(warehouse, f"{warehouse.folder}/stream", model, workspace.ALERT_RECIPIENT)
-    job.catch_up(data.replay("reading_messages", deliveries))
+    job.catch_up(data.replay("reading_messages"))
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def stream_warehouse_alert_history(spark: SparkSession, data_dir: str) -> DataFr
     """Run the real-time flow, and show every alert it raised and whether the corrected facts still warrant it."""
     data = Dataset(spark, data_dir)
     warehouse = workspace.adopted_warehouse(data)
-    _run_forecasts(data, warehouse, ALERT_HISTORY_DELIVERIES)
+    _run_forecasts(data, warehouse)
     return alert_history(warehouse, workspace.newest_model(data))
 
 
@@ -108,6 +112,33 @@ def stream_score_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_predictions(predictions.read(spark))
 
 
+def forecast_topic_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the submitted readings and the feature vectors on one topic, and show the replies as published."""
+    data, replies = Dataset(spark, data_dir), FolderTopic(new_folder(spark, "replies_topic"))
+    folder, model = new_folder(spark, "service"), partial(workspace.newest_model, data)
+
+    def answer_readings() -> None:
+        job = service.ReadingResponder(workspace.gold_warehouse(data), f"{folder}/readings", model, replies)
+        job.catch_up(stream.toDF("msg_offset", "arrived_at", "payload") for stream in data.replay("reading_requests"))
+
+    def answer_features() -> None:
+        service.FeatureResponder(spark, f"{folder}/features", model, replies).catch_up(data.replay("feature_messages"))
+
+    run_together(spark, answer_readings, answer_features)
+    return service.read_replies(replies.read(spark))
+
+
+def forecast_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current forecasts in a SQL database and as Parquet while replies arrive, and show the database's."""
+    data, warehouse = Dataset(spark, data_dir), workspace.new_warehouse(spark)
+    database, copy = workspace.database(data), f"{warehouse.folder}/published_forecasts"
+    warehouse.forecasts.replace(merges.without_fact(data.table("station_forecasts")))
+    exports.export_forecasts(warehouse, database, copy)
+    job = ForecastExportStream(warehouse, f"{warehouse.folder}/export_stream", database, copy)
+    job.catch_up(data.replay("forecast_replies"))
+    return exports.read_exported_forecasts(spark, database)
+
+
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each feature vector with the model in force when it arrived, recording the version."""
     data = Dataset(spark, data_dir)

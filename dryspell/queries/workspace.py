@@ -1,5 +1,6 @@
 """Where queries write, and the inputs that several of them share."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,16 @@ from dryspell.operators.costly import spread
 from dryspell.operators.series import Series
 from dryspell.plans import gold, silver
 from dryspell.schemas import FACT_MEASURES, READING_KEY, STATION
+from dryspell.session import is_single_machine
 from dryspell.sources import bucket
+from dryspell.sources.database import Database
 from dryspell.sources.dataset import Dataset
 from dryspell.sources.folders import new_folder
 from dryspell.sources.tables import Table
 from dryspell.sources.warehouse import Warehouse
 
 ALERT_RECIPIENT = "alerts@example.invalid"
+DATABASE_SETTING = "spark.dryspell.databaseUrl"
 
 # A fact's values as queries show them.
 FACT_VALUES = (*FACT_MEASURES, "double(nesterov) AS nesterov", "risk")
@@ -31,6 +35,15 @@ def new_table(spark: SparkSession, name: str) -> Table:
     return Table(spark, new_folder(spark, name))
 
 
+def database(data: Dataset) -> Database:
+    """The database that `spark.dryspell.databaseUrl` names; on a single machine by default one inside this process."""
+    if url := data.spark.conf.get(DATABASE_SETTING, None):
+        return Database(url)
+    if not is_single_machine(data.spark):
+        raise ValueError(f"Set {DATABASE_SETTING} to the JDBC URL of a database that all executors can reach.")
+    return Database(f"jdbc:derby:memory:gold{uuid.uuid5(uuid.NAMESPACE_URL, data.folder).hex};create=true")
+
+
 def gold_warehouse(data: Dataset) -> Warehouse:
     """A warehouse with the gold star of the stored readings."""
     warehouse = new_warehouse(data.spark)
@@ -47,7 +60,7 @@ def adopted_warehouse(data: Dataset, times: DataFrame | None = None) -> Warehous
 
 
 def restored_bucket(data: Dataset) -> str:
-    """A folder with the archived station files, under escaped names."""
+    """A folder with the archived station files."""
     folder = new_folder(data.spark, "bucket")
     bucket.unpack_archive(data.table("station_files"), folder)
     return folder

@@ -1,5 +1,7 @@
 """Fire danger and forecasts on a grid of map cells."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from dryspell.schemas import FORECAST_RISKS, HORIZONS
 from dryspell.sources.folders import stage
 
 CELLS_PER_DEGREE = 2
+EARTH_RADIUS_KM = 6371
+REACH_KM = 100
 
 # A cell's number is its day, row and column as digits in this base, which exceeds any range of coordinates.
 _GRID = 4096
@@ -18,7 +22,7 @@ _GRID = 4096
 def danger_zones(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Each day's half-degree cells of extreme risk, joined into zones of cells that touch, even at a corner.
 
-    A zone is named after its southernmost cell, the westernmost of those.
+    A zone is named after its southernmost cell, the westernmost of those. The cells of a day are joined together.
     """
     places = stations.selectExpr(
         "station_id",
@@ -41,7 +45,7 @@ def danger_zones(facts: DataFrame, stations: DataFrame) -> DataFrame:
     neighbours = ", ".join(f"node + {step}" for step in (1, _GRID - 1, _GRID, _GRID + 1))
     edges = cells.selectExpr("node AS a", f"explode(array({neighbours})) AS b")
     edges = edges.join(cells.selectExpr("node AS b"), "b", "left_semi")
-    zoned = cells.join(stage(lowest_connected(edges)), "node", "left")
+    zoned = cells.join(stage(lowest_connected(edges, gather_by=f"a - pmod(a, {_GRID**2})")), "node", "left")
     zoned = zoned.withColumn("zone", F.coalesce("component", "node"))
     return lookup(zoned, zoned.groupBy("zone").agg(F.expr("count(*) AS zone_cells")), ["zone"]).selectExpr(
         "obs_date",
@@ -54,6 +58,45 @@ def danger_zones(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def danger_surface(facts: DataFrame, stations: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
+    """Per day and half-degree cell, the peak index as estimated from the stations within `reach_km` of its centre.
+
+    Their daily peaks are weighted by inverse squared distance, which counts as at least 1 km.
+    """
+    peaks = facts.groupBy("station_id", instants.utc_date().alias("obs_date")).agg(F.max("nesterov").alias("peak"))
+    return (
+        peaks.join(_cells_within(stations, reach_km), "station_id")
+        .groupBy("obs_date", "cell_y", "cell_x")
+        .agg(F.expr("count(*) AS stations"), F.expr("sum(weight * peak) / sum(weight) AS estimated_peak"))
+        .withColumn("risk", risk.classify("round(estimated_peak, 4)"))
+    )
+
+
+def _cells_within(stations: DataFrame, reach_km: float) -> DataFrame:
+    """Only cells in the box around a station's circle are tried. A circle around a pole takes all longitudes."""
+    angle, rows, columns = reach_km / EARTH_RADIUS_KM, 180 * CELLS_PER_DEGREE, 360 * CELLS_PER_DEGREE
+    height = f"{math.degrees(angle)}D"
+    width = f"IF(abs(latitude) + {height} < 90, degrees(asin(least(1, sin({angle}D) / cos(radians(latitude))))), 180)"
+    south, north, west, east = (
+        f"int(floor(({edge}) * {CELLS_PER_DEGREE}))"
+        for edge in (f"latitude - {height}", f"latitude + {height}", "longitude - width", "longitude + width")
+    )
+    latitude, longitude = (f"(({cell} + 0.5D) / {CELLS_PER_DEGREE})" for cell in ("cell_y", "cell_x"))
+    haversine = f"""pow(sin(radians({latitude} - latitude) / 2), 2)
+        + cos(radians({latitude})) * cos(radians(latitude)) * pow(sin(radians({longitude} - longitude) / 2), 2)"""
+    return (
+        stations.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        .selectExpr("station_id", "latitude", "longitude", f"{width} AS width")
+        .selectExpr("*", f"explode(sequence({south}, {north})) AS cell_y")
+        .where(f"cell_y BETWEEN {-rows // 2} AND {rows // 2 - 1}")
+        .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + {columns - 1}))) AS unwrapped")
+        .selectExpr("*", f"pmod(unwrapped + {columns // 2}, {columns}) - {columns // 2} AS cell_x")
+        .selectExpr("*", f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1, {haversine}))) AS km")
+        .where(f"km <= {reach_km}")
+        .selectExpr("station_id", "cell_y", "cell_x", "1 / pow(greatest(km, 1), 2) AS weight")
+    )
+
+
 def forecast_grid(forecasts: DataFrame) -> DataFrame:
     """Per one-degree cell and horizon, its stations and the worst class forecast. Misspelt classes are unknown."""
     by_horizon = ", ".join(f"{horizon}, {name}" for horizon, name in zip(HORIZONS, FORECAST_RISKS))

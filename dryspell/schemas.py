@@ -118,3 +118,4 @@ TIMES = layout("time_id", *TIME_KEY)
 SILVER_READINGS = layout(*READING_KEY, "time_id", *MEASURES, *FILE_ORIGIN, "obs_month")
 DIM_STATION = layout("station_id", "state", "station_name", "station_code", *COORDINATES)
 FACTS = layout(*READING_KEY, "time_id", *FACT_MEASURES, "nesterov", "risk", "index_state", "obs_month")
+FACT_SPANS = layout("station_id", "first_at timestamp", "last_at timestamp")

@@ -1,16 +1,14 @@
 """Spark sessions set up for this library."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
+# These change no result. A session that is made elsewhere keeps its own settings, unless it is passed to `tune`.
 SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A busy station skews the join to a dimension that is too large to broadcast. Split it even where
@@ -19,13 +17,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default timestamp type has no statistics in Parquet, so no scan could skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON allows a key twice, also inside a nested value.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM never compiles a longer method, so wide stages such as the 40 features run faster in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # At this value Spark bounds Arrow batches by rows alone, instead of measuring them again at every row.
-    # Steps that send large values to Python run under `large_values`.
-    _ARROW_BATCH_BYTES: str(2**31 - 1),
 }
 
 # Helpful but not needed, and mostly fixed once a session has started.
@@ -38,8 +31,8 @@ STARTUP_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings that the jobs count on to a session made elsewhere."""
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the SQL settings under which the jobs run best to a session made elsewhere."""
     for name, value in SQL_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
@@ -53,15 +46,8 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def large_values(spark: SparkSession) -> Iterator[None]:
-    """Bound Arrow batches by size for the jobs that run inside the block."""
-    previous = spark.conf.get(_ARROW_BATCH_BYTES)
-    spark.conf.set(_ARROW_BATCH_BYTES, "16m")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ARROW_BATCH_BYTES, previous)
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:

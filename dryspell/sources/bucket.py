@@ -1,67 +1,65 @@
 """Buckets of station files, read as rows of `file_path`, `modified_at`, `size_bytes` and `file_bytes`.
 
-Like every Spark source, these readers pass over names that start with `_` or `.`.
+Spark's file sources pass over empty objects and names that start with `_` or `.`, and keep their listing in one
+process. So buckets are listed and fetched in tasks, through Arrow's file systems, and no object is left out.
 """
 
 import re
+import time
 import uuid
+from collections import deque
 from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote, unquote, urlsplit
+from functools import partial, reduce
+from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dryspell.session import large_values
+from dryspell.session import shuffle_width
 from dryspell.sources import folders
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_IS_CSV = r"_metadata.file_name RLIKE r'(?i)\.csv\z'"
+# A task descends into this many folders that it finds, and hands back the rest to be shared out.
+FOLDERS_PER_TASK = 256
+FILES_PER_TASK = 64
 
+_ENTRIES = pa.schema(
+    {"name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
+)
+_LISTING = "name string, modified_at timestamp, size_bytes bigint"
 
-def _objects(files: DataFrame, root: str, content: str) -> DataFrame:
-    return files.selectExpr(
-        f"substring(path, {len(root) + 2}) AS file_path",
-        "modificationTime AS modified_at",
-        "_metadata.file_size AS size_bytes",
-        f"{content} AS file_bytes",
-    )
+# An object's path can hold slashes that no folder can stand for, as in `a//b` or `../c`. In a file name, this
+# private-use character takes their place.
+_LITERAL_SLASH = chr(0xF02F)
 
 
-def read_bucket(spark: SparkSession, folder: str, escaped_names: bool = False) -> DataFrame:
-    """Every object under `folder`, with its relative path. Only `.csv` objects have their bytes fetched.
+def read_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Every object under `folder`, with its relative path. Only `.csv` objects have their bytes fetched."""
+    root = folders.qualified(spark, folder)
+    listing = _list(spark, root)
+    tasks = min(listing.count() // FILES_PER_TASK + 1, shuffle_width(spark))
+    return _fetched(listing.repartition(tasks, "name"), root)
 
-    `escaped_names` says that the names are percent-encoded, as `unpack_archive` leaves them.
+
+def watch_bucket(spark: SparkSession, folder: str, log: str, every_seconds: float | None = None) -> Iterator[DataFrame]:
+    """Look for new uploads of `.csv` objects, once or at intervals, and yield the stream of all of them each time.
+
+    Uploads are noted in the folder `log`, so each is in the stream once.
     """
-    root = folders.qualified(spark, folder).rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    fetched = _objects(files.where(_IS_CSV), root, "content")
-    passed_over = _objects(files.where(f"NOT {_IS_CSV}"), root, "X''")
-    objects = fetched.union(passed_over).union(_empty_objects(files, root))
-    if not escaped_names:
-        return objects
-    return objects.selectExpr("url_decode(file_path) AS file_path", *objects.columns[1:])
-
-
-def _empty_objects(files: DataFrame, root: str) -> DataFrame:
-    """Spark lists objects of zero bytes but never scans them, so they are found in its listing."""
-    prefix = len(urlsplit(root).path) + 1
-    names = pa.array([unquote(urlsplit(uri).path)[prefix:] for uri in files.inputFiles()], pa.string())
-    listed = files.sparkSession.createDataFrame(pa.table({"file_path": names}))
-    empty = listed.join(_objects(files, root, "X''"), "file_path", "left_anti")
-    return empty.selectExpr("file_path", "CAST(NULL AS TIMESTAMP)", "0L", "X''")
-
-
-def stream_bucket(spark: SparkSession, folder: str, bytes_per_batch: int = 100 * 2**30) -> DataFrame:
-    """The `.csv` objects under `folder` as they arrive, each once."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .options(recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]", maxBytesPerTrigger=bytes_per_batch)
-        .load(folder)
-    )
-    return _objects(files, folders.qualified(spark, folder).rstrip("/"), "content")
+    root = folders.qualified(spark, folder)
+    folders.create(spark, log)
+    while True:
+        with folders.staging_scope(spark):
+            noted = spark.read.schema(_LISTING).parquet(log, recursiveFileLookup=True)
+            uploads = _list(spark, root).where(r"name RLIKE r'(?i)\.csv\z'").join(noted, noted.columns, "left_anti")
+            if not (uploads := folders.stage(uploads)).isEmpty():
+                folders.reveal(spark, folders.write_hidden(uploads, log), f"{log}/uploads-{uuid.uuid4().hex}")
+        stream = spark.readStream.schema(_LISTING).parquet(f"{log}/uploads-*")
+        yield _fetched(stream.repartition(shuffle_width(spark), "name"), root)
+        if every_seconds is None:
+            return
+        time.sleep(every_seconds)
 
 
 def archived_objects(archive: DataFrame) -> DataFrame:
@@ -70,28 +68,73 @@ def archived_objects(archive: DataFrame) -> DataFrame:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Restore an archived bucket as files under `folder`, in parallel.
-
-    Names are percent-encoded where a file system would refuse them, hide them or resolve them to a place
-    outside the folder.
-    """
+    """Restore an archived bucket as files under `folder`, in parallel. No path leads outside the folder."""
     root = folders.qualified(archive.sparkSession, folder)
     folders.create(archive.sparkSession, folder)
     written = archive.select("file_path", "file_bytes").mapInArrow(partial(_write_files, root=root), "files bigint")
-    with large_values(archive.sparkSession):
-        written.write.format("noop").mode("append").save()
+    written.write.format("noop").mode("append").save()
+
+
+def _list(spark: SparkSession, root: str) -> DataFrame:
+    pending, files = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
+    while True:
+        entries = folders.stage(pending.mapInArrow(partial(_list_folders, root=root), f"{_LISTING}, is_folder boolean"))
+        files.append(entries.where("NOT is_folder").drop("is_folder"))
+        if entries.where("is_folder").isEmpty():
+            return reduce(DataFrame.union, files)
+        pending = entries.where("is_folder").select("name").repartition(shuffle_width(spark), "name")
+
 
+def _fetched(listing: DataFrame, root: str) -> DataFrame:
+    objects = listing.mapInArrow(partial(_read_files, root=root), f"{_LISTING}, file_bytes binary")
+    return objects.selectExpr(f"replace(name, '{_LITERAL_SLASH}', '/') AS file_path", *objects.columns[1:])
 
-def _escaped(path: str) -> str:
-    names = (quote(name, safe=" ") for name in re.split(r"(?<=[^/])/(?=[^/])", path))
-    return "/".join(re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", name) for name in names)
+
+def _open(root: str) -> tuple[FileSystem, str]:
+    file_system, base = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe=":/@"))
+    return file_system, base.rstrip("/")
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    (file_system, base), descents = _open(root), 0
+    for batch in batches:
+        pending = deque(batch["name"].to_pylist())
+        while pending:
+            entries = []
+            for info in file_system.get_file_info(FileSelector(f"{base}/{pending.popleft()}".rstrip("/"))):
+                name, is_folder = info.path[len(base) + 1 :], info.type == FileType.Directory
+                if is_folder and descents < FOLDERS_PER_TASK:
+                    descents += 1
+                    pending.append(name)
+                else:
+                    entries.append(dict(zip(_ENTRIES.names, (name, info.mtime, info.size, is_folder))))
+            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """An object that has gone since it was listed has no bytes, and so is reported as not loaded."""
+    file_system, base = _open(root)
+
+    def content(name: str) -> bytes:
+        try:
+            with file_system.open_input_stream(f"{base}/{name}", compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return b""
+
+    for batch in batches:
+        for row, name in enumerate(batch["name"].to_pylist()):
+            fetched = content(name) if name.lower().endswith(".csv") else b""
+            yield batch.take([row]).append_column("file_bytes", pa.array([fetched]))
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, base = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe=":/@"))
+    file_system, base = _open(root)
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-            parent, _, name = f"{base}/{_escaped(path)}".rpartition("/")
+            if {"", ".", ".."} & set(path.split("/")):
+                path = path.replace("/", _LITERAL_SLASH)
+            parent, _, name = f"{base}/{path}".rpartition("/")
             file_system.create_dir(parent)
             # A task that is lost or repeated must not leave a cut file under the final name.
             pending = f"{parent}/.pending-{uuid.uuid4().hex}"

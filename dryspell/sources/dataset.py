@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from dryspell import schemas
-from dryspell.session import configure
 from dryspell.sources import folders, topics
 
 DELIVERIES_SETTING = "spark.dryspell.minDeliveries"
@@ -29,6 +28,7 @@ LAYOUTS = {
 # The tables that archive a stream, and the column that gives their order of arrival.
 ARRIVAL_ORDER = {
     "station_files": "modified_at",
+    "reading_requests": "request_id",
     "reading_messages": "msg_offset",
     "feature_messages": "msg_offset",
     "forecast_replies": "reply_id",
@@ -37,7 +37,7 @@ ARRIVAL_ORDER = {
 
 class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = spark
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dryspell.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
@@ -18,6 +20,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -50,6 +57,21 @@ def reveal(spark: SparkSession, hidden: str, path: str) -> None:
         raise OSError(f"Could not publish {path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Let a small new file appear whole."""
+    hidden = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, hidden)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    reveal(spark, hidden, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -62,13 +84,14 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach. A single machine may leave it unset, and gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="dryspell-")
+        _remove_at_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -90,8 +113,7 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "staged")
     rows.write.parquet(path, compression=compression)
     if not scope:
-        file_system, location = _locate(spark, path)
-        file_system.deleteOnExit(location)
+        _remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,28 +1,36 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half written.
 
 Spark cannot overwrite a Parquet folder safely while it reads from it, and a stop in the middle of an
-overwrite loses data. So every write goes to a new numbered folder, which counts once Spark has marked it
-as complete. A table is its newest snapshot plus the later folders. No file is changed or deleted, an
-upsert costs only as much as its changes, and a DataFrame that was read earlier stays valid. A table has
-one writer at a time.
+overwrite loses data. So every write goes to a new folder, and counts once a small version file names the
+folders that then make up the table: a snapshot and a bounded number of later changes. No file is changed or
+deleted, an upsert costs only as much as its changes, and a DataFrame that was read earlier stays valid. A table
+has one writer at a time.
 """
 
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dryspell.operators.keyed import latest, lookup
 from dryspell.sources import folders
 
-# Changes are folded into a new snapshot once there are this many and they reach this share of its size.
-COMPACT_AFTER_WRITES = 32
+# Once there are this many folders of one kind of change, the small ones among them are merged. If the changes
+# have reached this share of a table with a key, they are folded into a new snapshot instead.
+COMPACT_AFTER_WRITES = 16
 COMPACT_AT_SHARE = 0.1
 
+# A batch is recognised as long as it is among this many last ones.
+REMEMBERED_BATCHES = 100
+
+_PUBLISHED_MARK = "_PUBLISHED"
+
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -44,17 +52,46 @@ class FileLayout:
         return gathered.sortWithinPartitions(*self.partition_by, *self.sort_by)
 
 
-class _Write(NamedTuple):
-    number: int
+class _Folder(NamedTuple):
+    """`partitions` are those of the snapshot whose rows an upsert may replace."""
+
+    name: str
     kind: str
-    batch: str
-    path: str
+    partitions: list[str]
+
+
+class _Version(NamedTuple):
+    number: int
+    folders: list[_Folder]
+    batches: dict[str, str]
+
+    def of_kind(self, kind: str) -> list[str]:
+        return [folder.name for folder in self.folders if folder.kind == kind]
+
+
+def publish_parquet(rows: DataFrame, path: str, files: FileLayout = FileLayout()) -> DataFrame:
+    """Put `rows` at `path` as plain Parquet for any reader, and return them as read back.
+
+    They are written aside and then take the place of an earlier publication, which is kept in a hidden folder
+    next to `path`. Anything else at `path` is an error.
+    """
+    spark = rows.sparkSession
+    path = folders.qualified(spark, path)
+    if folders.children(spark, path) and not folders.exists(spark, f"{path}/{_PUBLISHED_MARK}"):
+        raise FileExistsError(f"{path} holds something that was not published there.")
+    parent, _, name = path.rpartition("/")
+    written = folders.write_hidden(files.arrange(rows), f"{parent}/_{name}-earlier", *files.partition_by)
+    folders.write_text(spark, f"{written}/{_PUBLISHED_MARK}", "")
+    if folders.exists(spark, path):
+        folders.reveal(spark, path, f"{parent}/_{name}-earlier/{uuid.uuid4().hex}")
+    folders.reveal(spark, written, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 class Table:
     """A table in the folder `path`. Without a `schema`, it takes that of what is written or stored.
 
-    `key` is needed for upserts, and its columns must not be null.
+    `key` is needed for upserts. Its columns must not be null, and must decide a row's partition.
     """
 
     def __init__(
@@ -70,27 +107,31 @@ class Table:
         self.key = list(key)
         self._schema: StructType | str | None = schema
         self._files = files
+        self._last_seen = _Version(0, [], {})
 
     def read(self) -> DataFrame:
         """The table as it is now. A table with a declared schema is empty until it is first written."""
-        writes = self._current_writes()
-        schema = self._resolve_schema(writes)
-        paths = {kind: [w.path for w in writes if w.kind == kind] for kind in ("snapshot", "append", "upsert")}
-        parts = [self._scan(paths[kind]) for kind in ("snapshot", "append") if paths[kind]]
+        version = self._current()
+        schema = self._resolve_schema()
+        parts = [self._scan(names) for kind in ("snapshot", "append") if (names := version.of_kind(kind))]
         if not parts:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
             parts = [self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")]
         rows = reduce(DataFrame.union, parts)
-        if not paths["upsert"]:
+        if not (upserts := version.of_kind("upsert")):
             return rows
-        changes = self.spark.read.schema(StructType([*schema]).add("_write", "long")).parquet(*paths["upsert"])
-        newest = changes if len(paths["upsert"]) == 1 else latest(changes, self.key, ["_write"])
-        unchanged = rows.join(changes, self.key, "left_anti")
-        return unchanged.unionByName(newest.drop("_write")).selectExpr(*schema.names)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+        changes = self._scan(upserts, "_write")
+        parts = [self._newest(changes) if len(upserts) > 1 else changes.drop("_write")]
+        if self._files.partition_by:
+            touched = sorted({partition for folder in version.folders for partition in folder.partitions})
+            parts.append(rows.where(~self._partition().isin(touched)))
+            rows = rows.where(self._partition().isin(touched))
+        return reduce(DataFrame.unionByName, parts, rows.join(changes, self.key, "left_anti")).selectExpr(*schema.names)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the whole table. Like every write, this returns the rows as read back."""
-        return self._write(rows, "snapshot", None)
+        return self._write(rows, "snapshot", batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows whose keys are new. A `batch` that was written before is not written again."""
@@ -107,89 +148,106 @@ class Table:
     def matching(self, probes: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with one of `probes` in the columns `on`, by default the key.
 
-        The probes' earliest timestamps are pushed into the scan, so it skips files of older rows.
+        The probes' earliest timestamps and dates are pushed into the scan, so it skips files of older rows.
         """
         columns = list(on or self.key)
         rows = self.read()
         for name, sql_type in rows.dtypes:
-            if name in columns and sql_type == "timestamp":
+            if name in columns and sql_type in ("timestamp", "date"):
                 rows = rows.where(F.col(name) >= probes.agg(F.min(name)).scalar())
         return lookup(rows, probes.select(*columns).distinct(), columns, "left_semi")
 
     def has_batch(self, batch: int) -> bool:
-        return self._find_batch(self._all_writes(), batch) is not None
+        return str(batch) in self._current().batches
 
     def version(self) -> int:
         """A number that grows with every write; 0 for a table that was never written."""
-        return max((write.number for write in self._current_writes()), default=0)
+        return self._current().number
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reads are plain scans again."""
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The folders before the newest snapshot, which a retention job may delete."""
-        current = self._current_writes()
-        return [write.path for write in self._all_writes() if current and write.number < current[0].number]
+        """The folders that the table no longer consists of, which a retention job may delete."""
+        version = self._current()
+        live = {folder.name for folder in version.folders}
+        older = (name for name in folders.children(self.spark, self.path) if "0" < name < f"{version.number + 1:010d}")
+        return [f"{self.path}/{name}" for name in older if name not in live]
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
         self._schema = self._schema or rows.schema
-        if kind != "snapshot" and self.key and self._needs_compaction():
-            self.compact()
-        writes = self._all_writes()
-        if batch is not None and (done := self._find_batch(writes, batch)):
-            return self._scan([done.path])
-
-        number = writes[-1].number + 1 if writes else 1
-        path = f"{self.path}/{number:010d}-{kind}" + ("" if batch is None else f"-{batch}")
-        schema = self._resolve_schema(writes)
-        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
-        if kind == "upsert":
-            rows = rows.selectExpr("*", f"{number}L AS _write")
+        if done := self._current().batches.get(str(batch)):
+            return self._scan([done])
+        if kind == "snapshot":
+            return self._commit(rows, kind, [folder.name for folder in self._current().folders], batch)
+        if len(self._current().of_kind(kind)) >= COMPACT_AFTER_WRITES:
+            self._merge_changes(kind)
+        return self._commit(rows, kind, [], batch)
+
+    def _commit(self, rows: DataFrame, kind: str, replaced: Sequence[str], batch: int | None = None) -> DataFrame:
+        before = self._current()
+        number = before.number + 1
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._resolve_schema()]
+        rows = rows.selectExpr(*casts, *([f"{number}L AS _write"] if kind == "upsert" else []))
         files = self._files if kind == "snapshot" else FileLayout()
-        writer = files.arrange(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(files.partition_by))
-        return self._scan([path])
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        schema = self._resolve_schema([])
+        files.arrange(rows).write.parquet(f"{self.path}/{name}", partitionBy=list(files.partition_by))
+
+        written, partitions = self._scan([name]), []
+        if kind == "upsert" and self._files.partition_by:
+            partitions = [row[0] for row in written.select(self._partition()).distinct().collect()]
+        kept = [folder for folder in before.folders if folder.name not in replaced]
+        batches = before.batches if batch is None else before.batches | {str(batch): name}
+        after = [[*kept, _Folder(name, kind, partitions)], list(batches.items())[-REMEMBERED_BATCHES:]]
+        folders.write_text(self.spark, self._version_file(number), json.dumps(after))
+        return written
+
+    def _merge_changes(self, kind: str) -> None:
+        """An older folder joins the merge once the newer ones have half its size, so a row is rewritten rarely."""
+        version = self._current()
+        sizes = {name: folders.size_in_bytes(self.spark, f"{self.path}/{name}") for name, _, _ in version.folders}
+        names = version.of_kind(kind)
+        if self.key and sum(map(sizes.get, names)) >= COMPACT_AT_SHARE * sum(sizes.values()):
+            return self.compact()
+        merged = [names.pop(), names.pop()]
+        while names and sizes[names[-1]] <= 2 * sum(map(sizes.get, merged)):
+            merged.append(names.pop())
+        rows = self._scan(merged) if kind == "append" else self._newest(self._scan(merged, "_write"))
+        self._commit(rows, kind, merged)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest(changes, self.key, ["_write"]).drop("_write")
+
+    def _partition(self) -> Column:
+        return F.concat_ws("/", *self._files.partition_by)
+
+    def _scan(self, names: Sequence[str], *counters: str) -> DataFrame:
+        schema = StructType([*self._resolve_schema(), *(StructField(name, LongType()) for name in counters)])
+        paths = [f"{self.path}/{name}" for name in names]
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
-    def _resolve_schema(self, writes: Sequence[_Write]) -> StructType:
+    def _resolve_schema(self) -> StructType:
         if isinstance(self._schema, str):
             self._schema = StructType.fromDDL(self._schema)
         elif self._schema is None:
-            if not writes:
+            if not (stored := self._current().folders):
                 raise FileNotFoundError(f"No table has been written at {self.path}")
-            self._schema = self.spark.read.parquet(writes[0].path).drop("_write").schema
+            self._schema = self.spark.read.parquet(f"{self.path}/{stored[0].name}").drop("_write").schema
         return self._schema
 
-    def _all_writes(self) -> list[_Write]:
-        writes = []
-        for name in folders.children(self.spark, self.path):
-            number, _, label = name.partition("-")
-            if number.isdigit():
-                kind, _, batch = label.partition("-")
-                writes.append(_Write(int(number), kind, batch, f"{self.path}/{name}"))
-        return writes
-
-    def _current_writes(self) -> list[_Write]:
-        current = []
-        for write in filter(self._is_complete, reversed(self._all_writes())):
-            current.append(write)
-            if write.kind == "snapshot":
-                break
-        return current[::-1]
-
-    def _is_complete(self, write: _Write) -> bool:
-        return folders.exists(self.spark, f"{write.path}/_SUCCESS")
-
-    def _find_batch(self, writes: Sequence[_Write], batch: int) -> _Write | None:
-        return next((write for write in writes if write.batch == str(batch) and self._is_complete(write)), None)
-
-    def _needs_compaction(self) -> bool:
-        writes = self._current_writes()
-        if not writes or len(writes) % COMPACT_AFTER_WRITES:
-            return False
-        base, *changes = (folders.size_in_bytes(self.spark, write.path) for write in writes)
-        return sum(changes) >= COMPACT_AT_SHARE * base
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _current(self) -> _Version:
+        """Versions are numbered without gaps, so a few probes find the newest, and nothing is listed."""
+        version = self._last_seen
+        number, step = version.number, 1
+        while folders.exists(self.spark, self._version_file(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * folders.exists(self.spark, self._version_file(number + step))
+        if number > version.number:
+            stored, batches = json.loads(folders.read_text(self.spark, self._version_file(number)))
+            version = self._last_seen = _Version(number, [_Folder(*folder) for folder in stored], dict(batches))
+        return version

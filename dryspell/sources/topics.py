@@ -57,7 +57,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    ordered = messages.sortWithinPartitions("msg_offset")
+    """Kafka keeps only the order in which one producer sends, so all messages of a key go through one task."""
+    ordered = messages.repartition("message_key").sortWithinPartitions("msg_offset")
     return ordered.selectExpr("encode(message_key, 'UTF-8') AS key", "encode(payload, 'UTF-8') AS value")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dryspell import schemas
 from dryspell.functions import instants
-from dryspell.session import configure
+from dryspell.operators.revisions import StoredFacts
 from dryspell.sources.tables import FileLayout, Table
 
 # These two tables outlive a rebuild, which hands out station ids anew, so they name stations by their fields.
@@ -41,7 +41,7 @@ class Warehouse:
     """Bronze (as delivered), silver (checked and normalised) and gold (a star with the fire index)."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = spark
         self.folder = folder
 
         self.bronze = self._table("bronze_readings", schemas.BRONZE_READINGS)
@@ -55,11 +55,15 @@ class Warehouse:
         self.dim_station = self._table("dim_station", schemas.DIM_STATION, "station_id")
         self.dim_time = self._table("dim_time", schemas.TIMES, "time_id")
         self.facts = self._monthly_table("fact_fire_weather", schemas.FACTS)
+        self.fact_spans = self._table("fact_spans", schemas.FACT_SPANS, "station_id")
         self.instant_facts = self._monthly_table("fact_instant_fire_weather", INSTANT_FACTS)
 
         self.forecasts = self._table("station_forecasts", CURRENT_FORECASTS, *schemas.FORECAST_KEY)
         self.alerts = self._table("alert_outbox", ALERTS, *ALERT_KEY)
 
+    def stored_facts(self) -> StoredFacts:
+        return StoredFacts(self.facts.read(), self.fact_spans.read())
+
     def _table(self, name: str, schema: str | None, *key: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 

@@ -33,9 +33,9 @@ class ReadingIntake(StreamJob):
             )
         finally:
             parsed.unpersist()
-        self.apply(readings)
+        self.apply(readings, batch_id)
 
-    def apply(self, readings: DataFrame) -> None:
+    def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Work on one batch's accepted readings."""
 
 

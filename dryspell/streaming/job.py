@@ -8,13 +8,13 @@ writes repeat their own result, or they carry the batch's number and so happen o
 case, a table of state is written only after everything that is derived from its old content.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dryspell.session import configure
 from dryspell.sources.folders import staging_scope
 from dryspell.sources.tables import Table
 
@@ -26,7 +26,7 @@ class StreamJob(ABC):
     """A job whose checkpoint and own tables live together in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = spark
         self.folder = folder
 
     @abstractmethod
@@ -49,5 +49,9 @@ class StreamJob(ABC):
         with staging_scope(self.spark):
             self.process(batch, batch_id)
 
+    def _publication(self, batch_id: int) -> str:
+        """Names a batch on a topic, where other jobs number their batches from 0 as well."""
+        return f"{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex}-{batch_id}"
+
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)

@@ -1,6 +1,5 @@
 """Scoring a topic of ready feature vectors."""
 
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -30,9 +29,7 @@ class TopicScorer(StreamJob):
         scored = scoring.with_forecasts(messages.parse_features(spread(batch, "msg_offset")), self.model())
         fields = ("msg_offset", "station_code", "scored", *FORECAST_RISKS)
         answer = {"payload": messages.to_json_object(dict(zip(fields, fields))), "message_key": F.col("station_code")}
-        # Other jobs may publish to the same topic, and number their batches from 0 as well.
-        sender = uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex
-        self.predictions.publish(scored.withColumns(answer), f"{sender}-{batch_id}")
+        self.predictions.publish(scored.withColumns(answer), self._publication(batch_id))
 
 
 def read_predictions(published: DataFrame) -> DataFrame:

@@ -113,6 +113,10 @@ def rounded(index: float) -> float:
     return float(Decimal(index).quantize(Decimal("0.0001"), ROUND_HALF_UP))
 
 
+def risk(index: float) -> str:
+    return ("Nenhum", "Fraco", "Médio", *HIGH)[sum(index > bound for bound in (300, 500, 1000, 4000))]
+
+
 def features(history: list[dict]) -> dict:
     """The features of the last reading of a series."""
     found = {}

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from dryspell.operators.revisions import FULL_SCAN_SETTING
 from dryspell.operators.series import MIN_SLICE_ROWS_SETTING
 from dryspell.queries import Query
 from dryspell.session import build_session
@@ -16,8 +15,18 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.support")
 
-# The made-up network is run as if it were huge: series are cut, scans are pruned, and streams restart twice.
-DATASET_SETTINGS = {"made_up": {MIN_SLICE_ROWS_SETTING: "20", FULL_SCAN_SETTING: "0", DELIVERIES_SETTING: "3"}}
+# The made-up network is run as if it were huge: series are cut and streams restart twice.
+DATASET_SETTINGS = {
+    "made_up": {MIN_SLICE_ROWS_SETTING: "20", DELIVERIES_SETTING: "3"},
+    "made_up in 7 batches": {DELIVERIES_SETTING: "7"},
+}
+
+
+class Folders(dict):
+    """Folders of input tables by name. Only the sample tables need TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
@@ -41,14 +50,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """The folders of input tables, by name."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sf0.001": str(root / "sf0.001"),
-        "sf0.01": str(root / "sf0.01"),
-        "made_up": made_up.write_tables(tmp_path_factory.mktemp("made up"), made_up.network()),
-        "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {"model_versions": [made_up.model_record(1)]}),
-    }
+    network = made_up.write_tables(tmp_path_factory.mktemp("made up"), made_up.network())
+    return Folders(
+        dict.fromkeys(("made_up", "made_up in 1 batch", "made_up in 7 batches"), network),
+        empty=made_up.write_tables(tmp_path_factory.mktemp("empty"), {"model_versions": [made_up.model_record(1)]}),
+    )
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -56,13 +56,21 @@ def stated_in_sql(name: str, data_dir: str) -> pa.Table:
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """What must agree between column types. DuckDB widens whole numbers and their sums as it sees fit."""
+    if pa.types.is_decimal(data_type) and data_type.scale:
+        return f"{data_type.scale} decimals"
+    return "whole" if pa.types.is_integer(data_type) or pa.types.is_decimal(data_type) else str(data_type).split("<")[0]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
-    """Both hold the same rows in any order. Doubles may differ by rounding error, nothing else at all."""
+    """Both hold the same rows of the same types in any order. Only doubles may differ, by rounding error."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     if isinstance(expected, list):
         assert all(row.keys() >= set(actual.column_names) for row in expected)
         expected = pa.Table.from_pylist(expected, actual.schema)
     assert actual.column_names == expected.column_names
+    assert {f.name: _kind(f.type) for f in actual.schema} == {f.name: _kind(f.type) for f in expected.schema}
     assert actual.num_rows == expected.num_rows
     expected = expected.cast(pa.schema(field.with_nullable(True) for field in actual.schema))
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))

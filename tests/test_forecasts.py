@@ -9,7 +9,7 @@ from operator import itemgetter
 from statistics import fmean, harmonic_mean
 
 from dryspell.queries import models, requests, streams
-from dryspell.schemas import STATION
+from dryspell.schemas import FACT_MEASURES, STATION
 from tests import by_hand
 from tests.by_hand import CLASSES, FEATURES, HIGH, HORIZONS, Network
 from tests.support import assert_same_rows, input_rows, runs, stated_in_sql
@@ -66,7 +66,35 @@ def test_the_live_flow_ends_with_each_keys_newest_forecast(result, folder):
     assert_same_rows(result, list(expected.values()))
 
 
-@runs(streams.stream_warehouse_alert_history, "made_up")
+@cache
+def alerts_message_by_message(folder: str) -> dict[tuple, dict]:
+    """After each message, works out its code's index and forecasts anew, and notes each reading's first high one."""
+    codes = {row["station_id"]: row["station_code"] for row in stated("stations_after_messages", folder)}
+    readings = {FACT_KEY(row): row for row in stated("current_readings", folder)}
+    newest, alerts = networks(folder)[-1], {}
+    for message in sorted(stated("keyed_messages", folder), key=itemgetter("msg_offset")):
+        readings[FACT_KEY(message)] = message
+        indexes, history = defaultdict(float), []
+        for key in sorted(key for key in readings if codes[key[1]] == message["station_code"]):
+            indexes[key[1]] = by_hand.next_index(indexes[key[1]], readings[key])
+            history.append(readings[key] | {"nesterov": by_hand.rounded(indexes[key[1]])})
+            if "msg_offset" in readings[key] and key not in alerts:
+                if (forecast := newest.forecast(by_hand.features(history)))["risk_1h"] in HIGH:
+                    alerts[key] = history[-1] | forecast
+    return alerts
+
+
+@runs(streams.stream_warehouse_alert_history, "made_up in 1 batch", "made_up", "made_up in 7 batches", "sf0.001")
+def test_the_outbox_is_that_of_one_message_at_a_time_however_batches_are_cut(result, folder):
+    told = itemgetter(*STATION, "observed_at", *(f"risk_{horizon}h" for horizon in HORIZONS))
+    expected = alerts_message_by_message(folder).values()
+    assert expected
+    assert sorted((*told(alert), float(alert["nesterov"])) for alert in result.to_pylist()) == sorted(
+        (*told(alert), alert["nesterov"]) for alert in expected
+    )
+
+
+@runs(streams.stream_warehouse_alert_history, "made_up in 1 batch", "made_up", "made_up in 7 batches")
 def test_the_alert_history_shows_each_alert_once_with_its_final_forecast(result, folder):
     final = {FACT_KEY(fact): fact for fact in scored(stated("features_after_messages", folder), folder)}
     reading = itemgetter(*STATION, "observed_at")
@@ -258,8 +286,7 @@ def test_a_warm_start_follows_plain_adam(result, folder):
     assert_same_rows(result, expected)
 
 
-@runs(requests.forecast_all_horizons, "made_up", "sf0.01")
-def test_each_request_continues_its_stations_history(result, folder):
+def answered_requests(folder: str) -> list[dict]:
     facts = grouped(sorted(stated("described_facts", folder), key=FACT_KEY), itemgetter("station_code"))
     expected = []
     for request in input_rows("reading_requests", folder):
@@ -269,7 +296,38 @@ def test_each_request_continues_its_stations_history(result, folder):
             index = by_hand.next_index(history[-1]["index_state"] if history else 0, reading)
             reading["nesterov"] = by_hand.rounded(index)
             expected.append(request | reading | by_hand.features([*history, reading]))
-    assert_same_rows(result, scored(expected, folder))
+    return scored(expected, folder)
+
+
+@runs(requests.forecast_all_horizons, "made_up", "sf0.01")
+def test_each_request_continues_its_stations_history(result, folder):
+    assert_same_rows(result, answered_requests(folder))
+
+
+@runs(requests.submit_to_warehouse, *BOTH, "empty")
+def test_each_submission_is_told_its_outcome_and_its_final_fact(result, folder):
+    station, expected = itemgetter(*STATION), []
+    stations = sorted(input_rows("silver_stations", folder), key=itemgetter("station_id"), reverse=True)
+    stored = grouped(stated("current_readings", folder), itemgetter("station_id"))
+    series = {station(row): {fact["observed_at"]: fact for fact in stored[row["station_id"]]} for row in stations}
+    for request in sorted(input_rows("reading_requests", folder), key=itemgetter("request_id")):
+        reason, reading = by_hand.consume(request["payload"])
+        expected.append(dict.fromkeys(result.column_names) | request)
+        if not by_hand.verdict(request["payload"])["is_valid"]:
+            expected[-1]["outcome"] = "rejected"
+        elif reason:
+            expected[-1]["outcome"] = "quarantined"
+        else:
+            expected[-1]["outcome"] = "superseded"
+            expected[-1] |= {name: reading[name] for name in ("station_code", "observed_at")}
+            series.setdefault(station(reading), {})[reading["observed_at"]] = reading | {"answer": expected[-1]}
+    for readings in series.values():
+        index = 0.0
+        for _, reading in sorted(readings.items()):
+            index = by_hand.next_index(index, reading)
+            fact = {"outcome": "stored", "nesterov": by_hand.rounded(index), "risk": by_hand.risk(index)}
+            reading.get("answer", {}).update(fact, **{name: reading[name] for name in FACT_MEASURES})
+    assert_same_rows(result, expected)
 
 
 def feature_message(message: dict) -> dict:
@@ -288,6 +346,22 @@ def test_every_feature_message_gets_one_answer(result, folder):
     assert_same_rows(result, scored([feature_message(row) for row in input_rows("feature_messages", folder)], folder))
 
 
+@runs(streams.forecast_topic_service, *BOTH, "empty")
+def test_the_service_replies_once_to_every_input_of_both_topics(result, folder):
+    answers = {row["request_id"]: row for row in answered_requests(folder)}
+    asked = [row["request_id"] for row in input_rows("reading_requests", folder)]
+    inputs = [("reading", number, answers.get(number, {})) for number in asked]
+    vectors = scored([feature_message(row) for row in input_rows("feature_messages", folder)], folder)
+    expected = []
+    for kind, number, answer in inputs + [("features", row["msg_offset"], row) for row in vectors]:
+        reply = dict.fromkeys(result.column_names) | answer
+        reply |= {"input_kind": kind, "input_id": number, "status": "scored"}
+        if not reply["risk_1h"]:
+            reply |= {"status": "incomplete" if answer and kind == "reading" else "rejected", "model_version": None}
+        expected.append(reply)
+    assert_same_rows(result, expected)
+
+
 @runs(streams.stream_model_rollover, *BOTH)
 def test_a_message_is_scored_by_the_version_in_force_at_its_arrival(result, folder):
     expected, registered = [], networks(folder)

@@ -77,6 +77,18 @@ def test_a_correction_revises_forecasts_under_every_name_but_withdraws_no_alert(
     assert history == [(at(6), True), (at(7), False), (at(8), False)]
 
 
+@pytest.mark.parametrize("batches", [[[0, 1, 2, 4, 5, 6, 3]], [[0, 1, 2, 4, 5, 6], [3]]])
+def test_a_late_hour_that_completes_a_history_raises_the_alert(spark, topic, send, tmp_path, batches):
+    warehouse, model = Warehouse(spark, f"{tmp_path}/warehouse"), threshold_model("temp_max", 28)
+    job = ForecastStream(warehouse, f"{tmp_path}/stream", lambda: model, "someone@example.invalid")
+    for hours in batches:
+        instants = (made_up.START + hour * made_up.HOUR for hour in hours)
+        send([made_up.payload(made_up.delivered(made_up.station(), instant)) for instant in instants])
+        job.catch_up(topic.stream(spark))
+    alerts = [(row["observed_at"], row["risk_1h"]) for row in rows_of(warehouse.alerts.read())]
+    assert alerts == [(made_up.START + 6 * made_up.HOUR, "Grande")]
+
+
 def test_a_running_scorer_takes_up_new_versions(spark, topic, send, tmp_path, monkeypatch):
     monkeypatch.setattr(registry, "MODELS_PER_PASS", 1)
     models = ModelRegistry(spark, f"{tmp_path}/models")

@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from dryspell.operators import messages
 from dryspell.plans.requests import publish_requests
@@ -19,6 +20,8 @@ SOUND = made_up.payload(READING)
 
 NUMBERS = """0 -0.0 1.005 1.00499999999999999999 -1.005 999.994 999.995 -999.995 1e2 1E+2 25e-1 1e999 0e99 92.0 61.5
     92.00000000000000000001 2147483647 2147483648 -2147483648 1e-25 01 1. .5 +1 0x10 NaN Infinity -Infinity 1d
+    1.00499999999999999999e0 1e-400 92.00000000000000000000000000000001 920e-1 0.092E3 01e1 1e 1.e1 -1e+
+    +007.50000000000000 1.004999999999999999999999999999999999999999 {"a":1e1}
     true null [] [1,] {} {"a":1,"a":2} '1' ١٢""".split()
 TEXTS = r'''"" "null" "é" "\u00e9" "\ud83d\udd25\ud83d\udd25" "ABC" "\"" "\x" "\u12"
     12 1e999 false ["DF"] {"UF":"DF"}'''.split()
@@ -40,6 +43,10 @@ ENVELOPES = [
     f"{SOUND},{SOUND}",
     f"{SOUND}]}}",
     f"[{SOUND}]",
+    f'],"items":[{SOUND}',
+    f'0],"items":[{{}},{SOUND}',
+    f'{SOUND},{{"_mark":"0"}}],"other":[0',
+    f'{SOUND[:-1]}, "ESTACAO": "a\\": 1e5, \\\\", "ALTITUDE": 1e1}}',
     f"{SOUND[:-1]},}}",
     f"{SOUND[:-1]} /* note */}}",
     f'{SOUND[:-1]}, "other": NaN}}',
@@ -96,6 +103,8 @@ def test_the_consumer_gives_the_first_reason_or_the_typed_reading(topic, setting
 def test_the_publisher_lists_every_faulty_field(topic):
     for row in rows_of(messages.validate_requests(topic)):
         assert {name: row[name] for name in messages.VERDICT} == by_hand.verdict(row["payload"]), row["payload"]
+        if row["is_valid"]:
+            assert by_hand.consume(row["message"]) == by_hand.consume(row["payload"]), row["payload"]
 
 
 @runs(requests.publish_readings, "made_up", "sf0.01")
@@ -122,3 +131,13 @@ def test_kafka_records_keep_their_text_and_their_order_within_a_partition(spark)
     layout = "value binary, partition int, offset bigint, timestamp timestamp"
     received = from_kafka_records(made_up.frame(spark, stored, layout)).dropDuplicates(["msg_offset"])
     assert [row["payload"] for row in rows_of(received.sort("msg_offset"))] == [row["payload"] for row in sent]
+
+
+def test_each_key_goes_to_kafka_from_one_task_in_order(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sent = spark.range(500).selectExpr("id AS msg_offset", "string(id % 9) AS message_key", "string(id) AS payload")
+    records = to_kafka_records(sent.repartition(7)).withColumn("task", F.spark_partition_id()).collect()
+    for key in range(9):
+        own = [record for record in records if int(record.key) == key]
+        assert len({record.task for record in own}) == 1
+        assert [int(record.value) for record in own] == list(range(key, 500, 9))

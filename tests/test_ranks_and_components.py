@@ -27,11 +27,12 @@ def test_the_value_at_a_rank_is_exact(spark, count):
     assert value_at_rank(rows, "value", Fraction(4, 5)) == expected
 
 
-@pytest.mark.parametrize("max_local_edges", [25, 10_000])
-def test_components_of_a_long_chain_a_star_and_small_pieces(spark, max_local_edges):
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark, setting, coalesced):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
     nodes = random.Random(2).sample(range(-5000, 5000), 700)
     chain, star, pairs = nodes[:400], nodes[400:600], nodes[600:]
     groups = [chain, star, *zip(pairs[::2], pairs[1::2])]
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *groups[2:], *groups[2:], (9999, 9999)]
-    labels = lowest_connected(frame(spark, [{"a": a, "b": b} for a, b in edges], "a bigint, b bigint"), max_local_edges)
+    labels = lowest_connected(frame(spark, [{"a": a, "b": b} for a, b in edges], "a bigint, b bigint"))
     assert sorted(map(tuple, labels.collect())) == sorted((node, min(group)) for group in groups for node in group)

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 
 from dryspell.forecasting.registry import ModelRegistry
 from dryspell.forecasting.training import TrainingSettings
-from dryspell.plans import exports, gold, merges, refresh
+from dryspell.plans import exports, gold, merges, refresh, submissions
 from dryspell.plans.silver import ConstraintViolation
 from dryspell.queries import workspace
 from dryspell.sources import bucket
@@ -16,7 +17,7 @@ from dryspell.sources.tables import Table
 from dryspell.sources.topics import FolderTopic
 from dryspell.sources.warehouse import Warehouse
 from dryspell.streaming import live_index, monitoring, scoring
-from dryspell.streaming.warehouse import ForecastStream, StationFileStream
+from dryspell.streaming.warehouse import ForecastExportStream, ForecastStream, StationFileStream
 from tests.support import assert_same_rows, stated_in_sql
 
 
@@ -167,6 +168,30 @@ def test_forecast_replies_merged_in_pieces(spark, data, with_stops, tmp_path):
     assert_as_stated(warehouse.forecasts.read(), "merged_forecasts", data)
 
 
+def test_exported_forecasts_survive_stops_and_a_second_run(spark, data, with_stops, tmp_path):
+    warehouse, database = Warehouse(spark, str(tmp_path)), Database("jdbc:derby:memory:forecasts;create=true")
+    warehouse.forecasts.replace(merges.without_fact(data.table("station_forecasts")))
+    copy, feed = f"{tmp_path}/published", data.replay("forecast_replies", 2)
+    exports.export_forecasts(warehouse, database, copy)
+    in_two_deliveries(lambda: ForecastExportStream(warehouse, f"{tmp_path}/stream", database, copy), feed, with_stops)
+    assert_as_stated(exports.read_exported_forecasts(spark, database), "merged_forecasts", data)
+
+    current = warehouse.forecasts.read()
+    with pytest.raises(Exception, match="duplicate key"):
+        exports.export_forecasts(warehouse, database, copy, changes=current.union(current))
+    assert_as_stated(exports.read_exported_forecasts(spark, database), "merged_forecasts", data)
+    exports.export_forecasts(warehouse, database, copy)
+    assert_same_rows(exports.read_exported_forecasts(spark, database), pq.read_table(copy))
+
+
+def test_a_submission_that_is_run_again_doubles_nothing(data, tmp_path):
+    warehouse, requests = workspace.adopted_warehouse(data), data.table("reading_requests")
+    outcomes = submissions.submit(warehouse, requests, str(tmp_path)).toArrow()
+    version = warehouse.facts.version()
+    assert_same_rows(submissions.submit(warehouse, requests, str(tmp_path)), outcomes)
+    assert warehouse.facts.version() == version
+
+
 def test_alerts_are_queued_once(data, tmp_path):
     replies = data.table("forecast_replies")
     for part in (replies.where("reply_id < 70"), replies, replies):
@@ -189,7 +214,7 @@ def test_the_batch_flow_stops_at_a_failed_stage_and_is_taken_up_there(spark, dat
     warehouse, models = Warehouse(spark, paths[1]), ModelRegistry(spark, paths[2])
 
     def run(run_id: str, strict: bool = False) -> None:
-        options = refresh.RefreshOptions(run_id, strict, escaped_names=True)
+        options = refresh.RefreshOptions(run_id, strict)
         refresh.refresh_and_train(spark, *paths, options, TrainingSettings(epochs=2))
 
     with pytest.raises(ConstraintViolation):

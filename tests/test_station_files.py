@@ -5,10 +5,12 @@ import random
 import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from dryspell.operators import station_files
 from dryspell.plans.bronze import load_bronze
+from dryspell.plans.refresh import refresh_warehouse
 from dryspell.schemas import MEASURE_FIELDS, STATION_FILES
 from dryspell.sources import bucket
 from dryspell.sources.dataset import Dataset
@@ -79,5 +81,21 @@ def test_an_unpacked_archive_reads_back_with_every_name_and_empty_object(spark,
     bucket.unpack_archive(Dataset(spark, folders["made_up"]).table("station_files"), str(folder))
     assert list(tmp_path.iterdir()) == [folder]
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
-    load_bronze(warehouse, bucket.read_bucket(spark, str(folder), escaped_names=True))
+    load_bronze(warehouse, bucket.read_bucket(spark, str(folder)))
     assert_same_rows(warehouse.load_report.read(), stated_in_sql("file_load_report", folders["made_up"]))
+
+
+@pytest.mark.parametrize("folders_per_task", [1, 256])
+def test_a_refresh_loads_or_reports_every_object_whatever_its_name(spark, tmp_path, monkeypatch, folders_per_task):
+    monkeypatch.setattr(bucket, "FOLDERS_PER_TASK", folders_per_task)
+    sound = ["a.csv", "_2023/b.csv", "x/_c.csv", ".d.csv", "x/.y/_z/e%2F.CSV"]
+    lines = (made_up.file_line(made_up.delivered(PLACE, made_up.START + hour * made_up.HOUR)) for hour in range(5))
+    contents = {name: made_up.station_file(PLACE, [line]) for name, line in zip(sound, lines)}
+    for name, content in (contents | {"nothing.csv": b"", "x/_notes.txt": b"notes"}).items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_bytes(content)
+
+    warehouse = refresh_warehouse(spark, f"{tmp_path}/files", f"{tmp_path}/warehouse")
+    report = dict(warehouse.load_report.read().select("file_path", "status").collect())
+    assert report == dict.fromkeys(sound, "loaded") | {"nothing.csv": "bad_preamble", "x/_notes.txt": "ignored"}
+    assert warehouse.facts.read().count() == len(sound)

@@ -1,15 +1,17 @@
 """Tables stay whole through stops and repeats, and scratch space is cleaned up."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dryspell.sources import folders, tables
-from dryspell.sources.tables import Table
+from dryspell.sources.tables import FileLayout, Table, publish_parquet
 from tests.made_up import frame
-from tests.support import most_rows_scanned
+from tests.support import final_plan, most_rows_scanned
 
 LAYOUT = "id bigint, value string"
 
@@ -79,6 +81,40 @@ def test_many_changes_are_folded_into_a_snapshot(table, rows, monkeypatch):
     assert content(table.read()) == [(0, "4"), *((key, "new") for key in range(1, 6))]
 
 
+@pytest.mark.parametrize("key", [["id"], []])
+def test_a_read_touches_few_folders_however_small_the_writes(spark, rows, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_WRITES", 4)
+    table = Table(spark, str(tmp_path), LAYOUT, key)
+    table.replace(spark.range(100, 30_000).selectExpr("id", "sha2(string(id), 256) AS value"))
+    for batch in range(24):
+        (table.upsert if key else table.append)(rows({batch % 5: f"{batch:02d}"}), batch)
+
+    monkeypatch.delattr(folders, "children")
+    read = Table(spark, str(tmp_path), LAYOUT, key).read()
+    live = sorted({Path(file).parent.name for file in read.inputFiles()})
+    assert len(live) <= 5 and live[0].startswith("0000000001-snapshot")
+    assert content(read.where("id < 100")) == sorted((n % 5, f"{n:02d}") for n in range(19 if key else 0, 24))
+
+
+def test_partitions_without_changes_stay_plain_scans(spark, tmp_path):
+    def numbered(first: int, stop: int):
+        return spark.range(first, stop).selectExpr("id", f"{first} AS value", "id DIV 10 AS ten")
+
+    table = Table(spark, str(tmp_path), "id bigint, value int, ten int", ["id"], FileLayout(["ten"]))
+    table.replace(numbered(0, 30))
+    table.upsert(numbered(25, 28))
+    assert content(table.read()) == [(n, 25 if 25 <= n < 28 else 0, n // 10) for n in range(30)]
+    assert re.search(r"PartitionFilters: \[NOT .*= 2\)", final_plan(table.read()))
+
+
+def test_a_publication_is_plain_parquet_also_after_a_rerun_and_displaces_nothing_else(rows, tmp_path):
+    publish_parquet(rows({1: "a", 2: "b"}), f"{tmp_path}/report")
+    assert content(publish_parquet(rows({3: "c"}), f"{tmp_path}/report")) == [(3, "c")]
+    assert pq.read_table(tmp_path / "report").to_pylist() == [{"id": 3, "value": "c"}]
+    with pytest.raises(FileExistsError):
+        publish_parquet(rows({4: "d"}), str(tmp_path))
+
+
 def test_a_lookup_of_recent_keys_skips_older_files(spark, tmp_path):
     def instants(first: int, last: int):
         return spark.range(first, last, 1, 4).selectExpr("timestamp_seconds(id) AS at")
