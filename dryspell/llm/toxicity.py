@@ -122,10 +122,14 @@ def _graded(gains: np.ndarray) -> np.ndarray:
 
 
 def _features(evidence: np.ndarray) -> np.ndarray:
-    """A constant, the evidence of the worst passage, and the length, since long texts hold worse ones by chance."""
-    running = np.cumsum(np.append(0, evidence))
+    """A constant, the evidence of the worst passage, and the length.
+
+    Long texts hold worse passages by chance. That is discounted from the start, since a sample of texts of
+    similar length cannot teach it.
+    """
+    running, length = np.cumsum(np.append(0, evidence)), np.log(len(evidence))
     worst_passage = (running - np.minimum.accumulate(running)).max()
-    return np.array([1, np.arcsinh(worst_passage), np.log(len(evidence))])
+    return np.array([1, np.arcsinh(worst_passage) - length / 3, length])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
