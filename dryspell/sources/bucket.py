@@ -45,18 +45,21 @@ def read_bucket(spark: SparkSession, folder: str) -> DataFrame:
 def watch_bucket(spark: SparkSession, folder: str, log: str, every_seconds: float | None = None) -> Iterator[DataFrame]:
     """Look for new uploads of `.csv` objects, once or at intervals, and yield the stream of all of them each time.
 
-    Uploads are noted in the folder `log`, so each is in the stream once.
+    Uploads are noted in the folder `log`, so each is in the stream once. It is also yielded before the first look,
+    so that uploads noted before a stop never share a batch with later ones of the same path.
     """
     root = folders.qualified(spark, folder)
     folders.create(spark, log)
+    notes = spark.readStream.schema(_LISTING).parquet(f"{log}/uploads-*")
+    stream = _fetched(notes.repartition(shuffle_width(spark), "name"), root)
+    yield stream
     while True:
         with folders.staging_scope(spark):
             noted = spark.read.schema(_LISTING).parquet(log, recursiveFileLookup=True)
             uploads = _list(spark, root).where(r"name RLIKE r'(?i)\.csv\z'").join(noted, noted.columns, "left_anti")
             if not (uploads := folders.stage(uploads)).isEmpty():
                 folders.reveal(spark, folders.write_hidden(uploads, log), f"{log}/uploads-{uuid.uuid4().hex}")
-        stream = spark.readStream.schema(_LISTING).parquet(f"{log}/uploads-*")
-        yield _fetched(stream.repartition(shuffle_width(spark), "name"), root)
+        yield stream
         if every_seconds is None:
             return
         time.sleep(every_seconds)
