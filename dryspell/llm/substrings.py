@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.llm.rows import concatenated, document_key, materialized, unwrapped, wrapped
+from dryspell.llm.rows import annotated, concatenated, document_key, materialized, unwrapped, wrapped
 from dryspell.llm.suffix_arrays import repeated_windows
 from dryspell.operators.keyed import lookup
 
@@ -48,7 +48,7 @@ def drop_repeated_substrings(
     texts = rows.selectExpr("key", "0 AS origin", f"{content} AS bytes").where(f"length(bytes) >= {min_length}")
     spans = materialized(_merged(_repeated_spans(texts, min_length, shard_bytes, max_sharers)))
 
-    marked = rows.join(spans, "key", "left").selectExpr(
+    marked = annotated(rows, spans, ["key"], "left").selectExpr(
         "row", f"{content} AS bytes", "coalesce(spans, CAST(array() AS ARRAY<STRUCT<start INT, stop INT>>)) AS spans"
     )
     gaps = """zip_with(array_prepend(spans.stop, 0), array_append(spans.start, length(bytes)),
@@ -58,23 +58,24 @@ def drop_repeated_substrings(
 
 def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int, max_sharers: int) -> DataFrame:
     """The `key`, `start` and `stop` of runs of repeated windows, for `bytes` that lie at `origin` in a document."""
-    found = []
+    searched, volume, copied = [], 0, []
     for anchor_length in sorted({math.ceil(min_length / 3), min_length - math.isqrt(min_length) + 1, min_length}):
         stretches = _shared_stretches(texts, min_length, anchor_length)
         is_crowded = F.col("sharers") > max_sharers
-        volumes = dict(stretches.groupBy(is_crowded).agg(F.sum("size")).collect())
-        shards = volumes.get(False, 0) // shard_bytes + 1
-        found.append(_search(stretches.where(~is_crowded), min_length, shards))
-        if True not in volumes:
+        spread_bytes, most_sharers = stretches.agg(F.sum(F.when(~is_crowded, F.col("size"))), F.max("sharers")).first()
+        searched.append(stretches.where(~is_crowded))
+        volume += spread_bytes or 0
+        if (most_sharers or 0) <= max_sharers:
             break
 
         crowded = stretches.where(is_crowded)
         contents = crowded.groupBy("bytes").agg(F.expr("count(*) AS copies"), F.expr("min((key, origin)) AS first"))
         contents = materialized(contents)
         copies = crowded.join(contents.where("copies > 1"), "bytes", "left_semi")
-        found.append(copies.selectExpr("key", "origin AS start", "origin + size AS stop"))
+        copied.append(copies.selectExpr("key", "origin AS start", "origin + size AS stop"))
         texts = contents.select("first.key", "first.origin", "bytes")
-    return reduce(DataFrame.union, found)
+    found = _search(reduce(DataFrame.union, searched), min_length, shards=volume // shard_bytes + 1)
+    return reduce(DataFrame.union, copied, materialized(found))
 
 
 def _shared_stretches(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
@@ -87,7 +88,7 @@ def _shared_stretches(texts: DataFrame, min_length: int, anchor_length: int) ->
     wanted = shared.groupBy("key", "origin").agg(
         F.expr("sort_array(collect_set((start, size, anchor, sharers))) AS wanted")
     )
-    fetched = texts.join(materialized(wanted), ["key", "origin"]).selectExpr("key", "origin", "bytes", "inline(wanted)")
+    fetched = annotated(texts, wanted.hint("rebalance"), ["key", "origin"]).selectExpr("*", "inline(wanted)")
     return materialized(
         fetched.selectExpr(
             "key", "origin + start AS origin", "substring(bytes, start + 1, size) AS bytes", "size", "anchor", "sharers"
