@@ -55,7 +55,9 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`: the one with the smallest id, nulls last."""
     members = _members(docs, shingle_words, max_distance)
     keepers = members.groupBy("component").agg(F.expr("min_by(key, struct(key.doc_id IS NULL, key)) AS key"))
-    unrepeated = top_per_key(wrapped(docs, key=document_key()), ["key"], ["key"], 1)
+    # With exactly the type of the staged keys, the join reuses the shuffle that removes repeated rows.
+    key = document_key().cast(keepers.schema["key"].dataType)
+    unrepeated = top_per_key(wrapped(docs, key=key), ["key"], ["key"], 1)
     return unwrapped(unrepeated.join(keepers, "key", "left_semi"))
 
 

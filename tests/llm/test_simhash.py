@@ -1,5 +1,6 @@
 """Fingerprints and their groups against a comparison of all pairs."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dryspell.llm import queries, simhash, vantage
 from tests.llm import by_hand, made_up
-from tests.support import assert_same_rows, input_rows, rows_of, runs
+from tests.support import assert_same_rows, final_plan, input_rows, rows_of, runs
 
 ORIGINAL = made_up.prose("original", 1500)
 EDITED = [ORIGINAL.replace(" of ", " OFF ", edits) for edits in range(0, 40, 2)]
@@ -39,8 +40,11 @@ def test_odd_rows_and_a_chain_of_edits(spark):
     assert_same_rows(found.withColumn("fingerprint", F.format_string("%016x", "fingerprint")), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
-    kept = rows_of(simhash.drop_near_duplicates(made_up.corpus(spark, ROWS, clashing=True)))
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    deduplicated = simhash.drop_near_duplicates(made_up.corpus(spark, ROWS, clashing=True))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key", final_plan(deduplicated))) == 2
+    kept = rows_of(deduplicated)
     made_up.assert_carried(kept)
     # The id -10 names two groups, since it has two different texts.
     assert Counter(row["doc_id"] for row in kept) == Counter([*{row["component_id"] for row in groups(ROWS)}, -10])
