@@ -1,9 +1,10 @@
 """Running totals and ranks within keys of any size, without giving a key to one task."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,20 +33,32 @@ def dealt_to_runs(
 
     `fields` names the values of a run: first the key, then its number of rows, then any others. Each row gets
     those others and its `step` within the run, from 0. The runs are broadcast, so they must not grow with the data.
+
+    A key's ranks are cut into as many equal bands as it has runs, and a row is compared only with the runs that
+    reach into its band. Those are at most two on average, even where a common key has thousands.
     """
     key, count, *others = fields
-    columns = {name: pa.array([run[place] for run in runs], pa.int64()) for place, name in enumerate(fields)}
-    sizes, firsts = {}, []
+    sizes, firsts = Counter(), []
     for run_key, run_rows, *_ in runs:
-        firsts.append(sizes.get(run_key, 0))
-        sizes[run_key] = firsts[-1] + run_rows
+        firsts.append(sizes[run_key])
+        sizes[run_key] += run_rows
+    columns = {name: [run[place] for run in runs] for place, name in enumerate(fields)}
+    widths = {run_key: sizes[run_key] // number + 1 for run_key, number in Counter(columns[key]).items()}
 
     spark = rows.sparkSession
-    plan = spark.createDataFrame(pa.table(columns | {"_first": pa.array(firsts, pa.int64())}))
-    key_rows = pa.table([list(sizes), list(sizes.values())], pa.schema({key: pa.int64(), "key_rows": pa.int64()}))
-    ranked = with_total_before(rows.join(F.broadcast(spark.createDataFrame(key_rows)), key), key, "1", ties)
+    keys = _bigints(spark, {key: sizes.keys(), "key_rows": sizes.values(), "_width": map(widths.get, sizes)})
+    plan = _bigints(spark, columns | {"_first": firsts, "_width": map(widths.get, columns[key])}).selectExpr(
+        *fields, "_first", f"explode(sequence(_first DIV _width, (_first + {count} - 1) DIV _width)) AS _band"
+    )
     return (
-        ranked.join(F.broadcast(plan), key)
+        with_total_before(rows.join(F.broadcast(keys), key), key, "1", ties)
+        .withColumn("_band", F.expr("before DIV _width"))
+        .join(F.broadcast(plan), [key, "_band"])
         .where(f"before >= _first AND before < _first + {count}")
         .selectExpr(*rows.columns, *others, "before - _first AS step")
     )
+
+
+def _bigints(spark: SparkSession, columns: Mapping[str, Iterable[int]]) -> DataFrame:
+    arrays = {name: pa.array(list(values), pa.int64()) for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))
