@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.llm.ranking import dealt_to_runs
@@ -40,7 +40,7 @@ def assign_shards(
 
     No shard exceeds the mean by more than the share `slack`, rounded up. Without slack, counts are at most one
     apart. Only the key decides, so copies of a text spread evenly. Null and repeated keys are placed like any
-    other, one slot per row, in no particular order among themselves.
+    other, one slot per row, in no particular order among themselves. However common, no key goes to one task.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be a shard and a virtual node, and slack cannot be negative.")
@@ -51,7 +51,7 @@ def assign_shards(
     def arc_of(positions: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(shared.value, positions.to_numpy()) % len(shared.value))
 
-    placed = materialized(wrapped(rows, arc=arc_of(F.xxhash64(key)), draw=F.xxhash64(F.xxhash64(key))))
+    placed = materialized(wrapped(rows, arc=arc_of(F.xxhash64(key)), draw=_draw(F.xxhash64(key))))
     transfers = settle_loads(dict(placed.groupBy("arc").count().collect()), owners, slack)
     return unwrapped(
         dealt_to_runs(placed, transfers, Transfer._fields),
@@ -99,3 +99,17 @@ def settle_loads(arc_keys: Mapping[int, int], owners: Sequence[int], slack: floa
                 travelling.appendleft((arc, left))
                 break
     return transfers
+
+
+def _draw(position: Column) -> Column:
+    """A row's turn within its arc. It follows from the position alone, unless that repeats within a batch of rows.
+
+    Equal draws are ranked by one task, so the rows of a common key each get their own.
+    """
+
+    @F.arrow_udf("boolean")
+    def repeats(positions: pa.Array) -> pa.Array:
+        _, numbers, counts = np.unique(positions.to_numpy(), return_inverse=True, return_counts=True)
+        return pa.array(counts[numbers] > 1)
+
+    return F.xxhash64(position, F.when(repeats(position), F.monotonically_increasing_id()))

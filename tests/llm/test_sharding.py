@@ -74,3 +74,12 @@ def test_written_shards_hold_their_rows_in_order_of_slot(spark, tmp_path, settin
     for shard in range(3):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(300))
+
+
+def test_keys_that_hold_a_third_of_the_rows_are_ranked_apart_and_overflow_evenly(spark):
+    rows = spark.range(0, 6000, 1, 3).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS doc_id")
+    assert rows.select(sharding._draw(F.xxhash64("doc_id"))).distinct().count() == 6000
+
+    placed = sharding.assign_shards(rows, 8).collect()
+    assert sorted(row.id for row in placed) == list(range(6000))
+    assert sorted((row.shard, row.slot) for row in placed) == [divmod(place, 750) for place in range(6000)]
