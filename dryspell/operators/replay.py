@@ -6,47 +6,86 @@ from the end of a batch alone would hide the states in between, and make alerts
 The readings of a station code are swept once in order of time. The sweep carries a list of outlooks: what the
 past looks like from each offset on. Outlooks that have become equal merge, and those that no later reading lives
 in are dropped, so the list is only as long as the messages are out of order.
+
+A code with too many readings for one task is cut into slices, which are swept in parallel. Each begins with a
+lead-in: a few rows that leave the sweep with the same outlooks as all the earlier slices would.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dryspell.functions import nesterov
-from dryspell.operators import features
+from dryspell.operators.features import HISTORY, INPUTS, features_from_history
+from dryspell.operators.keyed import lookup
+from dryspell.operators.series import IS_CUT, SLICE, Series
 from dryspell.schemas import FACT_MEASURES, READING_KEY
+from dryspell.sources.folders import stage
 
 # The offset from which stored facts hold.
 _STORED = -(2**63)
+_FIRST_STREAMED = f"min(IF(is_streamed, msg_offset, {2**63 - 1}L))"
 
-_LOWEST_INDEX, _HIGHEST_INDEX = nesterov.CURRENT.bounds
-_HISTORY_SIZE = features.HISTORY * len(features.INPUTS)
+_HISTORY_SIZE = HISTORY * len(INPUTS)
 
 _STATES = pa.schema(
     {"station_id": pa.int64(), "micros": pa.int64(), "msg_offset": pa.int64(), "inputs": pa.list_(pa.float64())}
 )
+_VERSIONS = pa.schema(
+    {"station_code": pa.string()}
+    | dict.fromkeys(("part", "micros", "station_id", "msg_offset", "horizon"), pa.int64())
+    | dict.fromkeys(("index_state", "factor", "increment", "lowest", "highest"), pa.float64())
+    | {"is_streamed": pa.bool_(), "measures": pa.list_(pa.float64())}
+)
+_PART = ("station_code", "part")
+_READING = attrgetter("micros", "station_id")
 _SINCE = attrgetter("since")
 
 
 class _Version(NamedTuple):
-    """A reading as it is from `msg_offset` on. No later reading is streamed before the offset `horizon`."""
+    """A reading as it is from `msg_offset` on. No later reading is streamed before the offset `horizon`.
+
+    `part` is the slice whose sweep needs it. Its index is `index_state` until its station has a row without one.
+    From there on, each row advances the index by a clamped step.
+    """
 
     station_code: str
+    part: int
     micros: int
     station_id: int
     msg_offset: int
-    is_streamed: bool
+    horizon: int
     index_state: float | None
     factor: float
     increment: float
+    lowest: float
+    highest: float
+    is_streamed: bool
     measures: list[float | None]
-    horizon: int
+
+    def advance(self, index: float) -> float:
+        return min(max(self.factor * index + self.increment, self.lowest), self.highest)
+
+    def after(self, earlier: "_Version") -> "_Version":
+        """One row that leaves the station's index as `earlier` and then this one do."""
+        if self.index_state is not None:
+            return self
+        if earlier.index_state is not None:
+            return self._replace(index_state=self.advance(earlier.index_state))
+        return self._replace(
+            factor=self.factor * earlier.factor,
+            increment=self.factor * earlier.increment + self.increment,
+            lowest=self.advance(earlier.lowest),
+            highest=self.advance(earlier.highest),
+        )
 
 
 class _Outlook(NamedTuple):
@@ -68,44 +107,106 @@ def feature_states(stored: DataFrame, messages: DataFrame) -> DataFrame:
     versions = stored.selectExpr(*shared, f"{_STORED}L AS msg_offset", "is_streamed", "index_state").union(
         messages.selectExpr(*shared, "msg_offset", "true", "double(NULL)")
     )
-    later = "PARTITION BY station_code ORDER BY observed_at DESC, station_id DESC"
+    lowest, highest = nesterov.CURRENT.bounds
     derived = {
+        "part": F.expr("0L"),
         "micros": F.unix_micros("observed_at"),
         "factor": nesterov.factor(),
         "increment": nesterov.increment(),
+        "lowest": F.lit(float(lowest)),
+        "highest": F.lit(float(highest)),
         "measures": F.array(*(F.col(name).cast("double") for name in FACT_MEASURES)),
-        "horizon": F.expr(f"min(IF(is_streamed, msg_offset, {2**63 - 1}L)) OVER ({later})"),
     }
-    ordered = versions.repartition("station_code").withColumns(derived).select(*_Version._fields)
-    states = ordered.sortWithinPartitions(*_Version._fields[:4]).mapInArrow(
-        _sweep_codes, "station_id bigint, micros bigint, msg_offset bigint, inputs array<double>"
-    )
-    history = F.array(*(F.struct(*_inputs(back + 1)) for back in range(features.HISTORY))).alias("_history")
+    series = Series.of(versions.withColumns(derived).drop("observed_at", *FACT_MEASURES), ["station_code"], ["micros"])
+    parts = (_with_lead_ins(series.rows) if series.is_cut else series.rows).repartition(*_PART)
+    horizon = F.expr(f"{_FIRST_STREAMED} OVER (PARTITION BY station_code, part ORDER BY micros DESC, station_id DESC)")
+    states = _in_order(parts.withColumn("horizon", horizon), _PART, _sweep, _STATES)
+    history = F.array(*(F.struct(*_inputs(back + 1)) for back in range(HISTORY))).alias("_history")
     observed_at = F.timestamp_micros("micros").alias("observed_at")
     rows = states.hint("rebalance").select("station_id", observed_at, "msg_offset", *_inputs(0), history)
-    return features.features_from_history(rows, "_history")
+    return features_from_history(rows, "_history")
 
 
 def _inputs(back: int) -> list[Column]:
     """The inputs of the reading that lies `back` readings before a state's own."""
-    *measures, index = (f"inputs[{back * len(features.INPUTS) + place}]" for place in range(len(features.INPUTS)))
+    *measures, index = (f"inputs[{back * len(INPUTS) + place}]" for place in range(len(INPUTS)))
     values = [*map(F.expr, measures), nesterov.rounded(index)]
-    return [value.alias(name) for name, value in zip(features.INPUTS, values)]
+    return [value.alias(name) for name, value in zip(INPUTS, values)]
+
+
+def _with_lead_ins(versions: DataFrame) -> DataFrame:
+    """Each slice as a `part` of its own, with its lead-in. Slices are condensed in parallel, and only then chained."""
+    changes = versions.where("index_state IS NULL").groupBy("station_id").agg(F.min("micros").alias("changed_at"))
+    still_valid = F.expr("IF(micros >= changed_at, NULL, index_state)")
+    versions = stage(lookup(versions, changes, ["station_id"], "left").withColumn("index_state", still_valid))
+
+    cut = versions.where(IS_CUT).drop("part")
+    later = f"OVER (PARTITION BY station_code ORDER BY {SLICE} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    successors = (
+        cut.groupBy("station_code", SLICE)
+        .agg(F.expr(f"{_FIRST_STREAMED} AS first_streamed"))
+        .selectExpr("station_code", SLICE, f"min({SLICE}) {later} AS part", f"min(first_streamed) {later} AS horizon")
+        .where("part IS NOT NULL")
+    )
+    lead_ins = cut.join(successors, ["station_code", SLICE])
+    for group in (_PART, ["station_code"]):
+        lead_ins = _in_order(lead_ins.repartition(*group), group, _lead_ins, _VERSIONS)
+    return versions.withColumn("part", F.col(SLICE)).unionByName(lead_ins, allowMissingColumns=True)
+
+
+def _in_order(
+    versions: DataFrame, group: Sequence[str], walk: Callable[[Iterable[_Version]], Iterator[tuple]], result: pa.Schema
+) -> DataFrame:
+    """Stream each `group` of versions, which must lie in one partition, through `walk`."""
+
+    def walk_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (_Version(*row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        walked = (row for _, series in groupby(rows, attrgetter(*group)) for row in walk(series))
+        for some in batched(walked, 4096):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=result)
+
+    ordered = versions.select(*_Version._fields).sortWithinPartitions(*_PART, "micros", "station_id", "msg_offset")
+    return ordered.mapInArrow(walk_groups, from_arrow_schema(result))
 
 
-def _sweep_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    versions = (_Version(*row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    states = (state for _, series in groupby(versions, attrgetter("station_code")) for state in _sweep(series))
-    for some in batched(states, 4096):
-        yield pa.record_batch(list(map(list, zip(*some))), schema=_STATES)
+def _lead_ins(slices: Iterable[_Version]) -> Iterator[_Version]:
+    """For consecutive slices, marked with the `part` and `horizon` that follow them: all before each part, in short."""
+    past = []
+    for (part, horizon), versions in groupby(slices, attrgetter("part", "horizon")):
+        past = list(_condensed(chain(past, versions), horizon))
+        yield from (version._replace(part=part, is_streamed=False) for version in past)
+
+
+def _condensed(series: Iterable[_Version], horizon: int) -> Iterator[_Version]:
+    """Fewer rows that give the same outlooks from `horizon` on.
+
+    A reading is settled if no message changes it after that offset. The last few settled ones make the history,
+    and each run of earlier ones is folded into one row per station. The others keep their versions.
+    """
+    recent, settled, folded = deque(), 0, {}
+    for _, group in groupby(series, _READING):
+        versions = list(group)
+        if versions[-1].msg_offset <= horizon:
+            versions, settled = [versions[-1]._replace(msg_offset=_STORED)], settled + 1
+        recent.append(versions)
+        while settled > HISTORY:
+            oldest = recent.popleft()
+            if (last := oldest[-1]).msg_offset == _STORED:
+                earlier = folded.pop(last.station_id, None)
+                folded[last.station_id] = last.after(earlier) if earlier else last
+                settled -= 1
+            else:
+                yield from chain(folded.values(), oldest)
+                folded = {}
+    yield from chain(folded.values(), *recent)
 
 
 def _sweep(series: Iterable[_Version]) -> Iterator[tuple]:
     outlooks, seeds, changed = [_Outlook(_STORED, {}, ())], {}, set()
-    for (micros, station), group in groupby(series, attrgetter("micros", "station_id")):
+    for (micros, station), group in groupby(series, _READING):
         versions = list(group)
         offsets = [version.msg_offset for version in versions]
-        if offsets != [_STORED]:
+        if versions[-1].index_state is None:
             changed.add(station)
         elif station not in changed:
             seeds[station] = versions[0].index_state
@@ -117,7 +218,7 @@ def _sweep(series: Iterable[_Version]) -> Iterator[tuple]:
         for since, indexes, history in outlooks[first:]:
             version, index = versions[bisect_right(offsets, since) - 1], indexes.get(station, seeds.get(station, 0.0))
             if station in changed:
-                index = min(max(version.factor * index + version.increment, _LOWEST_INDEX), _HIGHEST_INDEX)
+                index = version.advance(index)
                 indexes = indexes | {station: index}
             inputs = (*version.measures, index, *history)
             if version.is_streamed and inputs != previous:
