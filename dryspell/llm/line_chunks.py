@@ -1,13 +1,10 @@
-"""Removing repeated blocks of lines, found by content-defined chunking. All work is done by built-in SQL functions.
+"""Removing repeated blocks of lines. All work is done by built-in SQL functions.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends where it has a local minimum (Bjørner,
-Blass and Gurevich, 2010). Whether a chunk ends at a line depends on the few lines around it alone, so a shared
-block is cut alike wherever it stands. The lines at its edges may fall into chunks that differ, and then stay.
+A chunk of a few lines starts at every line, so chunks overlap. A repeated block that is at least as long as a chunk
+is covered by repeated chunks from its first line to its last, whatever stands around it.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,66 +12,40 @@ from pyspark.sql import functions as F
 from dryspell.llm.rows import annotated, document_key, materialized, unwrapped, wrapped
 from dryspell.operators.keyed import lookup
 
-WINDOW_LINES = 2
 MIN_LINES = 2
 
 _TWO_FILLED_LINES = r"(?d)\A\s*+\S.*+\n\s*+\S"
 
 
-def chunks(text: Column, window_lines: int = WINDOW_LINES, min_lines: int = MIN_LINES) -> Column:
-    """The chunks of a text, which joined by line feeds give the text again; null for null.
+def chunks(text: Column, min_lines: int = MIN_LINES) -> Column:
+    """Every stretch of `min_lines` lines of a text, in order; null for null."""
 
-    Each has at least `min_lines` lines unless the whole text has fewer, and about `2 * min_lines - 1` on average.
-    """
-
-    def rolling(hashes: Column) -> Column:
-        def roll(own: Column, place: Column) -> Column:
-            earlier = (_rotated(F.get(hashes, place - back), back) for back in range(1, window_lines))
-            return reduce(lambda rolled, other: rolled.bitwiseXOR(other), earlier, own)
-
-        return F.transform(hashes, roll)
-
-    def cuts(rolled: Column) -> Column:
-        def is_cut(place: Column) -> Column:
-            own, count = F.get(rolled, place - 1), F.size(rolled)
-            lowest = (
-                (own < F.get(rolled, place - 1 - step)) & (own <= F.get(rolled, place - 1 + step))
-                for step in range(1, min_lines)
-            )
-            return (place == 0) | (place == count) | reduce(and_, lowest, place.between(min_lines, count - min_lines))
-
-        return F.filter(F.sequence(F.lit(0), F.size(rolled)), is_cut)
-
-    def chunked(lines: Column) -> Column:
-        def between(start: Column, stop: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(start, stop - 1), lambda place: lines[place]), "\n")
+    def chunked(lines: Column, numbers: Column) -> Column:
+        count = F.greatest(F.size(numbers) - min_lines + 1, F.lit(0))
+        firsts, lasts = F.slice(numbers, 1, count), F.slice(numbers, min_lines, count)
+        return F.zip_with(firsts, lasts, lambda first, last: _joined(lines, first, last))
 
-        def cut_at(bounds: Column) -> Column:
-            return F.zip_with(F.slice(bounds, 1, F.size(bounds) - 1), F.slice(bounds, 2, F.size(bounds)), between)
+    return _with_lines(text, chunked)
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return reduce(_with_value, [rolling, cuts, cut_at], hashes)
 
-    return F.when(text.isNotNull(), _with_value(F.split(text, "\n"), chunked))
-
-
-def drop_repeated_chunks(docs: DataFrame, window_lines: int = WINDOW_LINES, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Remove from `text` each chunk that equals an earlier one byte for byte, and count them in `n_removed_chunks`.
 
-    Earlier means in a document with a lower id, nulls first, or higher up in the same one. Chunks with fewer than
-    two non-blank lines always stay. Every row is returned: a null text stays null, and a text that loses all its
-    chunks becomes empty. Repeated rows are one document, so they get the same result and don't remove each other.
+    Earlier means in a document with a lower id, nulls first, or higher up in the same one.
+    Chunks with fewer than two non-blank lines always stay.
+
+    Every row is returned: a null text stays null, and a text that loses all its lines becomes empty. Repeated rows
+    are one document, so they get the same result and don't remove each other.
 
     Hashes single out the chunks that may repeat. Only those are fetched and compared, and however many documents
     share a chunk, each task sends one row for it.
     """
-    parts = chunks(F.col("row.text"), window_lines, min_lines)
+    text = F.col("row.text")
     rows = wrapped(docs, key=document_key())
-    removed = materialized(_later_occurrences(_suspects(rows, parts)))
-    kept = F.expr("transform(array_except(sequence(0, size(parts) - 1), places), place -> parts[place])")
+    removed = materialized(_later_occurrences(_suspects(rows, chunks(text, min_lines))))
     return unwrapped(
-        annotated(rows, removed, ["key"], "left").withColumn("parts", F.when(F.col("places").isNotNull(), parts)),
-        text=F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")),
+        annotated(rows, removed, ["key"], "left"),
+        text=F.when(F.col("places").isNull(), text).otherwise(_without(text, F.col("places"), min_lines)),
         n_removed_chunks=F.coalesce(F.array_size("places"), F.lit(0)),
     )
 
@@ -96,10 +67,29 @@ def _later_occurrences(suspects: DataFrame) -> DataFrame:
     return later.groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
+def _without(text: Column, places: Column, min_lines: int) -> Column:
+    """The text without the lines of its chunks at `places`."""
+    covered = F.flatten(F.transform(places, lambda place: F.sequence(place, place + min_lines - 1)))
+
+    def shortened(lines: Column, numbers: Column) -> Column:
+        return F.array_join(F.transform(F.array_except(numbers, covered), lambda number: lines[number]), "\n")
+
+    return _with_lines(text, shortened)
+
+
+def _joined(lines: Column, first: Column, last: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(first, last), lambda number: lines[number]), "\n")
+
+
+def _with_lines(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """`use` of the text's lines and their numbers; null for null."""
+
+    def numbered(lines: Column) -> Column:
+        return _with_value(F.sequence(F.lit(0), F.size(lines) - 1), lambda numbers: use(lines, numbers))
+
+    return F.when(text.isNotNull(), _with_value(F.split(text, "\n"), numbered))
+
+
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once instead of at every mention inside a lambda."""
     return F.transform(F.array(value), use)[0]
-
-
-def _rotated(bits: Column, places: int) -> Column:
-    return F.coalesce(F.shiftleft(bits, places).bitwiseOR(F.shiftrightunsigned(bits, 64 - places)), F.lit(0))
