@@ -31,7 +31,8 @@ def chunks(text: Column, min_lines: int = MIN_LINES) -> Column:
 def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Remove from `text` each chunk that equals an earlier one byte for byte, and count them in `n_removed_chunks`.
 
-    Earlier means in a document with a lower id, nulls first, or higher up in the same one.
+    Earlier means in a document with a lower id, nulls first, or wholly above it in the same one. So a long run of
+    one line shrinks to its first chunk.
     Chunks with fewer than two non-blank lines always stay.
 
     Every row is returned: a null text stays null, and a text that loses all its lines becomes empty. Repeated rows
@@ -42,7 +43,7 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFra
     """
     text = F.col("row.text")
     rows = wrapped(docs, key=document_key())
-    removed = materialized(_later_occurrences(_suspects(rows, chunks(text, min_lines))))
+    removed = materialized(_later_occurrences(_suspects(rows, chunks(text, min_lines)), min_lines))
     return unwrapped(
         annotated(rows, removed, ["key"], "left"),
         text=F.when(F.col("places").isNull(), text).otherwise(_without(text, F.col("places"), min_lines)),
@@ -61,9 +62,10 @@ def _suspects(rows: DataFrame, parts: Column) -> DataFrame:
     return materialized(annotated(rows, wanted, ["key"]).select("key", F.inline(fetched).alias("place", "chunk")))
 
 
-def _later_occurrences(suspects: DataFrame) -> DataFrame:
+def _later_occurrences(suspects: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """The `places` in each document of the chunks that begin after their first occurrence has ended."""
     firsts = suspects.groupBy("chunk").agg(F.min(F.struct("key", "place")).alias("first"))
-    later = lookup(suspects, firsts, ["chunk"]).where("struct(key, place) != first")
+    later = lookup(suspects, firsts, ["chunk"]).where(f"key != first.key OR place >= first.place + {min_lines}")
     return later.groupBy("key").agg(F.collect_set("place").alias("places"))
 
 

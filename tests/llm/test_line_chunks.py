@@ -28,7 +28,7 @@ def deduplicated(rows: list[dict]) -> list[dict]:
         places = set()
         for place, chunk in enumerate(chunks(row["text"] or "")):
             owner, first = owners.setdefault(chunk, (row, place))
-            if all(line.encode().strip() for line in chunk.split("\n")) and (owner != row or place > first):
+            if all(line.encode().strip() for line in chunk.split("\n")) and (owner != row or place > first + 1):
                 places.add(place)
         results.append(row | {"text": row["text"] and without(row["text"], places), "n_removed_chunks": len(places)})
     return results
@@ -84,6 +84,11 @@ def test_short_blocks_go_whole_whatever_stands_around_them(spark, min_lines):
     assert shortened(spark, texts, min_lines=min_lines) == expected
 
 
+def test_a_run_of_one_line_shrinks_to_its_first_chunk(spark):
+    texts = ["a\n" + "same\n" * 100 + "b", "c\n" + "same\n" * 7 + "d", "tick\ntock\n" * 50 + "e"]
+    assert shortened(spark, texts) == ["a\nsame\nsame\nb", "c\nd", "tick\ntock\ne"]
+
+
 def test_suspects_that_differ_in_a_byte_both_stay(spark):
     rows = [(1, 0, "a\nb"), (2, 0, "a\nB"), (3, 5, "a\nB")]
     suspects = spark.createDataFrame(rows, "key int, place int, chunk string")
