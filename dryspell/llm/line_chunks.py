@@ -1,7 +1,7 @@
 """Removing repeated blocks of lines. All work is done by built-in SQL functions.
 
-A chunk of a few lines starts at every line, so chunks overlap. A repeated block that is at least as long as a chunk
-is covered by repeated chunks from its first line to its last, whatever stands around it.
+A chunk of a few lines starts at every non-blank line, so chunks overlap. A repeated block that is at least as long as
+a chunk is covered by repeated chunks from its first line to its last, whatever stands around it.
 """
 
 from collections.abc import Callable
@@ -14,11 +14,9 @@ from dryspell.operators.keyed import lookup
 
 MIN_LINES = 2
 
-_TWO_FILLED_LINES = r"(?d)\A\s*+\S.*+\n\s*+\S"
-
 
 def chunks(text: Column, min_lines: int = MIN_LINES) -> Column:
-    """Every stretch of `min_lines` lines of a text, in order; null for null."""
+    """Every stretch of `min_lines` non-blank lines, with the blank ones between them, in order; null for null."""
 
     def chunked(lines: Column, numbers: Column) -> Column:
         count = F.greatest(F.size(numbers) - min_lines + 1, F.lit(0))
@@ -32,8 +30,8 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFra
     """Remove from `text` each chunk that equals an earlier one byte for byte, and count them in `n_removed_chunks`.
 
     Earlier means in a document with a lower id, nulls first, or wholly above it in the same one. So a long run of
-    one line shrinks to its first chunk.
-    Chunks with fewer than two non-blank lines always stay.
+    one line shrinks to its first chunk. Blank lines stay or go with the non-blank line before them, and those that
+    open a text with its first one.
 
     Every row is returned: a null text stays null, and a text that loses all its lines becomes empty. Repeated rows
     are one document, so they get the same result and don't remove each other.
@@ -52,10 +50,9 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFra
 
 
 def _suspects(rows: DataFrame, parts: Column) -> DataFrame:
-    """The `key`, `place` and `chunk` of the multi-line chunks whose hash occurs more than once."""
+    """The `key`, `place` and `chunk` of the chunks whose hash occurs more than once."""
     every = rows.select("key", F.posexplode(parts).alias("place", "chunk"))
-    hashed = every.where(F.col("chunk").rlike(_TWO_FILLED_LINES)).selectExpr("key", "place", "xxhash64(chunk) AS hash")
-    hashed = materialized(hashed)
+    hashed = materialized(every.selectExpr("key", "place", "xxhash64(chunk) AS hash"))
     shared = lookup(hashed, hashed.groupBy("hash").count().where("count > 1"), ["hash"], "left_semi")
     wanted = materialized(shared.groupBy("key").agg(F.collect_set("place").alias("places")))
     fetched = _with_value(parts, lambda cut: F.transform("places", lambda place: F.struct(place, cut[place])))
@@ -74,7 +71,12 @@ def _without(text: Column, places: Column, min_lines: int) -> Column:
     covered = F.flatten(F.transform(places, lambda place: F.sequence(place, place + min_lines - 1)))
 
     def shortened(lines: Column, numbers: Column) -> Column:
-        return F.array_join(F.transform(F.array_except(numbers, covered), lambda number: lines[number]), "\n")
+        def with_blanks(place: Column) -> Column:
+            following = F.coalesce(F.get(numbers, place + 1), F.size(lines))
+            return _joined(lines, F.when(place == 0, 0).otherwise(numbers[place]), following - 1)
+
+        kept = F.array_except(F.sequence(F.lit(0), F.size(numbers) - 1), covered)
+        return F.array_join(F.transform(kept, with_blanks), "\n")
 
     return _with_lines(text, shortened)
 
@@ -84,10 +86,11 @@ def _joined(lines: Column, first: Column, last: Column) -> Column:
 
 
 def _with_lines(text: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """`use` of the text's lines and their numbers; null for null."""
+    """`use` of the text's lines and the numbers of the non-blank ones; null for null."""
 
     def numbered(lines: Column) -> Column:
-        return _with_value(F.sequence(F.lit(0), F.size(lines) - 1), lambda numbers: use(lines, numbers))
+        filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: lines[number].rlike(r"\S"))
+        return _with_value(filled, lambda numbers: use(lines, numbers))
 
     return F.when(text.isNotNull(), _with_value(F.split(text, "\n"), numbered))
 

@@ -15,11 +15,18 @@ BLOCK = made_up.lines("block", 30)
 
 def chunks(text: str, min_lines: int = 2) -> list[str]:
     lines = text.split("\n")
-    return ["\n".join(lines[first : first + min_lines]) for first in range(len(lines) - min_lines + 1)]
+    filled = [number for number, line in enumerate(lines) if line.encode().strip()]
+    return ["\n".join(lines[first : last + 1]) for first, last in zip(filled, filled[min_lines - 1 :])]
 
 
 def without(text: str, places: set[int]) -> str:
-    return "\n".join(line for place, line in enumerate(text.split("\n")) if not places & {place - 1, place})
+    kept, filled = [], 0
+    for line in text.split("\n"):
+        filled += bool(line.encode().strip())
+        place = max(filled - 1, 0)
+        if not places & {place - 1, place}:
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def deduplicated(rows: list[dict]) -> list[dict]:
@@ -28,7 +35,7 @@ def deduplicated(rows: list[dict]) -> list[dict]:
         places = set()
         for place, chunk in enumerate(chunks(row["text"] or "")):
             owner, first = owners.setdefault(chunk, (row, place))
-            if all(line.encode().strip() for line in chunk.split("\n")) and (owner != row or place > first + 1):
+            if owner != row or place > first + 1:
                 places.add(place)
         results.append(row | {"text": row["text"] and without(row["text"], places), "n_removed_chunks": len(places)})
     return results
@@ -89,6 +96,13 @@ def test_a_run_of_one_line_shrinks_to_its_first_chunk(spark):
     assert shortened(spark, texts) == ["a\nsame\nsame\nb", "c\nd", "tick\ntock\ne"]
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\n \t\n\r\n"])
+def test_blank_lines_hide_no_repeated_paragraph(spark, gap):
+    text = gap.join(["", *BLOCK, ""])
+    quoting = gap.join(["", "before", *BLOCK[7:9], "after", ""])
+    assert shortened(spark, [text, text, quoting, gap]) == [text, "", gap.join(["", "before", "after", ""]), gap]
+
+
 def test_suspects_that_differ_in_a_byte_both_stay(spark):
     rows = [(1, 0, "a\nb"), (2, 0, "a\nB"), (3, 5, "a\nB")]
     suspects = spark.createDataFrame(rows, "key int, place int, chunk string")
