@@ -8,12 +8,15 @@ past looks like from each offset on. Outlooks that have become equal merge, and
 in are dropped, so the list is only as long as the messages are out of order.
 
 A code with too many readings for one task is cut into slices, which are swept in parallel. Each begins with a
-lead-in: a few rows that leave the sweep with the same outlooks as all the earlier slices would.
+lead-in: a few rows that leave the sweep with the same outlooks as all the earlier slices would. Only folded rows
+are chained from slice to slice; readings that still change are joined to the slices that need them. A slice that
+too many late messages bear on is swept in several parts, each for a range of offsets.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -32,7 +35,8 @@ from dryspell.sources.folders import stage
 
 # The offset from which stored facts hold.
 _STORED = -(2**63)
-_FIRST_STREAMED = f"min(IF(is_streamed, msg_offset, {2**63 - 1}L))"
+_END = 2**63 - 1
+_FIRST_STREAMED = f"min(IF(is_streamed, msg_offset, {_END}L))"
 
 _HISTORY_SIZE = HISTORY * len(INPUTS)
 
@@ -44,8 +48,10 @@ _VERSIONS = pa.schema(
     | dict.fromkeys(("part", "micros", "station_id", "msg_offset", "horizon"), pa.int64())
     | dict.fromkeys(("index_state", "factor", "increment", "lowest", "highest"), pa.float64())
     | {"is_streamed": pa.bool_(), "measures": pa.list_(pa.float64())}
+    | dict.fromkeys(("source", "start"), pa.int64())
 )
 _PART = ("station_code", "part")
+_SOURCE = ("station_code", "source")
 _READING = attrgetter("micros", "station_id")
 _SINCE = attrgetter("since")
 
@@ -53,8 +59,9 @@ _SINCE = attrgetter("since")
 class _Version(NamedTuple):
     """A reading as it is from `msg_offset` on. No later reading is streamed before the offset `horizon`.
 
-    `part` is the slice whose sweep needs it. Its index is `index_state` until its station has a row without one.
-    From there on, each row advances the index by a clamped step.
+    It comes from the slice `source` and is needed by the sweep of `part`, which reports the offsets after `start`.
+    Its index is `index_state` until its station has a row without one. From there on, each row advances the index
+    by a clamped step.
     """
 
     station_code: str
@@ -70,6 +77,8 @@ class _Version(NamedTuple):
     highest: float
     is_streamed: bool
     measures: list[float | None]
+    source: int = 0
+    start: int = _STORED
 
     def advance(self, index: float) -> float:
         return min(max(self.factor * index + self.increment, self.lowest), self.highest)
@@ -110,6 +119,8 @@ def feature_states(stored: DataFrame, messages: DataFrame) -> DataFrame:
     lowest, highest = nesterov.CURRENT.bounds
     derived = {
         "part": F.expr("0L"),
+        "source": F.expr("0L"),
+        "start": F.lit(_STORED),
         "micros": F.unix_micros("observed_at"),
         "factor": nesterov.factor(),
         "increment": nesterov.increment(),
@@ -120,7 +131,7 @@ def feature_states(stored: DataFrame, messages: DataFrame) -> DataFrame:
     series = Series.of(versions.withColumns(derived).drop("observed_at", *FACT_MEASURES), ["station_code"], ["micros"])
     parts = (_with_lead_ins(series.rows) if series.is_cut else series.rows).repartition(*_PART)
     horizon = F.expr(f"{_FIRST_STREAMED} OVER (PARTITION BY station_code, part ORDER BY micros DESC, station_id DESC)")
-    states = _in_order(parts.withColumn("horizon", horizon), _PART, _sweep, _STATES)
+    states = _in_order(parts.withColumn("horizon", F.greatest(horizon, "start")), _PART, _sweep, _STATES)
     history = F.array(*(F.struct(*_inputs(back + 1)) for back in range(HISTORY))).alias("_history")
     observed_at = F.timestamp_micros("micros").alias("observed_at")
     rows = states.hint("rebalance").select("station_id", observed_at, "msg_offset", *_inputs(0), history)
@@ -135,23 +146,76 @@ def _inputs(back: int) -> list[Column]:
 
 
 def _with_lead_ins(versions: DataFrame) -> DataFrame:
-    """Each slice as a `part` of its own, with its lead-in. Slices are condensed in parallel, and only then chained."""
+    """The rows of each `part`: its slice as far as the part's last offset, and its lead-in."""
     changes = versions.where("index_state IS NULL").groupBy("station_id").agg(F.min("micros").alias("changed_at"))
     still_valid = F.expr("IF(micros >= changed_at, NULL, index_state)")
     versions = stage(lookup(versions, changes, ["station_id"], "left").withColumn("index_state", still_valid))
 
-    cut = versions.where(IS_CUT).drop("part")
-    later = f"OVER (PARTITION BY station_code ORDER BY {SLICE} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    successors = (
-        cut.groupBy("station_code", SLICE)
-        .agg(F.expr(f"{_FIRST_STREAMED} AS first_streamed"))
-        .selectExpr("station_code", SLICE, f"min({SLICE}) {later} AS part", f"min(first_streamed) {later} AS horizon")
-        .where("part IS NOT NULL")
+    cut = versions.where(IS_CUT).drop("part", "source")
+    slices = stage(_slices(cut))
+    cut = cut.join(slices, ["station_code", SLICE])
+    needed = cut.where(f"needed_from < {_END}L").selectExpr("*", "source AS part", "needed_from AS horizon")
+    condensed = stage(_condense(needed, _PART))
+    parts = stage(_parts(slices, condensed))
+    own = cut.drop("start").join(parts.withColumnRenamed("target", "source"), list(_SOURCE)).where("msg_offset <= stop")
+    pieces = [versions.where(f"NOT ({IS_CUT})"), own, *_earlier_rows(parts, slices, condensed)]
+    columns = [name for name in _Version._fields if name != "horizon"]
+    return reduce(DataFrame.union, (piece.select(*columns) for piece in pieces))
+
+
+def _slices(cut: DataFrame) -> DataFrame:
+    """Each slice's number as `source`, its offsets, and the first offset at which a later slice is streamed."""
+    in_time = f"PARTITION BY station_code ORDER BY {SLICE}"
+    offsets = (f"{_FIRST_STREAMED} AS first_streamed", "min(msg_offset) AS first", "max(msg_offset) AS last")
+    slices = cut.groupBy("station_code", SLICE).agg(*map(F.expr, offsets))
+    return slices.selectExpr(
+        "*",
+        f"bigint(row_number() OVER ({in_time})) AS source",
+        f"max(last) OVER ({in_time}) AS last_so_far",
+        f"min(first_streamed) OVER ({in_time} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS needed_from",
     )
-    lead_ins = cut.join(successors, ["station_code", SLICE])
-    for group in (_PART, ["station_code"]):
-        lead_ins = _in_order(lead_ins.repartition(*group), group, _lead_ins, _VERSIONS)
-    return versions.withColumn("part", F.col(SLICE)).unionByName(lead_ins, allowMissingColumns=True)
+
+
+def _parts(slices: DataFrame, condensed: DataFrame) -> DataFrame:
+    """Each `part` sweeps the slice `target` for the offsets after `start` up to `stop`, and none before `horizon`."""
+    targets = slices.where(f"first_streamed < {_END}L").selectExpr("station_code", "source AS target", "first_streamed")
+    pairs = targets.join(slices.select(*_SOURCE, "last"), "station_code")
+    late = condensed.join(pairs.where("source < target AND last > first_streamed"), list(_SOURCE))
+    late = late.where("msg_offset > first_streamed").select(*targets.columns, "msg_offset")
+    ranges = Series.of(late, ["station_code", "target"], ["msg_offset"])
+    starts = targets.withColumn("start", F.lit(_STORED))
+    if ranges.is_cut:
+        further = ranges.rows.where(f"{SLICE} > first_streamed").selectExpr(*targets.columns, f"{SLICE} - 1")
+        starts = starts.union(further.distinct())
+    return starts.selectExpr(
+        "station_code",
+        "target",
+        "start",
+        f"lead(start, 1, {_END}L) OVER (PARTITION BY station_code, target ORDER BY start) AS stop",
+        "greatest(start, first_streamed) AS horizon",
+        "bigint(row_number() OVER (PARTITION BY station_code ORDER BY target, start)) AS part",
+    )
+
+
+def _earlier_rows(parts: DataFrame, slices: DataFrame, condensed: DataFrame) -> list[DataFrame]:
+    """Each part's lead-in: the slices before the first that still changes as one fold, and the rest one by one."""
+    totals = stage(_condense(condensed.withColumn("horizon", F.lit(_END)), _PART))
+    chained = _condense(totals, ["station_code"]).withColumn("source", F.col("part"))
+
+    pairs = parts.join(slices, "station_code").where("source < target AND first <= stop")
+    leading = pairs.where("last_so_far <= horizon").groupBy(*_PART).agg(F.max("source").alias("source"))
+    settled = pairs.where("last_so_far > horizon AND last <= horizon").select(*_PART, "source")
+    changing = pairs.where("last > horizon").select(*_PART, "source", "horizon", "stop")
+    unsettled = condensed.drop("part", "horizon").join(changing, list(_SOURCE)).where("msg_offset <= stop")
+    return [
+        chained.drop("part").join(leading, list(_SOURCE)),
+        totals.drop("part").join(settled, list(_SOURCE)),
+        _condense(unsettled, [*_PART, "source"]),
+    ]
+
+
+def _condense(versions: DataFrame, group: Sequence[str]) -> DataFrame:
+    return _in_order(versions.repartition(*group), group, _lead_ins, _VERSIONS)
 
 
 def _in_order(
@@ -170,7 +234,7 @@ def _in_order(
 
 
 def _lead_ins(slices: Iterable[_Version]) -> Iterator[_Version]:
-    """For consecutive slices, marked with the `part` and `horizon` that follow them: all before each part, in short."""
+    """For consecutive slices, each marked with a `part` and a `horizon`: all up to the end of each, in short."""
     past = []
     for (part, horizon), versions in groupby(slices, attrgetter("part", "horizon")):
         past = list(_condensed(chain(past, versions), horizon))
@@ -223,7 +287,7 @@ def _sweep(series: Iterable[_Version]) -> Iterator[tuple]:
             inputs = (*version.measures, index, *history)
             if version.is_streamed and inputs != previous:
                 previous = inputs
-                if since != _STORED and len(history) == _HISTORY_SIZE and None not in inputs:
+                if since > version.start and len(history) == _HISTORY_SIZE and None not in inputs:
                     yield station, micros, since, inputs
             if not advanced or advanced[-1][1:] != (indexes, inputs[:_HISTORY_SIZE]):
                 advanced.append(_Outlook(since, indexes, inputs[:_HISTORY_SIZE]))

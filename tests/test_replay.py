@@ -60,6 +60,35 @@ def test_cuts_change_no_state(spark, setting, slice_rows):
     assert final_plan(cut.select("msg_offset")).count("MapInArrow") == 3
 
 
+ARRIVALS = {
+    "one far ahead": [1199, *range(1199)],
+    "one far ahead and one far behind": [1199, *range(1199), 3],
+    "newest first": range(1199, -1, -1),
+}
+
+
+@pytest.mark.parametrize("order", ARRIVALS)
+def test_no_order_of_messages_gathers_a_busy_code_in_one_task(spark, setting, monkeypatch, order):
+    # Made-up readings, with a downpour every 25 hours.
+    messages = [
+        {"station_code": "BUSY", "station_id": 1, "observed_at": made_up.START + hour * made_up.HOUR, "msg_offset": at}
+        | {"rain_mm": 0.0 if hour % 25 else 20.0, "temp_max": 20 + hour / 97, "temp_min": 9.0, "humidity": 60.0}
+        for at, hour in enumerate(ARRIVALS[order])
+    ]
+    stored = made_up.frame(spark, [], f"{READING}, index_state double, is_streamed boolean")
+    messages = made_up.frame(spark, messages, f"{READING}, msg_offset bigint")
+    whole, in_order, sizes = changes(replay.feature_states(stored, messages)), replay._in_order, []
+
+    def counting(versions, group, *rest):
+        sizes.extend(row["count"] for row in versions.groupBy(*group).count().collect())
+        return in_order(versions, group, *rest)
+
+    setting(MIN_SLICE_ROWS_SETTING, 200)
+    monkeypatch.setattr(replay, "_in_order", counting)
+    assert changes(replay.feature_states(stored, messages)) == whole
+    assert max(sizes) <= 400
+
+
 def test_a_lead_in_grows_with_the_late_messages_and_not_with_the_past():
     def version(hour: int) -> replay._Version:
         following = (hour // 1000 + 1) * 1000
