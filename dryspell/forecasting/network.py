@@ -112,20 +112,26 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
 def losses_and_gradient(
     weights: np.ndarray, scaled: np.ndarray, labels: np.ndarray, row_keys: np.ndarray, dropout: Dropout
 ) -> np.ndarray:
-    """The loss of each head followed by the gradient of their sum, all summed over the rows."""
+    """The loss of each head followed by the gradient of their sum, all summed over the rows.
+
+    One array holds first the activations and then their derivatives. Several of that size would overflow the
+    processor's cache, and be fetched from the operating system anew for every block.
+    """
     hidden_weights, hidden_bias, head_weights, head_bias = _layers(weights)
+    is_active = dropout.kept_units(row_keys) if dropout.rate else np.ones((len(scaled), HIDDEN_UNITS), bool)
     hidden = scaled @ hidden_weights.T
     hidden += hidden_bias
-    is_active = (hidden > 0) & dropout.kept_units(row_keys) if dropout.rate else hidden > 0
-    active = is_active.astype(hidden.dtype)
+    is_active &= hidden > 0
+    active = is_active.view(np.uint8)
     hidden *= active
 
     # The units that are kept make up for the dropped ones. It is cheaper to scale their weights than them.
     gain = 1 / (1 - dropout.rate)
     losses, by_logit = cross_entropy(_heads(hidden, gain * head_weights, head_bias), labels)
     by_logit = by_logit.reshape(HEADS * CLASSES, -1)
-    by_hidden = by_logit.T @ (gain * head_weights)
+    by_head_weight = gain * (by_logit @ hidden)
+    by_hidden = np.matmul(by_logit.T, gain * head_weights, out=hidden)
     by_hidden *= active
     every_row = np.ones(len(scaled), hidden.dtype)
-    slopes = (by_hidden.T @ scaled, every_row @ by_hidden, gain * (by_logit @ hidden), by_logit @ every_row)
+    slopes = (by_hidden.T @ scaled, every_row @ by_hidden, by_head_weight, by_logit @ every_row)
     return np.concatenate([losses.sum(axis=1), *(slope.ravel() for slope in slopes)])
