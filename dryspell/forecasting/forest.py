@@ -4,14 +4,19 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dryspell.schemas import FACT_MEASURES
+from dryspell.session import full_waves
 
 TREES = 100
 
 # One reading says little about an accumulated index, so deeper trees cost much and gain almost nothing.
 MAX_DEPTH = 6
 
+# Training caches each row with one count per tree, which is some twenty times its size in a file.
+ROWS_PER_TASK = 400_000
+
 
 def fit_forest(facts: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = 42) -> PipelineModel:
     """Learn `nesterov` from facts with all four measures. The model adds the column `predicted`."""
@@ -24,4 +29,13 @@ def fit_forest(facts: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH,
         featureSubsetStrategy="all",
         seed=seed,
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FACT_MEASURES), outputCol="_weather"), forest]).fit(facts)
+    weather = VectorAssembler(inputCols=list(FACT_MEASURES), outputCol="_weather")
+    return Pipeline(stages=[weather, forest]).fit(_in_bounded_tasks(facts))
+
+
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= ROWS_PER_TASK:
+        return rows
+    return rows.repartition(full_waves(rows.sparkSession, total, ROWS_PER_TASK))
