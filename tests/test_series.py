@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dryspell.operators import features, fire_index, recurrence
 from dryspell.operators.recurrence import Recurrence, accumulate
-from dryspell.operators.series import MIN_SLICE_ROWS_SETTING, SLICES_PER_PARTITION, Series
+from dryspell.operators.series import MIN_SLICE_ROWS_SETTING, SLICES_PER_PARTITION, TASK_ROWS_SETTING, Series
 from dryspell.schemas import READING_LOG
 from dryspell.session import shuffle_width
 from tests import by_hand, made_up
@@ -141,6 +141,19 @@ def test_no_slice_is_left_too_long_even_in_a_burst(spark, setting):
     assert not series.has_pile_up
 
 
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("key", ["id % 400", "IF(id % 3 = 0, 0, id % 400)"], ids=["even", "one busy"])
+def test_more_rows_are_shifted_in_more_tasks(spark, setting, key):
+    setting(MIN_SLICE_ROWS_SETTING, 200)
+    setting(TASK_ROWS_SETTING, 1000)
+    series = Series.of(spark.range(32_000).selectExpr(f"{key} AS key", "id AS place"), ["key"], ["place"])
+    sizes = rows_per_task(series.shift({"before": ("place", -1)}).rows.where("before < place"))
+    assert sum(sizes) == 32_000 - 400 and max(sizes) <= 2500
+
+
 def test_evenly_spaced_series_are_counted_only_once(spark, setting, monkeypatch):
     setting(MIN_SLICE_ROWS_SETTING, 100)
     passes, count = [], Series._slice_sizes
