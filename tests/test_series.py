@@ -178,6 +178,16 @@ def test_thousands_of_ids_under_one_code_need_no_broadcast_of_their_seeds(spark,
     assert dict(counts.collect()) == {by_hand.rounded(step * hours): 3000 for hours in range(1, 6)}
 
 
+def test_running_totals_in_both_directions_share_one_shuffle_into_small_tasks(spark, setting):
+    setting(TASK_ROWS_SETTING, 1000)
+    series = Series.of(spark.range(32_000).selectExpr("id % 400 AS key", "id AS place"), ["key"], ["place"])
+    flanked = series.running({"before": ("max", "place")}).running({"after": ("min", "place")}, backwards=True)
+    inner = flanked.rows.where("before = place - 400 AND after = place + 400")
+    sizes = rows_per_task(inner)
+    assert sum(sizes) == 32_000 - 800 and max(sizes) <= 2500
+    assert final_plan(inner).count("- Exchange ") == 1
+
+
 def test_a_pile_of_copies_is_noticed_and_thinned_out(spark, setting):
     setting(MIN_SLICE_ROWS_SETTING, 100)
     rows = spark.range(9000).selectExpr("0 AS key", "IF(id % 3 = 0, 4, id) AS place", "id AS version")
