@@ -1,5 +1,7 @@
 """Carrying the index on from stored facts, without reading or rewriting more of them than needed."""
 
+from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,9 @@ LOOKBACK_MICROS = 24 * instants.HOUR_MICROS
 # Up to this many station ids are pushed into the scan of a period; more are joined to it.
 MAX_PUSHED_IDS = 200
 
+# Every scanned row is tested against each period. With many more, that test is too long for the JVM to compile.
+MAX_PERIODS = 6
+
 _FACT_INPUTS = (*READING_KEY, "time_id", *FACT_MEASURES)
 
 
@@ -29,6 +34,33 @@ class StoredFacts(NamedTuple):
     spans: DataFrame
 
 
+class _Period(NamedTuple):
+    """A stretch of time to scan, for the stations in `ids`, or for all if there are none."""
+
+    start: int
+    end: int
+    first_month: date
+    last_month: date
+    ids: list[int]
+
+    def covering(self, other: "_Period") -> "_Period":
+        ids = self.ids + other.ids if self.ids and other.ids else []
+        return _Period(
+            min(self.start, other.start),
+            max(self.end, other.end),
+            min(self.first_month, other.first_month),
+            max(self.last_month, other.last_month),
+            ids if len(ids) <= MAX_PUSHED_IDS else [],
+        )
+
+    def condition(self) -> str:
+        return (
+            f"obs_month BETWEEN DATE'{self.first_month}' AND DATE'{self.last_month}'"
+            f" AND observed_at BETWEEN timestamp_micros({self.start}) AND timestamp_micros({self.end})"
+            + (f" AND station_id IN ({', '.join(map(str, self.ids))})" if self.ids else "")
+        )
+
+
 def spans_of(rows: DataFrame) -> DataFrame:
     return rows.groupBy("station_id").agg(F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at"))
 
@@ -70,8 +102,8 @@ def facts_since(facts: StoredFacts, starts: DataFrame, depth: int, series: str =
 def _scan(facts: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each station's facts between its `_from` and `_until`, read through filters that skip months and files.
 
-    Ranges of similar length that end in the same month form one period, so the number of filters is bounded by
-    the calendar, and one long range does not widen the scan for all stations.
+    Ranges of similar length that end in the same month form one period, so one long range does not widen the scan
+    for all stations. The filters only spare reading: the join decides which facts are returned.
     """
     periods = ranges.where("_from <= _until").withColumns(
         {
@@ -81,18 +113,24 @@ def _scan(facts: DataFrame, ranges: DataFrame) -> DataFrame:
         }
     )
     pushed = f"IF(count(*) OVER (PARTITION BY last_month, length) <= {MAX_PUSHED_IDS}, station_id, NULL) AS pushed"
-    extents = ["min(first_month)", "min(_from)", "max(_until)", "array_join(collect_list(pushed), ', ')"]
+    extents = ["min(first_month)", "min(_from)", "max(_until)", "collect_list(pushed)"]
     periods = periods.selectExpr("*", pushed).groupBy("last_month", "length").agg(*map(F.expr, extents))
-    filters = [
-        f"obs_month BETWEEN DATE'{first_month}' AND DATE'{last_month}'"
-        f" AND observed_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
-        + (f" AND station_id IN ({ids})" if ids else "")
-        for last_month, _, first_month, start, end, ids in periods.collect()
-    ]
+    wanted = [_Period(start, end, first, last, ids) for last, _, first, start, end, ids in periods.collect()]
+    filters = [period.condition() for period in _few_periods(wanted)]
     joined = facts.where(" OR ".join(filters) or "false").join(ranges, "station_id")
     return joined.where("unix_micros(observed_at) BETWEEN _from AND _until").drop("_first", "_from", "_until")
 
 
+def _few_periods(periods: list[_Period]) -> list[_Period]:
+    """At most `MAX_PERIODS` periods that cover all the given ones. The most similar neighbours are joined first."""
+    periods = sorted(periods)
+    while len(periods) > MAX_PERIODS:
+        distances = [later.start - earlier.start + abs(later.end - earlier.end) for earlier, later in pairwise(periods)]
+        at = distances.index(min(distances))
+        periods[at : at + 2] = [periods[at].covering(periods[at + 1])]
+    return periods
+
+
 def seeded_context(facts: StoredFacts, readings: DataFrame) -> DataFrame:
     """Each station's facts from the last one before its earliest reading on."""
     return facts_since(facts, readings.groupBy("station_id").agg(F.min("observed_at").alias("since")), depth=1)
