@@ -92,7 +92,7 @@ def facts_since(facts: StoredFacts, starts: DataFrame, depth: int, series: str =
 
     served = found.where("observed_at < since").groupBy(series).count().where(f"count >= {depth}")
     far = near.where("_first < _from").join(served, series, "left_anti")
-    far = far.withColumns({"_from": F.col("_first"), "_until": F.expr("least(_until, _from - 1)")})
+    far = stage(far.withColumns({"_from": F.col("_first"), "_until": F.expr("least(_until, _from - 1)")}))
     found = found.unionByName(_scan(facts.rows, far))
     # Each later fact is a group of its own. The negated id keeps Spark from reusing the join's partitioning,
     # so that it always thins out a station's long past before the shuffle.
