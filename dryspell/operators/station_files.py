@@ -100,7 +100,10 @@ def parse_lines(objects: DataFrame) -> DataFrame:
     cells = {field: f"nullif(get(cells, {position}), '')" for position, field in enumerate(LINE_FIELDS)}
     times = [f"{text.strip_sql(cells[field])} AS {field.name}" for field in TIME_FIELDS]
     measures = [f"try_cast({cells[field]} AS {field.type}) AS {field.name}" for field in MEASURE_FIELDS]
-    any_bad = " OR ".join(f"({field.name} IS NULL AND {cells[field]} IS NOT NULL)" for field in MEASURE_FIELDS)
+    # Comparing two counts, and not each measure with its cell, keeps the generated code short enough to be compiled.
+    filled = f"size(array_remove(slice(cells, {len(TIME_FIELDS) + 1}, {len(MEASURE_FIELDS)}), ''))"
+    parsed = ", ".join(f"{field.name} IS NOT NULL" for field in MEASURE_FIELDS)
+    any_bad = f"{filled} > size(array_remove(array({parsed}), false))"
     return (
         _with_station(_dealt_out(_blocks(objects)))
         .selectExpr(*_FILE, *STATION, "has_preamble", "first_line", "posexplode_outer(block) AS (position, line)")

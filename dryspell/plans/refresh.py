@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from dryspell.forecasting.registry import ModelRegistry
 from dryspell.forecasting.training import TrainingSettings
-from dryspell.operators import fire_index
+from dryspell.operators import features, fire_index
 from dryspell.plans import bronze, gold, silver, training
 from dryspell.schemas import READING_KEY
 from dryspell.sources import folders
@@ -72,9 +72,12 @@ def refresh_and_train(
     def train() -> None:
         # Fresh ids say nothing about time, so stations of one code that report together follow their files.
         origins = warehouse.readings.read().select(*READING_KEY, "file_path")
-        facts = warehouse.facts.read().join(origins, list(READING_KEY))
+        # There is one origin per fact. They compress so well that Spark would broadcast millions of them.
+        facts = warehouse.facts.read().join(origins.hint("merge"), list(READING_KEY))
+        inputs = (f"double({name}) AS {name}" for name in features.INPUTS)
+        facts = folders.stage(facts.selectExpr(*origins.columns, *inputs, "risk"))
         series = fire_index.by_station_code(facts, warehouse.dim_station.read(), ["observed_at", "file_path"])
-        training.train_on_random_split(series.staged(), ModelRegistry(spark, model_folder), settings)
+        training.train_on_random_split(series, ModelRegistry(spark, model_folder), settings)
 
     _run_stage(warehouse, options, "training", train)
     return warehouse
